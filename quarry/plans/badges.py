@@ -62,8 +62,8 @@ def users_medal_table(users: DataFrame, badges: DataFrame, n: int | None = 50) -
 
 USERS_MEDAL_TABLE_SQL = """
 SELECT u.id, u.display_name,
-       count_if(b.class = 1) AS gold, count_if(b.class = 2) AS silver,
-       count_if(b.class = 3) AS bronze, count(*) AS total_medals
+       count(*) FILTER (WHERE b.class = 1) AS gold, count(*) FILTER (WHERE b.class = 2) AS silver,
+       count(*) FILTER (WHERE b.class = 3) AS bronze, count(*) AS total_medals
 FROM users u JOIN badges b ON b.user_id = u.id
 GROUP BY u.id, u.display_name
 ORDER BY total_medals DESC, u.id ASC, u.display_name ASC NULLS LAST LIMIT 50

@@ -54,9 +54,9 @@ def posts_type_counts(posts: DataFrame) -> DataFrame:
 
 
 POSTS_TYPE_COUNTS_SQL = """
-SELECT 'Question' AS post_type, count_if(post_type_id = 1) AS post_count FROM posts
+SELECT 'Question' AS post_type, count(*) FILTER (WHERE post_type_id = 1) AS post_count FROM posts
 UNION ALL
-SELECT 'Answer', count_if(post_type_id = 2) FROM posts
+SELECT 'Answer', count(*) FILTER (WHERE post_type_id = 2) FROM posts
 """
 
 
@@ -67,7 +67,7 @@ def questions_unanswered(posts: DataFrame) -> DataFrame:
 
 
 QUESTIONS_UNANSWERED_SQL = """
-SELECT count_if(post_type_id = 1 AND answer_count = 0) AS unanswered_count FROM posts
+SELECT count(*) FILTER (WHERE post_type_id = 1 AND answer_count = 0) AS unanswered_count FROM posts
 """
 
 
@@ -108,7 +108,7 @@ def questions_closed(posts: DataFrame) -> DataFrame:
 
 
 QUESTIONS_CLOSED_SQL = """
-SELECT count_if(post_type_id = 1 AND closed_date IS NOT NULL) AS closed_count FROM posts
+SELECT count(*) FILTER (WHERE post_type_id = 1 AND closed_date IS NOT NULL) AS closed_count FROM posts
 """
 
 
@@ -120,7 +120,7 @@ def posts_stale(posts: DataFrame, before: str = "2014-12-01") -> DataFrame:
 
 
 POSTS_STALE_SQL = """
-SELECT count_if(last_activity_date < TIMESTAMP '2014-12-01') AS stale_count FROM posts
+SELECT count(*) FILTER (WHERE last_activity_date < TIMESTAMP '2014-12-01') AS stale_count FROM posts
 """
 
 
@@ -332,9 +332,9 @@ TAG_QUESTION_HEALTH_SQL = f"""
 WITH latest AS ({LATEST_QUESTIONS_SQL}),
 t AS (SELECT DISTINCT id, unnest(regexp_extract_all(tags, '<([^>]+)>', 1)) AS tag,
              answer_count, closed_date, accepted_answer_id FROM latest)
-SELECT tag, count(*) AS questions, count_if(answer_count = 0) AS unanswered,
-       count_if(closed_date IS NOT NULL) AS closed,
-       count_if(accepted_answer_id IS NOT NULL) AS with_accepted
+SELECT tag, count(*) AS questions, count(*) FILTER (WHERE answer_count = 0) AS unanswered,
+       count(*) FILTER (WHERE closed_date IS NOT NULL) AS closed,
+       count(*) FILTER (WHERE accepted_answer_id IS NOT NULL) AS with_accepted
 FROM t GROUP BY tag
 """
 

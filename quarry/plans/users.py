@@ -102,7 +102,7 @@ def users_inactivity(users: DataFrame, last_year: int = 2016, years: int = 9) ->
 
 
 USERS_INACTIVITY_SQL = """
-SELECT k AS years_inactive, label, count_if(u.last_access_date < make_timestamp(2017 - k, 12, 1, 0, 0, 0)) AS user_count
+SELECT k AS years_inactive, label, count(*) FILTER (WHERE u.last_access_date < make_timestamp(2017 - k, 12, 1, 0, 0, 0)) AS user_count
 FROM (VALUES (1, 'one year inactivity'), (2, 'two year inactivity'), (3, 'three year inactivity'),
              (4, 'four year inactivity'), (5, 'five year inactivity'), (6, 'six year inactivity'),
              (7, 'seven year inactivity'), (8, 'eight year inactivity'), (9, 'nine year inactivity')) AS t(k, label)
@@ -131,7 +131,7 @@ def users_age_bands(users: DataFrame) -> DataFrame:
 
 
 USERS_AGE_BANDS_SQL = """
-SELECT b.age_band, count_if(CASE b.age_band
+SELECT b.age_band, count(*) FILTER (WHERE CASE b.age_band
     WHEN 'teenagers' THEN u.age < 21
     WHEN 'youth' THEN u.age BETWEEN 21 AND 27
     WHEN 'middle_aged' THEN u.age BETWEEN 28 AND 40
@@ -160,8 +160,8 @@ def user_cohort_retention(users: DataFrame, active_since: str = "2016-12-01") ->
 
 USER_COHORT_RETENTION_SQL = """
 SELECT CAST(year(creation_date) AS INTEGER) AS create_year, count(*) AS accounts,
-       count_if(last_access_date >= TIMESTAMP '2016-12-01') AS active_last_year,
-       count_if(last_access_date < TIMESTAMP '2016-12-01') AS inactive,
-       count_if(last_access_date IS NULL) AS unknown_access
+       count(*) FILTER (WHERE last_access_date >= TIMESTAMP '2016-12-01') AS active_last_year,
+       count(*) FILTER (WHERE last_access_date < TIMESTAMP '2016-12-01') AS inactive,
+       count(*) FILTER (WHERE last_access_date IS NULL) AS unknown_access
 FROM users GROUP BY 1
 """
