@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.latest import latest_posts, upsert_latest
+from quarry.operators.sessions import commenter_sessions as _commenter_sessions
+from quarry.streaming import jobs as streams
 from quarry.plans import audits, badges, comments, history, ingest, posts, reports, tags, users
 from quarry.session import new_output_dir
 from quarry.sinks import write_parquet
@@ -350,8 +352,47 @@ def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ---- streams and sessions --------------------------------------------------------------------
+
+
+def comments_stream_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the comments table through running per-post counts; returns the final counts."""
+    out = new_output_dir(spark, "comments_stream_post_counts")
+    return streams.comments_stream_post_counts(spark, data_dir, out, "comments.parquet")
+
+
+def questions_stream_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the posts table through daily question counts; returns the final counts."""
+    out = new_output_dir(spark, "questions_stream_daily")
+    return streams.questions_stream_daily(spark, data_dir, out, "posts.parquet")
+
+
+def badges_stream_daily_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the badges table through daily per-class award counts; returns the final counts."""
+    out = new_output_dir(spark, "badges_stream_daily_class")
+    return streams.badges_stream_daily_class(spark, data_dir, out, "badges.parquet")
+
+
+def post_history_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream revision events into a table holding each event id once; returns the table."""
+    out = new_output_dir(spark, "post_history_stream_dedup")
+    return streams.post_history_stream_dedup(spark, data_dir, out, "post_history.parquet")
+
+
+def posts_stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the posts XML dump lines into a typed table (rejects beside it); returns the table."""
+    out = new_output_dir(spark, "posts_stream_ingest_restart")
+    table, _ = streams.posts_stream_ingest(spark, data_dir, out, "dump_lines.parquet")
+    return table
+
+
+def commenter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commenting sessions split by more than 30 minutes of silence."""
+    return _commenter_sessions(_t(spark, data_dir, "comments"))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "annotations", "audits", "badges", "comments", "history",
     "ingest", "latest_posts", "new_output_dir", "posts", "read_table", "reports", "tags",
-    "upsert_latest", "users", "write_parquet",
+    "upsert_latest", "users", "write_parquet", "streams",
 }]
