@@ -14,7 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.operators.latest import latest_posts, upsert_latest
 from quarry.operators.sessions import commenter_sessions as _commenter_sessions
 from quarry.streaming import jobs as streams
-from quarry.plans import audits, badges, comments, history, ingest, posts, reports, tags, users
+from quarry.plans import (
+    approx,
+    audits,
+    badges,
+    comments,
+    graphs,
+    models,
+    history,
+    ingest,
+    posts,
+    reports,
+    tags,
+    users,
+)
 from quarry.session import new_output_dir
 from quarry.sinks import write_parquet
 from quarry.sources.tables import read_table
@@ -391,8 +404,55 @@ def commenter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _commenter_sessions(_t(spark, data_dir, "comments"))
 
 
+# ---- estimates and graphs --------------------------------------------------------------------
+
+
+def approx_distinct_commenters_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_commenters_per_post(_t(spark, data_dir, "comments"))
+
+
+def approx_score_quantiles_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_score_quantiles_by_tag(_t(spark, data_dir, "posts"))
+
+
+def approx_distinct_active_users_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_active_users_per_year(
+        _t(spark, data_dir, "posts"), _t(spark, data_dir, "comments")
+    )
+
+
+def approx_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_tags(_t(spark, data_dir, "posts"))
+
+
+def user_interaction_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.user_interaction_rank(_t(spark, data_dir, "comments"), _t(spark, data_dir, "posts"))
+
+
+def tag_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graphs.tag_graph_components(_t(spark, data_dir, "posts"))
+
+
+# ---- models ----------------------------------------------------------------------------------
+
+
+def question_closure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a closure classifier; score the held-out questions (id divisible by 5)."""
+    out = new_output_dir(spark, "question_closure_model")
+    return models.question_closure_model(
+        _t(spark, data_dir, "posts"), _t(spark, data_dir, "post_tags"),
+        _t(spark, data_dir, "comments"), _t(spark, data_dir, "users"), f"{out}/model",
+    )
+
+
+def tag_suggestion_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn word-tag weights and suggest tags for the held-out questions (id divisible by 5)."""
+    out = new_output_dir(spark, "tag_suggestion_model")
+    return models.tag_suggestion_model(_t(spark, data_dir, "posts"), f"{out}/weights")
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "annotations", "audits", "badges", "comments", "history",
     "ingest", "latest_posts", "new_output_dir", "posts", "read_table", "reports", "tags",
-    "upsert_latest", "users", "write_parquet", "streams",
+    "upsert_latest", "users", "write_parquet", "streams", "approx", "graphs", "models",
 }]
