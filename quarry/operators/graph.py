@@ -3,7 +3,8 @@
 Both iterate joins of an edge table with a per-node table until nothing changes. The edge table
 is hash-partitioned by its join key and checkpointed once, so later iterations reuse its layout
 instead of shuffling it again; the per-node table is checkpointed every iteration, which writes
-it to the session's checkpoint folder and cuts the lineage that iteration would otherwise grow.
+it to the session's checkpoint folder and cuts the lineage that iteration would otherwise grow,
+so a lost executor costs one iteration's work, not the whole history.
 Per-node tables hold one row per node, never a group of edges.
 """
 
@@ -17,16 +18,30 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the checkpoint folder, computing it once.
+
+    ``checkpoint()`` alone runs its input twice, once to count and once to write the files, so
+    the rows are cached for the length of the checkpoint. The checkpointed plan keeps the
+    partitioning of ``df``, which later joins on the same key reuse without a shuffle.
+    """
+    cached = df.persist()
+    written = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return written
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-5,
+    tolerance: float = 1e-4,
     max_iterations: int = 200,
 ) -> DataFrame:
     """PageRank of every node of a directed edge list ``src, dst``.
 
     Rank mass of nodes without outgoing edges is spread evenly over all nodes, so ranks stay
-    positive and sum to 1. Iterates until no rank changes by more than ``tolerance`` of itself.
+    positive and sum to 1. Iterates until no rank changes by more than ``tolerance`` of itself;
+    the error left is then at most ``tolerance * damping / (1 - damping)`` of each rank.
     Returns ``node, rank``.
     """
     edges = edges.select("src", "dst").distinct()
@@ -37,40 +52,42 @@ def pagerank(
         edges.join(out_degree, "src")
         .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
         .repartition(_partitions(edges), "src")
-        .checkpoint()
     )
+    weighted = materialize(weighted)
     n = nodes.count()
     base = (1.0 - damping) / n
     ranks = (
         nodes.join(out_degree.select(F.col("src").alias("node"), "deg"), "node", "left")
         .select("node", F.col("deg").isNull().alias("dangling"), F.lit(1.0 / n).alias("rank"))
         .repartition(_partitions(edges), "node")
-        .checkpoint()
     )
+    ranks = materialize(ranks)
+    # The mass of dangling nodes and the largest relative change come from one aggregate over
+    # the checkpointed ranks, so each iteration runs one job to compute and one to measure.
+    dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for _ in range(max_iterations):
-        dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         contributions = (
             weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("incoming"))
         )
+        spread = base + damping * dangling_mass / n
         updated = (
             ranks.join(contributions, "node", "left")
             .select(
                 "node",
                 "dangling",
                 (
-                    F.lit(base)
-                    + F.lit(damping)
-                    * (F.coalesce(F.col("incoming"), F.lit(0.0)) + dangling_mass / F.lit(n))
+                    F.lit(spread) + F.lit(damping) * F.coalesce(F.col("incoming"), F.lit(0.0))
                 ).alias("rank"),
                 F.col("rank").alias("previous"),
             )
-            .checkpoint()
         )
-        change = updated.agg(
-            F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank"))
-        ).first()[0]
+        updated = materialize(updated)
+        change, dangling_mass = updated.agg(
+            F.max(F.abs(F.col("rank") - F.col("previous")) / F.col("rank")),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)),
+        ).first()
         ranks = updated.drop("previous")
         if change is None or change <= tolerance:
             break
@@ -87,8 +104,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     )
-    both = both.distinct().repartition(_partitions(edges), "dst").checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
+    both = materialize(both.distinct().repartition(_partitions(edges), "dst"))
+    labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct())
     for _ in range(max_iterations):
         from_neighbours = both.join(
             labels.select(F.col("node").alias("dst"), "label"), "dst"
@@ -102,9 +119,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
             F.col("s.node").alias("node"),
             F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"),
         )
-        updated = jumped.join(
-            labels.select("node", F.col("label").alias("previous")), "node"
-        ).checkpoint()
+        updated = materialize(
+            jumped.join(labels.select("node", F.col("label").alias("previous")), "node")
+        )
         changed = updated.where(F.col("label") != F.col("previous")).limit(1).count()
         labels = updated.drop("previous")
         if changed == 0:

@@ -110,7 +110,7 @@ def question_closure_model(
         stages=[
             VectorAssembler(inputCols=list(CLOSURE_FEATURES), outputCol="features"),
             GBTClassifier(
-                labelCol="label", featuresCol="features", maxIter=40, maxDepth=4,
+                labelCol="label", featuresCol="features", maxIter=20, maxDepth=4,
                 stepSize=0.1, subsamplingRate=0.8, seed=17,
             ),
         ]
@@ -144,11 +144,14 @@ def tag_suggestion_model(
     model_path: str,
     suggestions: int = 3,
     min_support: int = 2,
+    min_confidence: float = 0.1,
 ) -> DataFrame:
     """Suggest tags for held-out questions from the words of their title and body.
 
     The model is a table of word-tag weights learned on the other questions: for every word and
-    tag seen together on at least ``min_support`` questions, the confidence ``P(tag | word)``.
+    tag seen together on at least ``min_support`` questions, the confidence ``P(tag | word)``;
+    weights below ``min_confidence`` are left out (a common word pairs with nearly every tag at
+    a tiny confidence, and scoring would otherwise fan each question out to all of them).
     A question's score for a tag is the largest weight among its words, and the
     ``suggestions`` best tags are returned (taking the largest rather than the sum keeps tags
     that co-occur weakly with many common words from crowding out a strongly indicated one).
@@ -176,7 +179,7 @@ def tag_suggestion_model(
         "tag",
         F.col("n_both").alias("support"),
         (F.col("n_both") / F.col("n_token")).alias("weight"),
-    )
+    ).where(F.col("weight") >= min_confidence)
     weights.write.mode("errorifexists").parquet(model_path)
     learned = weights.sparkSession.read.parquet(model_path)
     scores = (
