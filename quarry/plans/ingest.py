@@ -20,7 +20,15 @@ from quarry.plans import users as user_plans
 from quarry.schemas import columns, schema
 from quarry.sinks import write_delimited
 from quarry.functions.typing import parse_value
-from quarry.sources.csv_dump import CSV_FILES, csv_fields, csv_records, read_csv_dump, split_fields
+from quarry.sources.csv_dump import (
+    CSV_FILES,
+    csv_fields,
+    csv_records,
+    read_csv_dump,
+    read_csv_dumps,
+    split_fields,
+)
+from quarry.sources.xml_dump import file_matches
 from quarry.sources.xml_dump import parse_entity_lines
 from quarry.operators.stacking import stack_counts
 
@@ -136,10 +144,15 @@ def tag_activity_job(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
     With ``out_dir`` the list is stored as headerless tab-separated text there (the folder must
     not exist yet).
     """
-    tags = read_tags_csv(lines)
-    post_tags = read_csv_dump(lines, CSV_FILES["post_tags"], POST_TAGS_CSV_FIELDS)
-    history = read_csv_dump(lines, CSV_FILES["post_history"], POST_HISTORY_CSV_FIELDS)
-    result = tag_plans.tags_by_activity(tags, post_tags, history)
+    inputs = read_csv_dumps(
+        lines,
+        {
+            "tags": (CSV_FILES["tags"], TAGS_CSV_FIELDS),
+            "post_tags": (CSV_FILES["post_tags"], POST_TAGS_CSV_FIELDS),
+            "post_history": (CSV_FILES["post_history"], POST_HISTORY_CSV_FIELDS),
+        },
+    )
+    result = tag_plans.tags_by_activity(inputs["tags"], inputs["post_tags"], inputs["post_history"])
     if out_dir is not None:
         write_delimited(result, out_dir)
     return result
@@ -178,12 +191,12 @@ def age_bands_job(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
 
 def csv_line_parse(lines: DataFrame) -> DataFrame:
     """Every field of every record of the CSV dump files: ``file, line_no, position, value``."""
-    return csv_fields(lines.where(F.col("file").rlike(CSV_FILES["any"])))
+    return csv_fields(lines.where(file_matches(CSV_FILES["any"])))
 
 
 def question_extract_scan(lines: DataFrame) -> DataFrame:
     """The question extract CSV: fields located by the header of each file, typed."""
-    matching = lines.where(F.col("file").rlike(CSV_FILES["question_extract"]))
+    matching = lines.where(file_matches(CSV_FILES["question_extract"]))
     records = csv_records(matching).select(
         "file", "line_no", split_fields(F.col("record")).alias("f")
     )

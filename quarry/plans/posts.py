@@ -2,7 +2,8 @@
 
 All functions take the typed ``posts`` table, rows as they are (repeated rows and later
 versions of a post count separately) unless a function says it takes each post's latest
-version. ``*_SQL`` constants state the same result in plain SQL over a table named ``posts``.
+version. Single filtered counts are written as a filter followed by a count, so the predicate
+reaches the Parquet scan and row groups whose statistics exclude it are skipped. ``*_SQL`` constants state the same result in plain SQL over a table named ``posts``.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ SELECT 'Answer', count(*) FILTER (WHERE post_type_id = 2) FROM posts
 def questions_unanswered(posts: DataFrame) -> DataFrame:
     """Question rows whose stored answer count is 0 (a NULL count does not qualify)."""
     cond = (F.col("post_type_id") == QUESTION) & (F.col("answer_count") == 0)
-    return posts.agg(F.count_if(cond).alias("unanswered_count"))
+    return posts.where(cond).agg(F.count(F.lit(1)).alias("unanswered_count"))
 
 
 QUESTIONS_UNANSWERED_SQL = """
@@ -104,7 +105,7 @@ ORDER BY post_count ASC, tags ASC NULLS LAST LIMIT 30
 def questions_closed(posts: DataFrame) -> DataFrame:
     """Question rows with a closed date."""
     cond = (F.col("post_type_id") == QUESTION) & F.col("closed_date").isNotNull()
-    return posts.agg(F.count_if(cond).alias("closed_count"))
+    return posts.where(cond).agg(F.count(F.lit(1)).alias("closed_count"))
 
 
 QUESTIONS_CLOSED_SQL = """
@@ -114,9 +115,8 @@ SELECT count(*) FILTER (WHERE post_type_id = 1 AND closed_date IS NOT NULL) AS c
 
 def posts_stale(posts: DataFrame, before: str = "2014-12-01") -> DataFrame:
     """Posts of any type last active strictly before ``before``; a NULL date does not count."""
-    return posts.agg(
-        F.count_if(F.col("last_activity_date") < ntz(before)).alias("stale_count")
-    )
+    stale = posts.where(F.col("last_activity_date") < ntz(before))
+    return stale.agg(F.count(F.lit(1)).alias("stale_count"))
 
 
 POSTS_STALE_SQL = """

@@ -30,19 +30,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from quarry.functions.typing import parse_value
+from quarry.sources.xml_dump import file_matches
 
 # One field after a separating comma: a quoted value (doubled quotes inside) or a bare run.
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 DEFAULT_CHUNK_LINES = 1 << 20
 
+# File names of the CSV dumps: (prefix, suffix).
 CSV_FILES = {
-    "tags": r"^Tags\.csv$",
-    "post_tags": r"^PostTags-.*\.csv$",
-    "post_history": r"^PostHistory-.*\.csv$",
-    "users": r"^Users-.*\.csv$",
-    "comments": r"^Comments-.*\.csv$",
-    "question_extract": r"^QuestionExtract-.*\.csv$",
-    "any": r"\.csv$",
+    "tags": ("Tags", ".csv"),
+    "post_tags": ("PostTags-", ".csv"),
+    "post_history": ("PostHistory-", ".csv"),
+    "users": ("Users-", ".csv"),
+    "comments": ("Comments-", ".csv"),
+    "question_extract": ("QuestionExtract-", ".csv"),
+    "any": ("", ".csv"),
 }
 
 
@@ -155,17 +157,37 @@ def positional(
 
 def read_csv_dump(
     lines: DataFrame,
-    file_pattern: str,
+    name: tuple[str, str],
     fields: dict[int, tuple[str, DataType | str]],
     header: bool = False,
     chunk_lines: int = DEFAULT_CHUNK_LINES,
 ) -> DataFrame:
-    """Typed rows of the CSV files matching ``file_pattern``.
+    """Typed rows of the CSV files named ``prefix...suffix``.
 
     With ``header=True`` the record on each file's first line names the fields and is skipped.
     """
-    matching = lines.where(F.col("file").rlike(file_pattern))
-    records = csv_records(matching, chunk_lines)
+    return read_csv_dumps(lines, {"t": (name, fields)}, header, chunk_lines)["t"]
+
+
+def read_csv_dumps(
+    lines: DataFrame,
+    inputs: dict[str, tuple[tuple[str, str], dict[int, tuple[str, DataType | str]]]],
+    header: bool = False,
+    chunk_lines: int = DEFAULT_CHUNK_LINES,
+) -> dict[str, DataFrame]:
+    """Several CSV inputs of one job, records assembled in one pass over their lines.
+
+    ``inputs`` maps a label to ``((prefix, suffix), fields)``. The lines of all inputs are
+    selected together and assembled into records once; each label then takes its own files.
+    """
+    wanted = None
+    for name, _ in inputs.values():
+        cond = file_matches(name)
+        wanted = cond if wanted is None else wanted | cond
+    records = csv_records(lines.where(wanted), chunk_lines)
     if header:
         records = records.where(F.col("line_no") != 1)
-    return positional(records, fields).drop("file", "line_no")
+    return {
+        label: positional(records.where(file_matches(name)), fields).drop("file", "line_no")
+        for label, (name, fields) in inputs.items()
+    }

@@ -29,12 +29,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from quarry.functions.typing import parse_value
 from quarry.schemas import attribute_name, schema
 
-# File name patterns of the four XML dumps, as Java regular expressions.
+# File names of the four XML dumps: (prefix, suffix).
 XML_FILES = {
-    "users": r"^Users-.*\.xml$",
-    "badges": r"^Badges-.*\.xml$",
-    "posts": r"^Posts-.*\.xml$",
-    "comments": r"^Comments-.*\.xml$",
+    "users": ("Users-", ".xml"),
+    "badges": ("Badges-", ".xml"),
+    "posts": ("Posts-", ".xml"),
+    "comments": ("Comments-", ".xml"),
 }
 
 RECORD_LINE = r"^\s*<row\s"
@@ -49,9 +49,19 @@ XML_OPTIONS = {
 }
 
 
-def dump_file_lines(lines: DataFrame, file_pattern: str) -> DataFrame:
-    """The dump lines of the files whose name matches ``file_pattern``."""
-    return lines.where(F.col("file").rlike(file_pattern))
+def file_matches(name: tuple[str, str]) -> Column:
+    """Files whose name starts with ``prefix`` and ends with ``suffix``.
+
+    Prefix and suffix tests reach the Parquet scan as pushed filters, unlike a regular
+    expression, so row groups of other files are skipped when the lines are sorted by file.
+    """
+    prefix, suffix = name
+    return F.col("file").startswith(prefix) & F.col("file").endswith(suffix)
+
+
+def dump_file_lines(lines: DataFrame, name: tuple[str, str]) -> DataFrame:
+    """The dump lines of the files named ``prefix...suffix``."""
+    return lines.where(file_matches(name))
 
 
 def _text_schema(target: StructType) -> StructType:

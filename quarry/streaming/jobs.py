@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from quarry.operators.latest import latest_version
 from quarry.schemas import columns, schema
-from quarry.sources.xml_dump import XML_FILES, parse_record_lines
+from quarry.sources.xml_dump import XML_FILES, file_matches, parse_record_lines
 
 QUESTION = 1
 
@@ -167,7 +167,7 @@ def posts_stream_ingest(
         max_files_per_trigger,
     )
     parsed = parse_record_lines(
-        lines.where(F.col("file").rlike(XML_FILES["posts"])), schema("posts")
+        lines.where(file_matches(XML_FILES["posts"])), schema("posts")
     )
     staged = parsed.select(
         F.when(F.col("ok"), F.lit("good")).otherwise(F.lit("reject")).alias("status"),

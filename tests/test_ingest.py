@@ -40,10 +40,11 @@ def _typed(text, type_name):
 def brute_force_xml(lines, entity):
     """Parse record lines one by one with the standard library's XML parser."""
     fields = [(f.name, f.dataType.simpleString()) for f in schema(entity).fields]
-    pattern = re.compile(xml_dump.XML_FILES[entity])
+    prefix, suffix = xml_dump.XML_FILES[entity]
     good, rejects = [], []
     for file, line_no, line in lines:
-        if not pattern.search(file) or not re.match(r"^\s*<row\s", line):
+        named = file.startswith(prefix) and file.endswith(suffix)
+        if not named or not re.match(r"^\s*<row\s", line):
             continue
         try:
             element = ET.fromstring(line.strip())
