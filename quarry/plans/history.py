@@ -69,3 +69,32 @@ SELECT user_id, count(DISTINCT id) AS edits, count(DISTINCT post_id) AS posts_ed
 FROM post_history WHERE post_history_type_id IN (4, 5, 6, 24) AND user_id IS NOT NULL
 GROUP BY user_id
 """
+
+
+# The community account, which performs automatic edits.
+COMMUNITY_USER = -1
+
+
+def post_history_type_counts(post_history: DataFrame) -> DataFrame:
+    """Revision events per history type and calendar year, and how many the community made.
+
+    Each event id counts once (rows equal in id are copies). ``community_share`` is the
+    fraction of the events made by the community account. Events without a date form a NULL
+    year.
+    """
+    events = post_history.select(
+        "post_history_type_id", F.year("creation_date").alias("year"), "id", "user_id"
+    ).dropDuplicates(["id"])
+    return events.groupBy("post_history_type_id", "year").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("user_id") == COMMUNITY_USER).alias("community_events"),
+    ).withColumn("community_share", F.col("community_events") / F.col("events"))
+
+
+POST_HISTORY_TYPE_COUNTS_SQL = """
+SELECT post_history_type_id, CAST(year AS INTEGER) AS year, count(*) AS events,
+       count(*) FILTER (WHERE user_id = -1) AS community_events,
+       (count(*) FILTER (WHERE user_id = -1)) / count(*) AS community_share
+FROM (SELECT DISTINCT id, post_history_type_id, year(creation_date) AS year, user_id FROM post_history)
+GROUP BY post_history_type_id, year
+"""

@@ -377,3 +377,26 @@ WHERE l.post_type_id = 1 AND (l.answer_count IS NULL OR l.answer_count <> coales
 POSTS_LATEST_VERSION_SQL = f"""
 SELECT * EXCLUDE (rn) FROM ({LATEST_POSTS_SQL})
 """
+
+
+def tag_answer_latency(posts: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per tag, how fast questions get their first answer.
+
+    Over answered questions (first answer as in ``question_first_answer_delay``), tagged by
+    their latest question version: ``answered_questions``, ``median_hours`` (approximate, rank
+    error at most 1/accuracy) and ``answered_within_day`` (share with a first answer within
+    24 hours). Percentile summaries are merged map-side, so a tag on a tenth of all questions
+    is no hot spot.
+    """
+    delays = question_first_answer_delay(posts).select(
+        F.col("question_id").alias("id"), (F.col("delay_seconds") / 3600.0).alias("hours")
+    )
+    tagged = latest_questions(posts).select(
+        "id", F.explode(F.array_distinct(tag_names(F.col("tags")))).alias("tag")
+    )
+    joined = tagged.join(delays, "id")
+    return joined.groupBy("tag").agg(
+        F.count(F.lit(1)).alias("answered_questions"),
+        F.percentile_approx("hours", 0.5, accuracy).alias("median_hours"),
+        F.avg((F.col("hours") <= 24).cast("double")).alias("answered_within_day"),
+    )

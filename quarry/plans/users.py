@@ -165,3 +165,46 @@ SELECT CAST(year(creation_date) AS INTEGER) AS create_year, count(*) AS accounts
        count(*) FILTER (WHERE last_access_date IS NULL) AS unknown_access
 FROM users GROUP BY 1
 """
+
+
+def user_reputation_bands(users: DataFrame, posts: DataFrame) -> DataFrame:
+    """Users and answers per reputation band, to see who writes the answers.
+
+    Bands are decades of reputation: band k holds reputations from 10^k to 10^(k+1) - 1 (band 0
+    is 1 to 9; reputations below 1 and NULL form a NULL band). ``answers`` counts distinct
+    answer ids owned by the band's users; ``answer_share`` is their part of all answers owned
+    by known users.
+    """
+    band = F.when(
+        F.col("reputation") >= 1, F.floor(F.log10(F.col("reputation").cast("double")))
+    ).cast("bigint")
+    people = users.select(F.col("id").alias("owner_user_id"), band.alias("band"))
+    answers = (
+        posts.where((F.col("post_type_id") == 2) & F.col("owner_user_id").isNotNull())
+        .select("owner_user_id", "id")
+        .distinct()
+        .groupBy("owner_user_id")
+        .agg(F.count(F.lit(1)).alias("answers"))
+    )
+    joined = people.join(answers, "owner_user_id", "left")
+    per_band = joined.groupBy("band").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.coalesce(F.sum("answers"), F.lit(0)).cast("bigint").alias("answers"),
+    )
+    total = per_band.agg(F.sum("answers")).scalar()
+    return per_band.withColumn(
+        "answer_share", F.when(total > 0, F.col("answers") / total).otherwise(F.lit(0.0))
+    ).orderBy(F.col("band").asc_nulls_first())
+
+
+USER_REPUTATION_BANDS_SQL = """
+WITH a AS (SELECT owner_user_id, count(DISTINCT id) AS answers FROM posts
+           WHERE post_type_id = 2 AND owner_user_id IS NOT NULL GROUP BY owner_user_id),
+b AS (SELECT CASE WHEN u.reputation >= 1 THEN CAST(floor(log10(u.reputation)) AS BIGINT) END AS band,
+             count(*) AS users, CAST(coalesce(sum(a.answers), 0) AS BIGINT) AS answers
+      FROM users u LEFT JOIN a ON a.owner_user_id = u.id GROUP BY 1)
+SELECT band, users, answers,
+       CASE WHEN (SELECT sum(answers) FROM b) > 0 THEN answers / (SELECT sum(answers) FROM b) ELSE 0.0 END
+         AS answer_share
+FROM b ORDER BY band NULLS FIRST
+"""

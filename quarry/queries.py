@@ -343,6 +343,18 @@ def editor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.editor_activity(_t(spark, data_dir, "post_history"))
 
 
+def post_history_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.post_history_type_counts(_t(spark, data_dir, "post_history"))
+
+
+def user_reputation_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return users.user_reputation_bands(_t(spark, data_dir, "users"), _t(spark, data_dir, "posts"))
+
+
+def tag_answer_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return posts.tag_answer_latency(_t(spark, data_dir, "posts"))
+
+
 # ---- audits ----------------------------------------------------------------------------------
 
 

@@ -209,3 +209,27 @@ def test_tag_suggestions_beat_most_common_tags(spark, scratch):
     common = set(sorted(counts, key=lambda k: (-counts[k], k))[:3])
     base_hits = sum(len(common & set(a)) for a in result.actual_tags)
     assert hits / shown > base_hits / (3 * len(result))
+
+
+def test_tag_answer_latency_median_within_rank_error(spark):
+    from quarry.functions.tags import tag_names
+    from quarry.plans import posts as post_plans
+
+    posts = _table(spark, "posts")
+    got = {r["tag"]: r for r in post_plans.tag_answer_latency(posts).collect()}
+    delays = post_plans.question_first_answer_delay(posts).select(
+        F.col("question_id").alias("id"), (F.col("delay_seconds") / 3600.0).alias("hours")
+    )
+    tagged = post_plans.latest_questions(posts).select(
+        "id", F.explode(F.array_distinct(tag_names(F.col("tags")))).alias("tag")
+    )
+    pdf = tagged.join(delays, "id").toPandas()
+    groups = pdf.groupby("tag")["hours"]
+    assert set(got) == set(groups.groups)
+    for tag, hours in groups:
+        h = np.sort(hours.to_numpy())
+        row = got[tag]
+        assert row["answered_questions"] == len(h)
+        assert np.sum(h < row["median_hours"]) <= 0.51 * len(h)
+        assert np.sum(h <= row["median_hours"]) >= 0.49 * len(h)
+        assert abs(row["answered_within_day"] - np.mean(h <= 24)) < 1e-9

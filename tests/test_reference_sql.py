@@ -63,6 +63,9 @@ CASES = {
     "orphan_reference_audit": (q.orphan_reference_audit, audits.ORPHAN_REFERENCE_AUDIT_SQL, False),
     "duplicate_row_audit": (q.duplicate_row_audit, audits.DUPLICATE_ROW_AUDIT_SQL, False),
     "user_activity_summary": (q.user_activity_summary, audits.USER_ACTIVITY_SUMMARY_SQL, False),
+    "post_history_type_counts": (
+        q.post_history_type_counts, history.POST_HISTORY_TYPE_COUNTS_SQL, False),
+    "user_reputation_bands": (q.user_reputation_bands, users.USER_REPUTATION_BANDS_SQL, True),
 }
 
 DUMPS = available_dumps("sf0.01", "odd")
