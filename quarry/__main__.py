@@ -1,6 +1,6 @@
 """Run one named query from the command line and write its result.
 
-    spark-submit --py-files quarry.zip -m quarry users_medal_table /dumps/2017-12 /out/medals
+    spark-submit --py-files quarry.zip quarry/__main__.py users_medal_table /dumps/2017-12 /out/medals
     python -m quarry --list
 
 The result is written as Parquet (default), CSV with a header, or JSON lines into the given
