@@ -10,9 +10,6 @@ from quarry.operators.latest import latest_version
 
 QUESTION = 1
 
-# Output order of ranked comments: score first, then the identifying columns.
-COMMENT_ORDER = ("score", "post_id", "user_id", "text", "title")
-
 
 def comments_count(comments: DataFrame) -> DataFrame:
     """Number of comment rows."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators.latest import latest_posts, upsert_latest
+from quarry.operators.latest import upsert_latest
 from quarry.operators.sessions import commenter_sessions as _commenter_sessions
 from quarry.streaming import jobs as streams
 from quarry.plans import (
@@ -463,8 +463,9 @@ def tag_suggestion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.tag_suggestion_model(_t(spark, data_dir, "posts"), f"{out}/weights")
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "annotations", "audits", "badges", "comments", "history",
-    "ingest", "latest_posts", "new_output_dir", "posts", "read_table", "reports", "tags",
-    "upsert_latest", "users", "write_parquet", "streams", "approx", "graphs", "models",
-}]
+# Every query defined in this module, by name.
+__all__ = sorted(
+    name
+    for name, value in dict(globals()).items()
+    if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")
+)
