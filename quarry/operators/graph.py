@@ -44,30 +44,56 @@ def pagerank(
     the error left is then at most ``tolerance * damping / (1 - damping)`` of each rank.
     Returns ``node, rank``.
     """
+    partitions = _partitions(edges)
     edges = edges.select("src", "dst").distinct()
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
     nodes = nodes.distinct()
     out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    # A node with more than edges / partitions outgoing edges would fill one task on its own in
+    # every iteration. Its edges are spread over up to `partitions` salt buckets by target, and
+    # its rank is sent to each bucket. At most `partitions` nodes can exceed that degree, so the
+    # extra rank copies number at most partitions squared.
+    total_edges = out_degree.agg(F.sum("deg")).first()[0] or 0
+    hot_degree = max(total_edges // partitions, 1)
+    out_degree = out_degree.withColumn(
+        "buckets",
+        F.least(F.ceil(F.col("deg") / F.lit(hot_degree)), F.lit(partitions)).cast("int"),
+    )
     weighted = (
         edges.join(out_degree, "src")
-        .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-        .repartition(_partitions(edges), "src")
+        .select(
+            "src",
+            F.pmod(F.xxhash64("dst"), F.col("buckets")).cast("int").alias("salt"),
+            "dst",
+            (F.lit(1.0) / F.col("deg")).alias("w"),
+        )
+        .repartition(partitions, "src", "salt")
     )
     weighted = materialize(weighted)
     n = nodes.count()
     base = (1.0 - damping) / n
     ranks = (
-        nodes.join(out_degree.select(F.col("src").alias("node"), "deg"), "node", "left")
-        .select("node", F.col("deg").isNull().alias("dangling"), F.lit(1.0 / n).alias("rank"))
-        .repartition(_partitions(edges), "node")
+        nodes.join(out_degree.select(F.col("src").alias("node"), "deg", "buckets"), "node", "left")
+        .select(
+            "node",
+            F.col("deg").isNull().alias("dangling"),
+            F.coalesce(F.col("buckets"), F.lit(1)).alias("buckets"),
+            F.lit(1.0 / n).alias("rank"),
+        )
+        .repartition(partitions, "node")
     )
     ranks = materialize(ranks)
     # The mass of dangling nodes and the largest relative change come from one aggregate over
     # the checkpointed ranks, so each iteration runs one job to compute and one to measure.
     dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for _ in range(max_iterations):
+        sent = ranks.where(~F.col("dangling")).select(
+            F.col("node").alias("src"),
+            F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("salt"),
+            "rank",
+        )
         contributions = (
-            weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+            weighted.join(sent, ["src", "salt"])
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("incoming"))
         )
@@ -77,6 +103,7 @@ def pagerank(
             .select(
                 "node",
                 "dangling",
+                "buckets",
                 (
                     F.lit(spread) + F.lit(damping) * F.coalesce(F.col("incoming"), F.lit(0.0))
                 ).alias("rank"),

@@ -233,3 +233,14 @@ def test_tag_answer_latency_median_within_rank_error(spark):
         assert np.sum(h < row["median_hours"]) <= 0.51 * len(h)
         assert np.sum(h <= row["median_hours"]) >= 0.49 * len(h)
         assert abs(row["answered_within_day"] - np.mean(h <= 24)) < 1e-9
+
+
+def test_pagerank_spreads_a_hot_source(spark):
+    # A made-up graph where node 0 links to 300 others (far above edges / partitions), with a
+    # few back links and a chain, so its edges are split over several salt buckets.
+    edges = [(0, i) for i in range(1, 301)] + [(i, 0) for i in range(1, 20)] + [(301, 302), (302, 0)]
+    df = spark.createDataFrame(edges, "src bigint, dst bigint")
+    got = {r["node"]: r["rank"] for r in pagerank(df).collect()}
+    expected = _power_iteration(edges)
+    assert set(got) == set(expected)
+    assert all(abs(got[k] - v) <= 1e-3 * v for k, v in expected.items())
