@@ -1,7 +1,7 @@
 """Learned models over questions: closure risk and tag suggestions.
 
-Both hold out questions whose id is a multiple of five: they never train on them and score
-only them, so the output measures how the model does on questions it has not seen.
+Both score questions with a model that did not see them: the closure model holds out the
+questions whose id is a multiple of five, and the tag suggestions are cross-fitted over folds.
 """
 
 from __future__ import annotations
@@ -129,14 +129,12 @@ TOKEN_PATTERN = r"[a-z0-9][a-z0-9+#.\-]*[a-z0-9+#]"
 
 
 def _question_tokens(questions: DataFrame) -> DataFrame:
+    """Distinct words of each question's title and body (markup removed): ``id, fold, token``."""
     text = F.lower(
-        F.concat_ws(
-            " ", F.col("title"), F.regexp_replace(F.col("body"), r"<[^>]*>", " ")
-        )
+        F.concat_ws(" ", F.col("title"), F.regexp_replace(F.col("body"), r"<[^>]*>", " "))
     )
-    return questions.select(
-        "id", F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0))).alias("token")
-    ).distinct()
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0))
+    return questions.select("id", "fold", F.explode(words).alias("token"))
 
 
 def tag_suggestion_model(
@@ -145,46 +143,66 @@ def tag_suggestion_model(
     suggestions: int = 3,
     min_support: int = 2,
     min_confidence: float = 0.1,
+    folds: int = 5,
 ) -> DataFrame:
-    """Suggest tags for held-out questions from the words of their title and body.
-
-    The model is a table of word-tag weights learned on the other questions: for every word and
-    tag seen together on at least ``min_support`` questions, the confidence ``P(tag | word)``;
-    weights below ``min_confidence`` are left out (a common word pairs with nearly every tag at
-    a tiny confidence, and scoring would otherwise fan each question out to all of them).
-    A question's score for a tag is the largest weight among its words, and the
-    ``suggestions`` best tags are returned (taking the largest rather than the sum keeps tags
-    that co-occur weakly with many common words from crowding out a strongly indicated one).
-    Learning is counting: joins and aggregates over (question, word) and (question, tag)
-    pairs, written to ``model_path``.
-
-    Returns ``question_id, suggested_tags, actual_tags`` for every held-out question.
+    """Suggest tags for every question from the words of its title and body.
+
+    The model is a table of word-tag weights: for every word and tag seen together on at least
+    ``min_support`` questions, the confidence ``P(tag | word)``; weights below
+    ``min_confidence`` are left out (a common word pairs with nearly every tag at a tiny
+    confidence, and scoring would otherwise fan each question out to all of them). A question's
+    score for a tag is the largest weight among its words, and the ``suggestions`` best tags
+    are suggested (the largest rather than the sum keeps tags that co-occur weakly with many
+    common words from crowding out a strongly indicated one). The model learned from all
+    questions is written to ``model_path``.
+
+    Suggestions are cross-fitted: questions fall into ``folds`` groups by a hash of their id,
+    and a question is scored with weights counted over the other groups only (the totals minus
+    its own group's counts), so every question is scored by a model that never saw it. All of
+    it is counting: joins and aggregates over (question, word) and (question, tag) pairs.
+
+    Returns ``question_id, suggested_tags, actual_tags`` for every question.
     """
-    questions = latest_posts(posts).where(F.col("post_type_id") == QUESTION)
+    questions = latest_posts(posts).where(F.col("post_type_id") == QUESTION).select(
+        "id", "title", "body", "tags", F.pmod(F.xxhash64("id"), F.lit(folds)).alias("fold")
+    )
     tags = questions.select(
-        "id", F.explode(F.array_distinct(tag_names(F.col("tags")))).alias("tag")
+        "id", "fold", F.explode(F.array_distinct(tag_names(F.col("tags")))).alias("tag")
     )
-    tokens = _question_tokens(questions)
-    train_tokens = tokens.where(~held_out())
-    train_tags = tags.where(~held_out())
-    token_counts = train_tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n_token"))
-    together = (
-        train_tokens.join(train_tags, "id")
-        .groupBy("token", "tag")
-        .agg(F.count(F.lit(1)).alias("n_both"))
-        .where(F.col("n_both") >= min_support)
+    tokens = _question_tokens(questions.select("id", "fold", "title", "body"))
+    pair_counts = (
+        tokens.join(tags.drop("fold"), "id")
+        .groupBy("token", "tag", "fold")
+        .agg(F.count(F.lit(1)).alias("both"))
     )
-    weights = together.join(token_counts, "token").select(
+    token_counts = tokens.groupBy("token", "fold").agg(F.count(F.lit(1)).alias("seen"))
+    pair_totals = pair_counts.groupBy("token", "tag").agg(F.sum("both").alias("both_all"))
+    token_totals = token_counts.groupBy("token").agg(F.sum("seen").alias("seen_all"))
+
+    learned = pair_totals.join(token_totals, "token").select(
         "token",
         "tag",
-        F.col("n_both").alias("support"),
-        (F.col("n_both") / F.col("n_token")).alias("weight"),
-    ).where(F.col("weight") >= min_confidence)
-    weights.write.mode("errorifexists").parquet(model_path)
-    learned = weights.sparkSession.read.parquet(model_path)
+        F.col("both_all").alias("support"),
+        (F.col("both_all") / F.col("seen_all")).alias("weight"),
+    ).where((F.col("support") >= min_support) & (F.col("weight") >= min_confidence))
+    learned.write.mode("errorifexists").parquet(model_path)
+
+    # Weights for each fold, learned without it: one row per (word, tag, fold).
+    per_fold = (
+        pair_totals.where(F.col("both_all") >= min_support)
+        .select("token", "tag", "both_all", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("fold"))
+        .join(pair_counts, ["token", "tag", "fold"], "left")
+        .join(token_totals, "token")
+        .join(token_counts, ["token", "fold"], "left")
+    )
+    both = F.col("both_all") - F.coalesce(F.col("both"), F.lit(0))
+    seen = F.col("seen_all") - F.coalesce(F.col("seen"), F.lit(0))
+    fold_weights = per_fold.select(
+        "token", "tag", "fold", (both / seen).alias("weight"), both.alias("support")
+    ).where((F.col("support") >= min_support) & (F.col("weight") >= min_confidence))
+
     scores = (
-        tokens.where(held_out())
-        .join(learned, "token")
+        tokens.join(fold_weights, ["token", "fold"])
         .groupBy("id", "tag")
         .agg(F.max("weight").alias("score"))
     )
@@ -199,20 +217,15 @@ def tag_suggestion_model(
             F.array_sort(F.collect_list(F.struct("rank", "tag"))), lambda s: s["tag"]
         ).alias("suggested_tags")
     )
-    actual = tags.where(held_out()).groupBy("id").agg(
-        F.array_sort(F.collect_set("tag")).alias("actual_tags")
-    )
-    held = questions.where(held_out()).select("id")
+    actual = tags.groupBy("id").agg(F.array_sort(F.collect_set("tag")).alias("actual_tags"))
+    empty = F.array().cast("array<string>")
     return (
-        held.join(suggested, "id", "left")
+        questions.select("id")
+        .join(suggested, "id", "left")
         .join(actual, "id", "left")
         .select(
             F.col("id").alias("question_id"),
-            F.coalesce(F.col("suggested_tags"), F.array().cast("array<string>")).alias(
-                "suggested_tags"
-            ),
-            F.coalesce(F.col("actual_tags"), F.array().cast("array<string>")).alias(
-                "actual_tags"
-            ),
+            F.coalesce(F.col("suggested_tags"), empty).alias("suggested_tags"),
+            F.coalesce(F.col("actual_tags"), empty).alias("actual_tags"),
         )
     )

@@ -197,12 +197,13 @@ def test_closure_model_auc(spark, scratch, dump):
 def test_tag_suggestions_beat_most_common_tags(spark, scratch):
     posts = _table(spark, "posts")
     result = models.tag_suggestion_model(posts, f"{scratch}/weights").toPandas()
-    assert (result["question_id"] % 5 == 0).all()
+    questions = posts.where("post_type_id = 1").select("id").distinct().count()
+    assert len(result) == questions
     hits = sum(len(set(s) & set(a)) for s, a in zip(result.suggested_tags, result.actual_tags))
     shown = sum(len(s) for s in result.suggested_tags)
     # Baseline: always suggesting the three most common training tags.
     counts = {}
-    train = posts.where("post_type_id = 1 AND pmod(id, 5) <> 0").select("tags").toPandas()["tags"]
+    train = posts.where("post_type_id = 1").select("tags").toPandas()["tags"]
     for tags in train.dropna():
         for name in set(re.findall(r"<([^>]+)>", tags)):
             counts[name] = counts.get(name, 0) + 1
