@@ -129,6 +129,19 @@ QUESTION_EXTRACT_FIELDS = {
 }
 
 
+def _store(result: DataFrame, out_dir: str | None, split_by: str | None = None) -> DataFrame:
+    """Write a job's result as tab-separated text and return it without computing it twice.
+
+    The result (one row per tag, band or listed user) is kept while it is written, so the
+    returned DataFrame reads the kept rows; Spark recomputes any part lost with an executor.
+    """
+    if out_dir is None:
+        return result
+    kept = result.persist()
+    write_delimited(kept, out_dir, split_by=split_by)
+    return kept
+
+
 def read_tags_csv(lines: DataFrame) -> DataFrame:
     return read_csv_dump(lines, CSV_FILES["tags"], TAGS_CSV_FIELDS)
 
@@ -153,9 +166,7 @@ def tag_activity_job(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
         },
     )
     result = tag_plans.tags_by_activity(inputs["tags"], inputs["post_tags"], inputs["post_history"])
-    if out_dir is not None:
-        write_delimited(result, out_dir)
-    return result
+    return _store(result, out_dir)
 
 
 def top_commenters_job(lines: DataFrame, out_dir: str | None = None, n: int = 30) -> DataFrame:
@@ -170,9 +181,7 @@ def top_commenters_job(lines: DataFrame, out_dir: str | None = None, n: int = 30
         )
     )
     result = top(counts, n, desc_last("comment_count"), F.col("user_id").asc())
-    if out_dir is not None:
-        write_delimited(result, out_dir)
-    return result
+    return _store(result, out_dir)
 
 
 def age_bands_job(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
@@ -184,9 +193,7 @@ def age_bands_job(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
     users = read_csv_dump(lines, CSV_FILES["users"], USERS_CSV_FIELDS)
     rows = [(name, cond) for name, cond in user_plans.age_band_conditions()]
     result = stack_counts(users, rows, ("age_band", "user_count"))
-    if out_dir is not None:
-        write_delimited(result, out_dir, split_by="age_band")
-    return result
+    return _store(result, out_dir, split_by="age_band")
 
 
 def csv_line_parse(lines: DataFrame) -> DataFrame:
