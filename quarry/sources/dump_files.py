@@ -46,3 +46,18 @@ def stage_dump_lines(spark: SparkSession, path: str, out_path: str) -> DataFrame
     """Write the lines of the raw dump under ``path`` as the Parquet table ``out_path``."""
     read_dump_lines(spark, path).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+def read_xml_dump(spark: SparkSession, path: str, entity: str) -> tuple[DataFrame, DataFrame]:
+    """Typed rows and rejects of an entity's XML dump files under ``path``.
+
+    ``entity`` is ``users``, ``badges``, ``posts`` or ``comments``; every file under ``path``
+    is read as that entity's dump, whatever its name. Returns ``(table, rejects)``; both come
+    from one parse per line, so writing both (for example with
+    ``quarry.plans.ingest.ingest_xml``) does not parse twice.
+    """
+    from quarry.schemas import schema
+    from quarry.sources.xml_dump import good_records, parse_record_lines, rejected_lines
+
+    parsed = parse_record_lines(read_dump_lines(spark, path), schema(entity))
+    return good_records(parsed, entity), rejected_lines(parsed)

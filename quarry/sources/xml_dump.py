@@ -64,6 +64,11 @@ def dump_file_lines(lines: DataFrame, name: tuple[str, str]) -> DataFrame:
     return lines.where(file_matches(name))
 
 
+def record_lines(lines: DataFrame) -> DataFrame:
+    """The record lines of dump lines: the declaration, root tags and blank lines dropped."""
+    return lines.where(F.col("line").rlike(RECORD_LINE))
+
+
 def _text_schema(target: StructType) -> StructType:
     fields = [StructField(attribute_name(f.name), StringType()) for f in target.fields]
     return StructType(fields + [StructField(CORRUPT, StringType())])
@@ -77,7 +82,7 @@ def parse_record_lines(lines: DataFrame, target: StructType) -> DataFrame:
     rejects). Envelope lines are gone.
     """
     text_schema = _text_schema(target)
-    records = lines.where(F.col("line").rlike(RECORD_LINE))
+    records = record_lines(lines)
     parsed = records.select(
         "file",
         "line_no",

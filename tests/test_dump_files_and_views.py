@@ -56,3 +56,18 @@ def test_sql_over_registered_views(spark):
         assert spark.catalog.isCached("users")
     finally:
         spark.catalog.uncacheTable("users")
+
+
+def test_xml_dump_file_with_mark_and_crlf(spark, scratch):
+    from tests.test_ingest import FIXTURE_LINES
+    from quarry.sources.dump_files import read_xml_dump
+
+    folder = _local(f"{scratch}/xml")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "Posts.xml"), "w", encoding="utf-8", newline="") as handle:
+        handle.write("\r\n".join(FIXTURE_LINES) + "\r\n")
+    table, rejects = read_xml_dump(spark, folder, "posts")
+    rows = {r["id"]: r for r in table.collect()}
+    assert sorted(rows) == [1, 2, 3, 4, 6]
+    assert rows[1]["body"] == 'a, "b"\n&lt; é' and rows[2]["title"] == "  padded "
+    assert sorted((r["file"], r["line_no"]) for r in rejects.collect()) == [("Posts.xml", 7), ("Posts.xml", 9)]
