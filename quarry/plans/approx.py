@@ -8,7 +8,8 @@ of its groups:
 - very many small groups (commenters per post): a sketch per post would cost kilobytes per post,
   more than the distinct ``(post, user)`` pairs themselves (16 bytes each), so the pairs are
   de-duplicated and counted, which is exact and cheaper;
-- quantiles per tag: Spark's ``percentile_approx`` summary, with a rank error of 1/accuracy;
+- quantiles per tag: Spark's ``percentile_approx`` summary, with a rank error of 1/accuracy
+  (0.001 by default, a tenth of what the report tolerates, with summaries ten times smaller);
 - frequent tags: partial counts per task merged once; the set of distinct tags is small, so the
   counts are exact and the top of the list is final after one pass.
 """
@@ -63,7 +64,7 @@ FROM comments WHERE user_id IS NOT NULL GROUP BY post_id
 """
 
 
-def approx_score_quantiles_by_tag(posts: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_score_quantiles_by_tag(posts: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per tag, over each question's latest version: count, approximate median and 90th percentile."""
     latest = latest_questions(posts).select(
         F.explode(F.array_distinct(tag_names(F.col("tags")))).alias("tag"), "score"

@@ -379,7 +379,7 @@ SELECT * EXCLUDE (rn) FROM ({LATEST_POSTS_SQL})
 """
 
 
-def tag_answer_latency(posts: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def tag_answer_latency(posts: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per tag, how fast questions get their first answer.
 
     Over answered questions (first answer as in ``question_first_answer_delay``), tagged by

@@ -231,8 +231,8 @@ def test_tag_answer_latency_median_within_rank_error(spark):
         h = np.sort(hours.to_numpy())
         row = got[tag]
         assert row["answered_questions"] == len(h)
-        assert np.sum(h < row["median_hours"]) <= 0.51 * len(h)
-        assert np.sum(h <= row["median_hours"]) >= 0.49 * len(h)
+        assert np.sum(h < row["median_hours"]) <= 0.501 * len(h)
+        assert np.sum(h <= row["median_hours"]) >= 0.499 * len(h)
         assert abs(row["answered_within_day"] - np.mean(h <= 24)) < 1e-9
 
 
