@@ -103,9 +103,16 @@ def question_closure_model(
 ) -> DataFrame:
     """Train a closure classifier on non-held-out questions, save it, score the held-out ones.
 
-    Returns ``question_id, closed_probability`` for every held-out question.
+    ``model_path`` receives the question features (``features``) and the fitted pipeline
+    (``pipeline``). Returns ``question_id, closed_probability`` for every held-out question.
     """
-    features = question_features(posts, post_tags, comments, users)
+    spark = posts.sparkSession
+    # Features are computed once and kept beside the model: training passes over them many
+    # times and scoring reads them again.
+    question_features(posts, post_tags, comments, users).write.mode("errorifexists").parquet(
+        f"{model_path}/features"
+    )
+    features = spark.read.parquet(f"{model_path}/features")
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(CLOSURE_FEATURES), outputCol="features"),
@@ -116,8 +123,8 @@ def question_closure_model(
         ]
     )
     model = pipeline.fit(features.where(~held_out()))
-    model.write().save(model_path)
-    scored = PipelineModel.load(model_path).transform(features.where(held_out()))
+    model.write().save(f"{model_path}/pipeline")
+    scored = PipelineModel.load(f"{model_path}/pipeline").transform(features.where(held_out()))
     return scored.select(
         F.col("id").alias("question_id"),
         vector_to_array("probability")[1].alias("closed_probability"),
@@ -153,8 +160,8 @@ def tag_suggestion_model(
     confidence, and scoring would otherwise fan each question out to all of them). A question's
     score for a tag is the largest weight among its words, and the ``suggestions`` best tags
     are suggested (the largest rather than the sum keeps tags that co-occur weakly with many
-    common words from crowding out a strongly indicated one). The model learned from all
-    questions is written to ``model_path``.
+    common words from crowding out a strongly indicated one). The weights learned from all
+    questions are written to ``model_path/weights``, beside the staged words and tags.
 
     Suggestions are cross-fitted: questions fall into ``folds`` groups by a hash of their id,
     and a question is scored with weights counted over the other groups only (the totals minus
@@ -163,13 +170,20 @@ def tag_suggestion_model(
 
     Returns ``question_id, suggested_tags, actual_tags`` for every question.
     """
+    spark = posts.sparkSession
     questions = latest_posts(posts).where(F.col("post_type_id") == QUESTION).select(
         "id", "title", "body", "tags", F.pmod(F.xxhash64("id"), F.lit(folds)).alias("fold")
     )
-    tags = questions.select(
+    # The words and tags of each question are staged once beside the model; everything after
+    # reads them instead of recomputing the latest versions and the tokenisation.
+    words = _question_tokens(questions.select("id", "fold", "title", "body"))
+    words.write.mode("errorifexists").parquet(f"{model_path}/question_words")
+    questions.select(
         "id", "fold", F.explode(F.array_distinct(tag_names(F.col("tags")))).alias("tag")
-    )
-    tokens = _question_tokens(questions.select("id", "fold", "title", "body"))
+    ).write.mode("errorifexists").parquet(f"{model_path}/question_tags")
+    questions.select("id").write.mode("errorifexists").parquet(f"{model_path}/questions")
+    tokens = spark.read.parquet(f"{model_path}/question_words")
+    tags = spark.read.parquet(f"{model_path}/question_tags")
     pair_counts = (
         tokens.join(tags.drop("fold"), "id")
         .groupBy("token", "tag", "fold")
@@ -185,7 +199,7 @@ def tag_suggestion_model(
         F.col("both_all").alias("support"),
         (F.col("both_all") / F.col("seen_all")).alias("weight"),
     ).where((F.col("support") >= min_support) & (F.col("weight") >= min_confidence))
-    learned.write.mode("errorifexists").parquet(model_path)
+    learned.write.mode("errorifexists").parquet(f"{model_path}/weights")
 
     # Weights for each fold, learned without it: one row per (word, tag, fold).
     per_fold = (
@@ -220,7 +234,7 @@ def tag_suggestion_model(
     actual = tags.groupBy("id").agg(F.array_sort(F.collect_set("tag")).alias("actual_tags"))
     empty = F.array().cast("array<string>")
     return (
-        questions.select("id")
+        spark.read.parquet(f"{model_path}/questions")
         .join(suggested, "id", "left")
         .join(actual, "id", "left")
         .select(

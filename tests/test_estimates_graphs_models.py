@@ -196,7 +196,7 @@ def test_closure_model_auc(spark, scratch, dump):
 
 def test_tag_suggestions_beat_most_common_tags(spark, scratch):
     posts = _table(spark, "posts")
-    result = models.tag_suggestion_model(posts, f"{scratch}/weights").toPandas()
+    result = models.tag_suggestion_model(posts, f"{scratch}/model").toPandas()
     questions = posts.where("post_type_id = 1").select("id").distinct().count()
     assert len(result) == questions
     hits = sum(len(set(s) & set(a)) for s, a in zip(result.suggested_tags, result.actual_tags))
