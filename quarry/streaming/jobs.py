@@ -21,8 +21,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from quarry.operators.latest import latest_version
@@ -90,6 +92,22 @@ def comments_stream_post_counts(
     return current_counts(spark, out_dir, ["post_id"]).select("post_id", "comment_count")
 
 
+def _first_arrival(key, batches, state):
+    """Emit a question id once, with the day of its earliest-arriving row.
+
+    Rows of one id within a micro-batch are ordered by arrival position (file modification
+    time, file path, row within the file); ids already seen in an earlier micro-batch emit
+    nothing.
+    """
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    rows = pd.concat(list(batches)).sort_values(["arrived", "path", "row"], kind="stable")
+    state.update((True,))
+    yield pd.DataFrame({"id": [key[0]], "day": [rows["day"].iloc[0]]})
+
+
 def questions_stream_daily(
     spark: SparkSession,
     source_dir: str,
@@ -97,12 +115,25 @@ def questions_stream_daily(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Questions per calendar day; an id counts once, on the day of its first arriving row."""
+    """Questions per calendar day; an id counts once, on the day of its first arriving row.
+
+    Spark's streaming de-duplication keeps some row of a key, not necessarily the first to
+    arrive when one micro-batch holds several rows of it in different partitions. Here each row
+    carries its arrival position and a per-id state keeps the earliest row's day; only the id's
+    first micro-batch emits it, and a running count per day follows in the same query.
+    """
     posts = stream_source(spark, source_dir, schema("posts"), file_glob, max_files_per_trigger)
-    first_rows = posts.where(F.col("post_type_id") == QUESTION).dropDuplicates(["id"])
-    daily = first_rows.groupBy(F.to_date("creation_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("question_count")
+    questions = posts.where(F.col("post_type_id") == QUESTION).select(
+        "id",
+        F.to_date("creation_date").alias("day"),
+        F.col("_metadata.file_modification_time").alias("arrived"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.row_index").alias("row"),
+    )
+    firsts = questions.groupBy("id").applyInPandasWithState(
+        _first_arrival, "id bigint, day date", "seen boolean", "append", GroupStateTimeout.NoTimeout
     )
+    daily = firsts.groupBy("day").agg(F.count(F.lit(1)).alias("question_count"))
     run_counts(daily, out_dir)
     return current_counts(spark, out_dir, ["day"]).select("day", "question_count")
 

@@ -89,6 +89,25 @@ def test_daily_questions_count_first_arrival(spark, scratch):
     assert _sorted(result) == sorted(days.items(), key=sort_key)
 
 
+def test_daily_questions_first_arrival_within_one_batch(spark, scratch):
+    # Several files arrive in one micro-batch; an id whose rows fall on different days must
+    # count on the day of the row that comes first in arrival order.
+    source = _local(f"{scratch}/source")
+    out = f"{scratch}/out"
+    _write_pieces("posts", source, 0, _rows("posts"), 7)
+    result = jobs.questions_stream_daily(spark, source, out)
+    seen, days = set(), {}
+    rows = spark.read.parquet(os.path.join(data_dir(DUMP), "posts.parquet")).select(
+        "id", "post_type_id", "creation_date"
+    ).toPandas()
+    for row in rows.itertuples():
+        if row.post_type_id == 1 and row.id not in seen:
+            seen.add(row.id)
+            day = row.creation_date.date()
+            days[day] = days.get(day, 0) + 1
+    assert _sorted(result) == sorted(days.items(), key=sort_key)
+
+
 def test_history_dedup_stream_keeps_each_id_once(spark, scratch):
     source = _local(f"{scratch}/source")
     out = f"{scratch}/out"
