@@ -1,0 +1 @@
+"""Structured Streaming versions of the counting, de-duplication and ingest jobs."""
