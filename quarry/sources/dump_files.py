@@ -35,7 +35,12 @@ def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("lines_before", F.coalesce(F.sum("lines").over(before), F.lit(0)))
-    numbered = raw.join(blocks.select("path", "block", "first_id", "lines_before"), ["path", "block"])
+    # One row per file split (input size / split size, about 800 thousand rows for 100 TB in
+    # 128 MB splits): broadcasting it keeps the lines where they were read instead of
+    # shuffling the whole dump to attach three numbers to each line.
+    numbered = raw.join(
+        F.broadcast(blocks.select("path", "block", "first_id", "lines_before")), ["path", "block"]
+    )
     return numbered.select(
         "file",
         (F.col("lines_before") + F.col("row_id") - F.col("first_id") + 1).cast("bigint").alias(
