@@ -13,24 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.lineage import materialize
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` into the checkpoint folder, computing it once.
-
-    ``checkpoint()`` alone runs its input twice, once to count and once to write the files, so
-    the rows are cached for the length of the checkpoint. The checkpointed plan keeps the
-    partitioning of ``df``, which later joins on the same key reuse without a shuffle.
-    """
-    cached = df.persist()
-    written = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return written
-
-
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,

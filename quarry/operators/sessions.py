@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.time import floor_div, micros_between, ntz
+from quarry.operators.lineage import materialize
 
 EPOCH = "1970-01-01 00:00:00"
 
@@ -41,7 +42,9 @@ def sessionize(
 
     in_bucket = Window.partitionBy("u", "bucket").orderBy("t", "eid")
     per_user = Window.partitionBy("u").orderBy("bucket")
-    e = e.withColumn("prev_t", F.lag("t").over(in_bucket))
+    # Computed once and kept, partitioned by (user, bucket): the bucket summaries below then
+    # aggregate and join back without moving the events again.
+    e = materialize(e.withColumn("prev_t", F.lag("t").over(in_bucket)))
 
     ends = e.groupBy("u", "bucket").agg(F.max("t").alias("bucket_end"))
     ends = ends.withColumn("prev_bucket_end", F.lag("bucket_end").over(per_user))
