@@ -26,31 +26,42 @@ def sessionize(
     event_id: str,
     gap_seconds: int = 1800,
     bucket_seconds: int = 86_400,
+    end: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per session: ``user, session_start, session_end, event_count``.
 
     Consecutive events of a user (ordered by ``ts``) belong to one session when the later one
     follows by at most ``gap_seconds``. Rows with a NULL user or time are ignored; each row is
     one event, so de-duplicate repeated events first.
+
+    Events may also be intervals that do not overlap (``end`` names their end time) carrying a
+    ``weight`` (an event count): then the gap is measured from the previous interval's end and
+    ``event_count`` sums the weights. This stitches partial sessions into whole ones.
     """
     gap = gap_seconds * 1_000_000
     e = events.where(F.col(user).isNotNull() & F.col(ts).isNotNull()).select(
-        F.col(user).alias("u"), F.col(ts).alias("ts"), F.col(event_id).alias("eid")
+        F.col(user).alias("u"),
+        F.col(ts).alias("ts"),
+        F.col(end if end is not None else ts).alias("ts_end"),
+        F.col(event_id).alias("eid"),
+        (F.col(weight) if weight is not None else F.lit(1)).cast("bigint").alias("n"),
     )
     e = e.withColumn("t", micros_between(ntz(EPOCH), F.col("ts")))
+    e = e.withColumn("t_end", micros_between(ntz(EPOCH), F.col("ts_end")))
     e = e.withColumn("bucket", floor_div(F.col("t"), bucket_seconds * 1_000_000).cast("bigint"))
 
     in_bucket = Window.partitionBy("u", "bucket").orderBy("t", "eid")
     per_user = Window.partitionBy("u").orderBy("bucket")
     # Computed once and kept, partitioned by (user, bucket): the bucket summaries below then
     # aggregate and join back without moving the events again.
-    e = materialize(e.withColumn("prev_t", F.lag("t").over(in_bucket)))
+    e = materialize(e.withColumn("prev_end", F.lag("t_end").over(in_bucket)))
 
-    ends = e.groupBy("u", "bucket").agg(F.max("t").alias("bucket_end"))
+    ends = e.groupBy("u", "bucket").agg(F.max("t_end").alias("bucket_end"))
     ends = ends.withColumn("prev_bucket_end", F.lag("bucket_end").over(per_user))
     e = e.join(ends.select("u", "bucket", "prev_bucket_end"), ["u", "bucket"])
 
-    prev = F.coalesce(F.col("prev_t"), F.col("prev_bucket_end"))
+    prev = F.coalesce(F.col("prev_end"), F.col("prev_bucket_end"))
     e = e.withColumn("is_start", prev.isNull() | (F.col("t") - prev > gap))
     e = e.withColumn(
         "local_start",
@@ -69,8 +80,8 @@ def sessionize(
     e = e.withColumn("session", F.coalesce(F.col("local_start"), F.col("carried_start")))
     return e.groupBy("u", "session").agg(
         F.min("ts").alias("session_start"),
-        F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("event_count"),
+        F.max("ts_end").alias("session_end"),
+        F.sum("n").alias("event_count"),
     ).select(F.col("u").alias(user), "session_start", "session_end", "event_count")
 
 

@@ -411,6 +411,12 @@ def posts_stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame
     return table
 
 
+def commenter_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the comments table through per-day session state; returns the current sessions."""
+    out = new_output_dir(spark, "commenter_sessions_stream")
+    return streams.commenter_sessions_stream(spark, data_dir, out, "comments.parquet")
+
+
 def commenter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commenting sessions split by more than 30 minutes of silence."""
     return _commenter_sessions(_t(spark, data_dir, "comments"))

@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from quarry.functions.time import floor_div, micros_between, ntz
 from quarry.operators.latest import latest_version
+from quarry.operators.sessions import EPOCH, sessionize
 from quarry.schemas import columns, schema
 from quarry.sources.xml_dump import XML_FILES, file_matches, parse_record_lines
 
@@ -218,3 +220,97 @@ def posts_stream_ingest(
     table = written.where(F.col("status") == "good").select(*columns("posts"))
     rejects = written.where(F.col("status") == "reject").select("file", "line_no", "line")
     return table, rejects
+
+
+DAY_MICROS = 86_400 * 1_000_000
+
+
+def _day_session_merger(gap_micros: int):
+    """Per (user, day): fold arriving comments, late ones included, into that day's sessions.
+
+    The state holds the day's partial sessions (start, end, comment count) and the comment ids
+    already counted, both bounded by one user's activity in one day. Every change emits the
+    day's full list of partial sessions, which replaces the previous one downstream.
+    """
+
+    def merge(key, batches, state):
+        if state.exists:
+            starts, ends, counts, seen = state.get
+            intervals = list(zip(starts, ends, counts))
+            seen = set(seen)
+        else:
+            intervals, seen = [], set()
+        for batch in batches:
+            for comment_id, t in zip(batch["id"].tolist(), batch["t"].tolist()):
+                if comment_id not in seen:
+                    seen.add(comment_id)
+                    intervals.append((t, t, 1))
+        intervals.sort()
+        merged: list[tuple[int, int, int]] = []
+        for start, end, count in intervals:
+            if merged and start - merged[-1][1] <= gap_micros:
+                first, last, total = merged[-1]
+                merged[-1] = (first, max(last, end), total + count)
+            else:
+                merged.append((start, end, count))
+        state.update(
+            ([m[0] for m in merged], [m[1] for m in merged], [m[2] for m in merged], sorted(seen))
+        )
+        yield pd.DataFrame(
+            {
+                "user_id": [key[0]] * len(merged),
+                "bucket": [key[1]] * len(merged),
+                "start_micros": [m[0] for m in merged],
+                "end_micros": [m[1] for m in merged],
+                "comments": [m[2] for m in merged],
+            }
+        )
+
+    return merge
+
+
+def commenter_sessions_stream(
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    gap_seconds: int = 1800,
+) -> DataFrame:
+    """Commenting sessions kept up to date while comments arrive, late ones included.
+
+    The stream keeps, per user and day, the day's partial sessions; a late comment joins,
+    extends or bridges them. The current sessions stitch each user's partial sessions across
+    day boundaries, by the same rule, with the skew-safe batch sessionizer, so the result
+    equals sessionizing all comments at once. Returns ``user_id, session_start, session_end,
+    comment_count``.
+    """
+    comments = stream_source(spark, source_dir, schema("comments"), file_glob, max_files_per_trigger)
+    events = comments.where(
+        F.col("user_id").isNotNull() & F.col("creation_date").isNotNull()
+    ).select("user_id", "id", micros_between(ntz(EPOCH), F.col("creation_date")).alias("t"))
+    events = events.withColumn("bucket", floor_div(F.col("t"), DAY_MICROS).cast("bigint"))
+    partials = events.groupBy("user_id", "bucket").applyInPandasWithState(
+        _day_session_merger(gap_seconds * 1_000_000),
+        "user_id bigint, bucket bigint, start_micros bigint, end_micros bigint, comments bigint",
+        "starts array<bigint>, ends array<bigint>, counts array<bigint>, seen array<bigint>",
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
+    run_counts(partials, out_dir)
+
+    changes = spark.read.parquet(f"{out_dir}/changes")
+    latest = changes.groupBy("user_id", "bucket").agg(F.max("batch_id").alias("batch_id"))
+    current = changes.join(latest, ["user_id", "bucket", "batch_id"])
+    epoch = ntz(EPOCH)
+    pieces = current.select(
+        "user_id",
+        "start_micros",
+        F.timestamp_add("MICROSECOND", F.col("start_micros"), epoch).alias("start"),
+        F.timestamp_add("MICROSECOND", F.col("end_micros"), epoch).alias("end"),
+        "comments",
+    )
+    sessions = sessionize(
+        pieces, "user_id", "start", "start_micros", gap_seconds, end="end", weight="comments"
+    )
+    return sessions.withColumnRenamed("event_count", "comment_count")

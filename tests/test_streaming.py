@@ -167,3 +167,24 @@ def test_sessions_do_not_depend_on_bucket_size(spark):
     day = _sorted(sessionize(distinct, "user_id", "creation_date", "id"))
     for bucket in (600, 3600, 7 * 86400):
         assert _sorted(sessionize(distinct, "user_id", "creation_date", "id", 1800, bucket)) == day
+
+
+def test_stream_sessions_with_late_rows_equal_batch_sessions(spark, scratch):
+    # Rows arrive in a shuffled order, so many come after newer ones, in several batches.
+    source = _local(f"{scratch}/source")
+    out = f"{scratch}/out"
+    data = pq.read_table(os.path.join(data_dir(DUMP), "comments.parquet"))
+    order = list(range(data.num_rows))
+    import random
+
+    random.Random(7).shuffle(order)
+    shuffled = data.take(order)
+    os.makedirs(source, exist_ok=True)
+    step = (data.num_rows + 4) // 5
+    for i, lo in enumerate(range(0, data.num_rows, step)):
+        pq.write_table(shuffled.slice(lo, step), os.path.join(source, f"comments-{i:05d}.parquet"))
+        if i == 2:
+            jobs.commenter_sessions_stream(spark, source, out, max_files_per_trigger=1)
+    result = jobs.commenter_sessions_stream(spark, source, out, max_files_per_trigger=1)
+    batch = commenter_sessions(spark.read.parquet(os.path.join(data_dir(DUMP), "comments.parquet")))
+    assert _sorted(result) == _sorted(batch)
