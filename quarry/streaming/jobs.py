@@ -21,7 +21,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -35,6 +38,10 @@ from quarry.sources.xml_dump import XML_FILES, file_matches, parse_record_lines
 
 QUESTION = 1
 
+# The per-key state functions below run in Python workers. They are shipped by value, so the
+# executors need pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def stream_source(
     spark: SparkSession,
@@ -99,15 +106,19 @@ def _first_arrival(key, batches, state):
 
     Rows of one id within a micro-batch are ordered by arrival position (file modification
     time, file path, row within the file); ids already seen in an earlier micro-batch emit
-    nothing.
+    nothing. A group holds the few rows of one id, so a plain minimum beats sorting a frame.
     """
     if state.exists:
         for _ in batches:
             pass
         return
-    rows = pd.concat(list(batches)).sort_values(["arrived", "path", "row"], kind="stable")
+    first = None
+    for batch in batches:
+        for row in zip(batch["arrived"], batch["path"], batch["row"], batch["day"]):
+            if first is None or row[:3] < first[:3]:
+                first = row
     state.update((True,))
-    yield pd.DataFrame({"id": [key[0]], "day": [rows["day"].iloc[0]]})
+    yield pd.DataFrame({"id": [key[0]], "day": [first[3]]})
 
 
 def questions_stream_daily(
