@@ -144,50 +144,62 @@ def posts_json_lines_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_top_viewed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 users whose profiles were viewed most."""
     return users.users_top_viewed(_t(spark, data_dir, "users"))
 
 
 def users_top_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 users with the highest reputation, with their location."""
     return users.users_top_reputation(_t(spark, data_dir, "users"))
 
 
 def users_most_positive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with more than 10,000 up-votes, by up-votes minus down-votes (top 100)."""
     return users.users_most_positive(_t(spark, data_dir, "users"))
 
 
 def users_created_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts created per calendar year."""
     return users.users_created_per_year(_t(spark, data_dir, "users"))
 
 
 def users_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users last seen before 1 December of each of the nine years before 2017."""
     return users.users_inactivity(_t(spark, data_dir, "users"))
 
 
 def users_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users in the four age bands."""
     return users.users_age_bands(_t(spark, data_dir, "users"))
 
 
 def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sign-up year: accounts still active in the last year before the dump."""
     return users.user_cohort_retention(_t(spark, data_dir, "users"))
 
 
 def badges_most_awarded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 badge names awarded most often."""
     return badges.badges_most_awarded(_t(spark, data_dir, "badges"))
 
 
 def users_medal_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 users with the most badges, split into gold, silver and bronze."""
     return badges.users_medal_table(_t(spark, data_dir, "users"), _t(spark, data_dir, "badges"))
 
 
 def users_distinct_badges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 user ids holding the most different badge names."""
     return badges.users_distinct_badges(_t(spark, data_dir, "badges"))
 
 
 def badge_awards_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct badge awards per calendar month and class."""
     return badges.badge_awards_per_month(_t(spark, data_dir, "badges"))
 
 
 def first_badge_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user with a badge: the first award and the whole days since sign-up."""
     return badges.first_badge_delay(_t(spark, data_dir, "users"), _t(spark, data_dir, "badges"))
 
 
@@ -195,66 +207,82 @@ def first_badge_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posts_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of post rows of every type."""
     return posts.posts_count(_t(spark, data_dir, "posts"))
 
 
 def posts_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of question rows and of answer rows."""
     return posts.posts_type_counts(_t(spark, data_dir, "posts"))
 
 
 def questions_unanswered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Question rows whose stored answer count is 0."""
     return posts.questions_unanswered(_t(spark, data_dir, "posts"))
 
 
 def posts_top_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 most frequent whole tag strings, the untagged group included."""
     return posts.posts_top_tag_sets(_t(spark, data_dir, "posts"))
 
 
 def posts_rare_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 least frequent whole tag strings."""
     return posts.posts_rare_tag_sets(_t(spark, data_dir, "posts"))
 
 
 def questions_closed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Question rows with a closed date."""
     return posts.questions_closed(_t(spark, data_dir, "posts"))
 
 
 def posts_stale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts last active before 1 December 2014."""
     return posts.posts_stale(_t(spark, data_dir, "posts"))
 
 
 def unanswered_favorites_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Favorites of unanswered posts per topic keyword (substring match)."""
     return posts.unanswered_favorites_by_topic(_t(spark, data_dir, "posts"))
 
 
 def unanswered_favorites_exact_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Favorites of unanswered posts per topic keyword (whole-tag match)."""
     return posts.unanswered_favorites_by_topic(_t(spark, data_dir, "posts"), exact=True)
 
 
 def posts_top_viewed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten post rows with the most views."""
     return posts.posts_top_viewed(_t(spark, data_dir, "posts"))
 
 
 def posts_top_single_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 most used individual tags."""
     return posts.posts_top_single_tags(_t(spark, data_dir, "posts"))
 
 
 def tag_questions_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct questions per tag and year of asking."""
     return posts.tag_questions_per_year(_t(spark, data_dir, "posts"))
 
 
 def tag_cooccurrence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions per pair of tags used together."""
     return posts.tag_cooccurrence_pairs(_t(spark, data_dir, "posts"))
 
 
 def question_first_answer_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per answered question: its first answer and the whole seconds it took."""
     return posts.question_first_answer_delay(_t(spark, data_dir, "posts"))
 
 
 def tag_question_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag: questions, unanswered, closed and with an accepted answer."""
     return posts.tag_question_health(_t(spark, data_dir, "posts"))
 
 
 def answer_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions whose stored answer count differs from their answer rows."""
     return posts.answer_count_reconciliation(_t(spark, data_dir, "posts"))
 
 
@@ -268,30 +296,36 @@ def posts_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comments_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of comment rows."""
     return comments.comments_count(_t(spark, data_dir, "comments"))
 
 
 def posts_most_commented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 posts with the most comment rows."""
     return comments.posts_most_commented(_t(spark, data_dir, "comments"))
 
 
 def question_top_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest-scored distinct comments on questions, with the title."""
     return comments.question_top_comments(
         _t(spark, data_dir, "comments"), _t(spark, data_dir, "posts")
     )
 
 
 def question_best_comment_each(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best comment of each question, then the 20 best of those."""
     return comments.question_best_comment_each(
         _t(spark, data_dir, "comments"), _t(spark, data_dir, "posts")
     )
 
 
 def users_top_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 users who wrote the most comments."""
     return comments.users_top_commenters(_t(spark, data_dir, "comments"))
 
 
 def comment_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts whose stored comment count differs from their comment rows."""
     return comments.comment_count_reconciliation(
         _t(spark, data_dir, "posts"), _t(spark, data_dir, "comments")
     )
@@ -301,10 +335,12 @@ def comment_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def tags_most_used(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 tags with the highest stored usage count."""
     return tags.tags_most_used(_t(spark, data_dir, "tags"))
 
 
 def tags_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag, dated revision events of the posts carrying it."""
     return tags.tags_by_activity(
         _t(spark, data_dir, "tags"), _t(spark, data_dir, "post_tags"),
         _t(spark, data_dir, "post_history"),
@@ -312,6 +348,7 @@ def tags_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tags_by_activity_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag, revision events since 1 December 2014 of the posts carrying it."""
     return tags.tags_by_activity(
         _t(spark, data_dir, "tags"), _t(spark, data_dir, "post_tags"),
         _t(spark, data_dir, "post_history"), since="2014-12-01",
@@ -319,12 +356,14 @@ def tags_by_activity_since(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tags_recent_question_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag, distinct questions asked since 1 December 2014."""
     return tags.tags_recent_question_counts(
         _t(spark, data_dir, "tags"), _t(spark, data_dir, "post_tags"), _t(spark, data_dir, "posts")
     )
 
 
 def tag_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag: stored usage count against distinct linked posts."""
     return tags.tag_count_reconciliation(_t(spark, data_dir, "tags"), _t(spark, data_dir, "post_tags"))
 
 
@@ -336,22 +375,27 @@ def post_history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_edit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per edited post: edits, editors and the last edit time."""
     return history.post_edit_counts(_t(spark, data_dir, "post_history"))
 
 
 def editor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per editing user: edits and posts edited."""
     return history.editor_activity(_t(spark, data_dir, "post_history"))
 
 
 def post_history_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revision events per history type and year, with the community's share."""
     return history.post_history_type_counts(_t(spark, data_dir, "post_history"))
 
 
 def user_reputation_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and answers per decade of reputation."""
     return users.user_reputation_bands(_t(spark, data_dir, "users"), _t(spark, data_dir, "posts"))
 
 
 def tag_answer_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag: answered questions and how fast the first answer came."""
     return posts.tag_answer_latency(_t(spark, data_dir, "posts"))
 
 
@@ -363,10 +407,12 @@ def _all_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and values of each reference pointing at nothing."""
     return audits.orphan_reference_audit(_all_tables(spark, data_dir))
 
 
 def duplicate_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct rows and repeated rows of every dump table."""
     return audits.duplicate_row_audit(_all_tables(spark, data_dir))
 
 
@@ -426,28 +472,34 @@ def commenter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_commenters_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct commenters per post."""
     return approx.approx_distinct_commenters_per_post(_t(spark, data_dir, "comments"))
 
 
 def approx_score_quantiles_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of question score per tag."""
     return approx.approx_score_quantiles_by_tag(_t(spark, data_dir, "posts"))
 
 
 def approx_distinct_active_users_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct active users per calendar year."""
     return approx.approx_distinct_active_users_per_year(
         _t(spark, data_dir, "posts"), _t(spark, data_dir, "comments")
     )
 
 
 def approx_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 most frequent individual tags, counted in one pass."""
     return approx.approx_top_tags(_t(spark, data_dir, "posts"))
 
 
 def user_interaction_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of users in the graph of who comments on whose posts."""
     return graphs.user_interaction_rank(_t(spark, data_dir, "comments"), _t(spark, data_dir, "posts"))
 
 
 def tag_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of tags connected by use on the same question."""
     return graphs.tag_graph_components(_t(spark, data_dir, "posts"))
 
 
