@@ -417,6 +417,7 @@ def duplicate_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: questions, answers, comments, badges and edits."""
     t = _all_tables(spark, data_dir)
     return audits.user_activity_summary(
         t["users"], t["posts"], t["comments"], t["badges"], t["post_history"]
