@@ -38,6 +38,9 @@ XML_FILES = {
 }
 
 RECORD_LINE = r"^\s*<row\s"
+# A tab followed by an odd number of double quotes up to the end of the line lies inside a
+# quoted attribute value.
+TAB_IN_VALUE = r'\t(?=[^"]*"(?:[^"]*"[^"]*")*[^"]*$)'
 SELF_CLOSED = r"/>\s*$"
 CORRUPT = "_corrupt_record"
 XML_OPTIONS = {
@@ -83,11 +86,17 @@ def parse_record_lines(lines: DataFrame, target: StructType) -> DataFrame:
     """
     text_schema = _text_schema(target)
     records = record_lines(lines)
+    # XML turns a literal tab inside an attribute value into a space; written as a character
+    # reference it survives. Only lines holding a tab pay for the pattern.
+    source = F.when(
+        F.col("line").contains("\t"),
+        F.regexp_replace(F.col("line"), F.lit(TAB_IN_VALUE), F.lit("&#9;")),
+    ).otherwise(F.col("line"))
     parsed = records.select(
         "file",
         "line_no",
         "line",
-        F.from_xml(F.col("line"), text_schema, XML_OPTIONS).alias("r"),
+        F.from_xml(source, text_schema, XML_OPTIONS).alias("r"),
     )
     # Generating from the struct stops Catalyst from copying the parse into later filters.
     parsed = parsed.select(

@@ -86,6 +86,7 @@ FIXTURE_LINES = [
     '  <row Id="5" Title="cut off',
     '  <row Id="6" PostTypeId="1" Score="1" Body="see ?ParentId=77 here" />',
     '  <row Id="7" Score="2" Score="3" />',
+    '  <row\tId="8"\tTitle="tab\tinside " />',
     "</posts>",
 ]
 
@@ -97,7 +98,8 @@ def test_ingest_fixture(spark, scratch):
     )
     staged = ingest.ingest_xml(spark, lines, "posts", scratch)
     rows = {r["id"]: r for r in staged.table.collect()}
-    assert sorted(rows) == [1, 2, 3, 4, 6]
+    assert sorted(rows) == [1, 2, 3, 4, 6, 8]
+    assert rows[8]["title"] == "tab\tinside "
     assert rows[1]["tags"] == "<c++><sql>"
     assert rows[1]["body"] == 'a, "b"\n&lt; é'
     assert rows[1]["creation_date"] == datetime.datetime(2015, 1, 2, 3, 4, 5, 678000)
