@@ -400,3 +400,88 @@ def tag_answer_latency(posts: DataFrame, accuracy: int = 1_000) -> DataFrame:
         F.percentile_approx("hours", 0.5, accuracy).alias("median_hours"),
         F.avg((F.col("hours") <= 24).cast("double")).alias("answered_within_day"),
     )
+
+
+def answerer_acceptance(posts: DataFrame) -> DataFrame:
+    """Per answering user: distinct answers written and how many a question accepted.
+
+    An answer counts as accepted when some question row names it as its accepted answer.
+    Both sides are distinct id sets before they meet, so a prolific answerer is one group of
+    a map-side-combined count.
+    """
+    answers = (
+        posts.where((F.col("post_type_id") == ANSWER) & F.col("owner_user_id").isNotNull())
+        .select(F.col("owner_user_id").alias("user_id"), "id")
+        .distinct()
+    )
+    accepted = (
+        posts.where((F.col("post_type_id") == QUESTION) & F.col("accepted_answer_id").isNotNull())
+        .select(F.col("accepted_answer_id").alias("id"), F.lit(True).alias("is_accepted"))
+        .distinct()
+    )
+    return (
+        answers.join(accepted, "id", "left")
+        .groupBy("user_id")
+        .agg(
+            F.count(F.lit(1)).alias("answers"),
+            F.count("is_accepted").alias("accepted"),
+        )
+        .withColumn("acceptance_rate", F.col("accepted") / F.col("answers"))
+    )
+
+
+ANSWERER_ACCEPTANCE_SQL = """
+WITH a AS (SELECT DISTINCT owner_user_id AS user_id, id FROM posts
+           WHERE post_type_id = 2 AND owner_user_id IS NOT NULL),
+acc AS (SELECT DISTINCT accepted_answer_id AS id FROM posts
+        WHERE post_type_id = 1 AND accepted_answer_id IS NOT NULL)
+SELECT a.user_id, count(*) AS answers, count(acc.id) AS accepted,
+       count(acc.id) / count(*) AS acceptance_rate
+FROM a LEFT JOIN acc ON acc.id = a.id GROUP BY a.user_id
+"""
+
+
+def question_funnel_per_year(posts: DataFrame) -> DataFrame:
+    """Per year of asking: questions, and how many got an answer, an accepted answer, a closure.
+
+    A question id is asked in the year of its earliest question row; it is answered when an
+    answer row names it as parent, accepted when some row of it has an accepted answer, and
+    closed when some row of it has a closed date.
+    """
+    questions = (
+        posts.where(F.col("post_type_id") == QUESTION)
+        .groupBy("id")
+        .agg(
+            F.year(F.min("creation_date")).alias("year"),
+            F.max(F.col("accepted_answer_id").isNotNull()).alias("accepted"),
+            F.max(F.col("closed_date").isNotNull()).alias("closed"),
+        )
+    )
+    answered = (
+        posts.where((F.col("post_type_id") == ANSWER) & F.col("parent_id").isNotNull())
+        .select(F.col("parent_id").alias("id"), F.lit(True).alias("answered"))
+        .distinct()
+    )
+    return (
+        questions.join(answered, "id", "left")
+        .groupBy("year")
+        .agg(
+            F.count(F.lit(1)).alias("questions"),
+            F.count("answered").alias("answered"),
+            F.count_if(F.col("accepted")).alias("accepted"),
+            F.count_if(F.col("closed")).alias("closed"),
+        )
+        .orderBy("year")
+    )
+
+
+QUESTION_FUNNEL_PER_YEAR_SQL = """
+WITH q AS (SELECT id, year(min(creation_date)) AS year,
+                  bool_or(accepted_answer_id IS NOT NULL) AS accepted,
+                  bool_or(closed_date IS NOT NULL) AS closed
+           FROM posts WHERE post_type_id = 1 GROUP BY id),
+a AS (SELECT DISTINCT parent_id AS id FROM posts WHERE post_type_id = 2 AND parent_id IS NOT NULL)
+SELECT CAST(q.year AS INTEGER) AS year, count(*) AS questions, count(a.id) AS answered,
+       count(*) FILTER (WHERE q.accepted) AS accepted, count(*) FILTER (WHERE q.closed) AS closed
+FROM q LEFT JOIN a ON a.id = q.id GROUP BY q.year ORDER BY year
+"""

@@ -384,6 +384,16 @@ def editor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.editor_activity(_t(spark, data_dir, "post_history"))
 
 
+def answerer_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per answering user: answers written and how many were accepted."""
+    return posts.answerer_acceptance(_t(spark, data_dir, "posts"))
+
+
+def question_funnel_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year of asking: questions answered, accepted and closed."""
+    return posts.question_funnel_per_year(_t(spark, data_dir, "posts"))
+
+
 def post_history_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revision events per history type and year, with the community's share."""
     return history.post_history_type_counts(_t(spark, data_dir, "post_history"))

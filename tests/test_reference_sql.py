@@ -66,6 +66,8 @@ CASES = {
     "post_history_type_counts": (
         q.post_history_type_counts, history.POST_HISTORY_TYPE_COUNTS_SQL, False),
     "user_reputation_bands": (q.user_reputation_bands, users.USER_REPUTATION_BANDS_SQL, True),
+    "answerer_acceptance": (q.answerer_acceptance, posts.ANSWERER_ACCEPTANCE_SQL, False),
+    "question_funnel_per_year": (q.question_funnel_per_year, posts.QUESTION_FUNNEL_PER_YEAR_SQL, True),
 }
 
 DUMPS = available_dumps("sf0.01", "odd")
