@@ -134,3 +134,14 @@ def test_single_tags_count_every_occurrence(spark, tag_strings):
         df.withColumn("answer_count", F.lit(0)).withColumn("favorite_count", F.lit(1)), exact=True
     ).first()
     assert fav["java"] == sum(1 for t in tag_strings if t and "<java>" in t)
+
+
+def test_checkpoints_keep_their_partitioning(spark):
+    from quarry.operators.lineage import materialize
+
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    df = spark.range(1000).select((F.col("id") % 13).alias("k"), "id").repartition(8, "k")
+    kept = materialize(df)
+    assert "hashpartitioning(k" in kept._jdf.queryExecution().executedPlan().outputPartitioning().toString()
+    assert "Exchange" not in _plan(kept.groupBy("k").count())
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
