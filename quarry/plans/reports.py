@@ -7,6 +7,8 @@ with one row per report (name, rows written, folder), read back from what was wr
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,10 +22,17 @@ from quarry.sinks import REPORT_CSV_OPTIONS, json_objects, write_json_lines, wri
 
 
 def _write_all(spark: SparkSession, reports: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write independent reports as concurrent Spark jobs and summarise what was written.
+
+    Each report is small next to the staged table it reads, so running the jobs side by side
+    keeps the executors busy instead of waiting on one short job after another.
+    """
+    paths = {name: f"{out_dir}/{name}" for name in reports}
+    with ThreadPoolExecutor(max_workers=min(4, len(reports))) as pool:
+        for done in [pool.submit(write_report, reports[n], paths[n]) for n in reports]:
+            done.result()
     summary = None
-    for name, report in reports.items():
-        path = f"{out_dir}/{name}"
-        write_report(report, path)
+    for name, path in paths.items():
         written = spark.read.options(**REPORT_CSV_OPTIONS).csv(path).agg(
             F.lit(name).alias("report"),
             F.count(F.lit(1)).alias("rows"),

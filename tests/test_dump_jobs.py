@@ -170,3 +170,18 @@ def test_posts_json_lines_export(spark, scratch, dump):
             obj[key] = value
         expected.append(obj)
     assert sorted(map(_canonical, got)) == sorted(map(_canonical, expected))
+
+
+def test_report_bundles_write_every_report(spark, scratch):
+    lines = _lines(spark, DUMPS[0])
+    users_summary = {r["report"]: r["rows"] for r in reports.user_badge_reports(spark, lines, f"{scratch}/u").collect()}
+    assert set(users_summary) == {
+        "users_top_viewed", "users_top_reputation", "users_most_positive", "users_created_per_year",
+        "users_inactivity", "badges_most_awarded", "users_medal_table", "users_distinct_badges"}
+    assert users_summary["users_inactivity"] == 9
+    staged_users = ingest.ingest_xml(spark, lines, "users", f"{scratch}/check").table
+    assert users_summary["users_top_viewed"] == min(20, staged_users.count())
+    posts_summary = {r["report"]: r["rows"] for r in reports.post_reports(spark, lines, f"{scratch}/p").collect()}
+    assert len(posts_summary) == 9 and posts_summary["posts_type_counts"] == 2
+    comment_summary = {r["report"]: r["rows"] for r in reports.comment_reports(spark, lines, f"{scratch}/c").collect()}
+    assert comment_summary["comments_count"] == 1 and len(comment_summary) == 3
