@@ -83,18 +83,23 @@ def csv_record_values(table: DataFrame) -> DataFrame:
     return table.select(F.concat_ws(",", *fields).alias("record"))
 
 
-def posts_dump_to_csv(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """Convert the posts XML dump to headerless CSV records in dump column order.
+def dump_to_csv(spark: SparkSession, lines: DataFrame, entity: str, out_dir: str) -> DataFrame:
+    """Convert an entity's XML dump to headerless CSV records in dump column order.
 
     Stages the ingest (with its rejects) under ``out_dir/ingest`` and writes the records as
-    text files under ``out_dir/csv``; returns the records.
+    text files under ``out_dir/csv``; returns the records, read from the staged table.
     """
-    staged = ingest_xml(spark, lines, "posts", f"{out_dir}/ingest")
+    staged = ingest_xml(spark, lines, entity, f"{out_dir}/ingest")
     records = csv_record_values(staged.table)
     records.write.mode("errorifexists").text(f"{out_dir}/csv")
     return records
 
 
+def posts_dump_to_csv(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Convert the posts XML dump to headerless CSV records (see :func:`dump_to_csv`)."""
+    return dump_to_csv(spark, lines, "posts", out_dir)
+
+
 def medal_table_from_dumps(
     spark: SparkSession, lines: DataFrame, out_dir: str, n: int = 50
 ) -> DataFrame:

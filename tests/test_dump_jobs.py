@@ -33,6 +33,10 @@ def _null_safe(row):
     return tuple((v is None, v if v is not None else 0) for v in row)
 
 
+def _as_text(row):
+    return tuple((v is None, str(v)) for v in row)
+
+
 def _canonical(obj) -> str:
     return json.dumps(obj, sort_keys=True)
 
@@ -185,3 +189,35 @@ def test_report_bundles_write_every_report(spark, scratch):
     assert len(posts_summary) == 9 and posts_summary["posts_type_counts"] == 2
     comment_summary = {r["report"]: r["rows"] for r in reports.comment_reports(spark, lines, f"{scratch}/c").collect()}
     assert comment_summary["comments_count"] == 1 and len(comment_summary) == 3
+
+
+@pytest.mark.parametrize("entity", ["users", "badges", "comments"])
+def test_any_xml_dump_converts_to_csv_and_back(spark, scratch, entity):
+    from quarry.schemas import schema
+    from quarry.sources import csv_dump
+    from pyspark.sql import functions as F
+
+    lines = _lines(spark, DUMPS[0])
+    records = [r["record"] for r in ingest.dump_to_csv(spark, lines, entity, scratch).collect()]
+    rows = []
+    for record in records:
+        for line in record.split("\n"):
+            rows.append(("E.csv", len(rows) + 1, line))
+    back_lines = spark.createDataFrame(rows, "file string, line_no bigint, line string")
+    fields = {i: (f.name, f.dataType) for i, f in enumerate(schema(entity).fields)}
+    back = csv_dump.positional(csv_dump.csv_records(back_lines), fields).drop("file", "line_no")
+    staged = spark.read.parquet(f"{scratch}/ingest").where("status = 'good'")
+    millis = [
+        F.date_trunc("millisecond", F.col(f.name)).cast("timestamp_ntz").alias(f.name)
+        if f.dataType.simpleString() == "timestamp_ntz" else F.col(f.name)
+        for f in schema(entity).fields
+    ]
+    # Booleans come back as text in CSV; compare them as their written form.
+    expected = staged.select(*millis)
+    for f in schema(entity).fields:
+        if f.dataType.simpleString() == "boolean":
+            expected = expected.withColumn(f.name, F.col(f.name).cast("string"))
+            back = back.withColumn(f.name, F.col(f.name).cast("string"))
+    assert sorted(map(tuple, back.collect()), key=_as_text) == sorted(
+        map(tuple, expected.collect()), key=_as_text
+    )
