@@ -145,3 +145,20 @@ def test_checkpoints_keep_their_partitioning(spark):
     assert "hashpartitioning(k" in kept._jdf.queryExecution().executedPlan().outputPartitioning().toString()
     assert "Exchange" not in _plan(kept.groupBy("k").count())
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_latest_version_upserts_incrementally_and_is_idempotent(spark, scratch):
+    from quarry.operators.latest import latest_posts, upsert_latest
+
+    all_posts = spark.read.parquet(os.path.join(data_dir(DUMP), "posts.parquet"))
+    first = all_posts.where(F.pmod(F.xxhash64("body", "score"), F.lit(2)) == 0)
+    second = all_posts.exceptAll(first)
+    step_one = upsert_latest(spark, None, first, f"{scratch}/v1")
+    step_two = upsert_latest(spark, f"{scratch}/v1", second, f"{scratch}/v2")
+    order = ["id", "last_activity_date", "score", "view_count"]
+    once = sorted(map(tuple, latest_posts(all_posts).select(order).collect()), key=repr)
+    assert sorted(map(tuple, step_two.select(order).collect()), key=repr) == once
+    assert step_two.count() == step_two.select("id").distinct().count()
+    again = latest_posts(step_two)
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, step_two.collect()), key=repr)
+    assert step_one.count() <= step_two.count()
