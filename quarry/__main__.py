@@ -23,6 +23,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?", help="output folder to create")
     parser.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     parser.add_argument("--list", action="store_true", help="list the query names and exit")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while running")
     args = parser.parse_args(argv)
 
     if args.list:
@@ -35,7 +36,11 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"quarry {args.query}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"quarry {args.query}")
+        .config("spark.ui.enabled", "true" if args.ui else "false")
+        .getOrCreate()
+    )
     result = getattr(queries, args.query)(spark, args.data_dir)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
