@@ -26,6 +26,7 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
@@ -80,11 +81,39 @@ def run_counts(aggregated: DataFrame, out_dir: str) -> None:
     )
 
 
-def current_counts(spark: SparkSession, out_dir: str, key: Sequence[str]) -> DataFrame:
-    """The current value of a logged aggregate: per key, the row of its latest batch."""
+def _snapshot_upto(spark: SparkSession, out_dir: str) -> int | None:
+    """The last micro-batch folded into the newest snapshot, or None before the first one."""
+    try:
+        return spark.read.parquet(f"{out_dir}/snapshots").agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        return None
+
+
+def current_counts(
+    spark: SparkSession, out_dir: str, key: Sequence[str], compact_every: int = 64
+) -> DataFrame:
+    """The current value of a logged aggregate: per key, the row of its latest batch.
+
+    Reads the newest snapshot and only the change folders written after it (pruned by
+    ``batch_id``). Once ``compact_every`` batches have accumulated past the snapshot, the
+    current values are written as a new snapshot, so a long-running stream's reads stay
+    proportional to its keys, not to its history.
+    """
+    upto = _snapshot_upto(spark, out_dir)
     changes = spark.read.parquet(f"{out_dir}/changes")
-    latest = latest_version(changes, list(key), order=("batch_id",))
-    return latest.drop("batch_id")
+    batch_type = changes.schema["batch_id"].dataType
+    if upto is not None:
+        snapshot = spark.read.parquet(f"{out_dir}/snapshots/upto={upto}")
+        changes = changes.where(F.col("batch_id") > upto).unionByName(
+            snapshot.withColumn("batch_id", F.lit(upto).cast(batch_type))
+        )
+    current = latest_version(changes, list(key), order=("batch_id",))
+    newest = changes.agg(F.max("batch_id")).first()[0]
+    if newest is not None and newest - (upto if upto is not None else -1) >= compact_every:
+        path = f"{out_dir}/snapshots/upto={newest}"
+        current.drop("batch_id").write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    return current.drop("batch_id")
 
 
 def comments_stream_post_counts(
@@ -93,12 +122,13 @@ def comments_stream_post_counts(
     out_dir: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 64,
 ) -> DataFrame:
     """Running comment counts per post over comments arriving as a stream."""
     comments = stream_source(spark, source_dir, schema("comments"), file_glob, max_files_per_trigger)
     counts = comments.groupBy("post_id").agg(F.count(F.lit(1)).alias("comment_count"))
     run_counts(counts, out_dir)
-    return current_counts(spark, out_dir, ["post_id"]).select("post_id", "comment_count")
+    return current_counts(spark, out_dir, ["post_id"], compact_every).select("post_id", "comment_count")
 
 
 def _first_arrival(key, batches, state):
@@ -127,6 +157,7 @@ def questions_stream_daily(
     out_dir: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 64,
 ) -> DataFrame:
     """Questions per calendar day; an id counts once, on the day of its first arriving row.
 
@@ -148,7 +179,7 @@ def questions_stream_daily(
     )
     daily = firsts.groupBy("day").agg(F.count(F.lit(1)).alias("question_count"))
     run_counts(daily, out_dir)
-    return current_counts(spark, out_dir, ["day"]).select("day", "question_count")
+    return current_counts(spark, out_dir, ["day"], compact_every).select("day", "question_count")
 
 
 def badges_stream_daily_class(
@@ -157,6 +188,7 @@ def badges_stream_daily_class(
     out_dir: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 64,
 ) -> DataFrame:
     """Distinct awards per calendar day and class over badges arriving as a stream."""
     badges = stream_source(spark, source_dir, schema("badges"), file_glob, max_files_per_trigger)
@@ -166,7 +198,7 @@ def badges_stream_daily_class(
         .agg(F.count(F.lit(1)).alias("award_count"))
     )
     run_counts(daily, out_dir)
-    return current_counts(spark, out_dir, ["day", "class"]).select("day", "class", "award_count")
+    return current_counts(spark, out_dir, ["day", "class"], compact_every).select("day", "class", "award_count")
 
 
 def post_history_stream_dedup(

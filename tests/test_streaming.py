@@ -55,17 +55,21 @@ def _sorted(df):
         ),
     ],
 )
-def test_running_counts_survive_restarts(spark, scratch, job, table, expected):
+@pytest.mark.parametrize("compact_every", [2, 64])
+def test_running_counts_survive_restarts(spark, scratch, job, table, expected, compact_every):
+    # compact_every=2 folds the change log into snapshots between and during the restarts.
     source = _local(f"{scratch}/source")
     out = f"{scratch}/out"
     n = _rows(table)
     _write_pieces(table, source, 0, n // 3, 2)
-    job(spark, source, out, max_files_per_trigger=1)
+    job(spark, source, out, max_files_per_trigger=1, compact_every=compact_every)
     _write_pieces(table, source, n // 3, n, 3)
-    job(spark, source, out, max_files_per_trigger=1)
-    result = job(spark, source, out)
+    job(spark, source, out, max_files_per_trigger=1, compact_every=compact_every)
+    result = job(spark, source, out, compact_every=compact_every)
     batch = expected(spark.read.parquet(os.path.join(data_dir(DUMP), f"{table}.parquet")))
     assert _sorted(result) == _sorted(batch)
+    snapshots = os.path.join(_local(out), "snapshots")
+    assert os.path.isdir(snapshots) == (compact_every == 2)
 
 
 def test_daily_questions_count_first_arrival(spark, scratch):
