@@ -116,6 +116,32 @@ def current_counts(
     return current.drop("batch_id")
 
 
+def _current_groups(
+    spark: SparkSession, out_dir: str, key: Sequence[str], compact_every: int
+) -> DataFrame:
+    """Per key, all rows of the latest batch that emitted the key (several rows per key).
+
+    Compacted like :func:`current_counts`: a snapshot every ``compact_every`` batches, and
+    reads of the newest snapshot plus later batch folders only.
+    """
+    upto = _snapshot_upto(spark, out_dir)
+    changes = spark.read.parquet(f"{out_dir}/changes")
+    batch_type = changes.schema["batch_id"].dataType
+    if upto is not None:
+        snapshot = spark.read.parquet(f"{out_dir}/snapshots/upto={upto}")
+        changes = changes.where(F.col("batch_id") > upto).unionByName(
+            snapshot.withColumn("batch_id", F.lit(upto).cast(batch_type))
+        )
+    latest = changes.groupBy(*key).agg(F.max("batch_id").alias("batch_id"))
+    current = changes.join(latest, [*key, "batch_id"])
+    newest = changes.agg(F.max("batch_id")).first()[0]
+    if newest is not None and newest - (upto if upto is not None else -1) >= compact_every:
+        path = f"{out_dir}/snapshots/upto={newest}"
+        current.drop("batch_id").write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path).withColumn("batch_id", F.lit(newest).cast(batch_type))
+    return current
+
+
 def comments_stream_post_counts(
     spark: SparkSession,
     source_dir: str,
@@ -319,6 +345,7 @@ def commenter_sessions_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     gap_seconds: int = 1800,
+    compact_every: int = 64,
 ) -> DataFrame:
     """Commenting sessions kept up to date while comments arrive, late ones included.
 
@@ -341,10 +368,7 @@ def commenter_sessions_stream(
         GroupStateTimeout.NoTimeout,
     )
     run_counts(partials, out_dir)
-
-    changes = spark.read.parquet(f"{out_dir}/changes")
-    latest = changes.groupBy("user_id", "bucket").agg(F.max("batch_id").alias("batch_id"))
-    current = changes.join(latest, ["user_id", "bucket", "batch_id"])
+    current = _current_groups(spark, out_dir, ["user_id", "bucket"], compact_every)
     epoch = ntz(EPOCH)
     pieces = current.select(
         "user_id",

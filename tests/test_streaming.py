@@ -188,7 +188,8 @@ def test_stream_sessions_with_late_rows_equal_batch_sessions(spark, scratch):
     for i, lo in enumerate(range(0, data.num_rows, step)):
         pq.write_table(shuffled.slice(lo, step), os.path.join(source, f"comments-{i:05d}.parquet"))
         if i == 2:
-            jobs.commenter_sessions_stream(spark, source, out, max_files_per_trigger=1)
-    result = jobs.commenter_sessions_stream(spark, source, out, max_files_per_trigger=1)
+            jobs.commenter_sessions_stream(spark, source, out, max_files_per_trigger=1, compact_every=2)
+    result = jobs.commenter_sessions_stream(spark, source, out, max_files_per_trigger=1, compact_every=2)
+    assert os.path.isdir(os.path.join(_local(out), "snapshots"))
     batch = commenter_sessions(spark.read.parquet(os.path.join(data_dir(DUMP), "comments.parquet")))
     assert _sorted(result) == _sorted(batch)
