@@ -193,3 +193,34 @@ def test_stream_sessions_with_late_rows_equal_batch_sessions(spark, scratch):
     assert os.path.isdir(os.path.join(_local(out), "snapshots"))
     batch = commenter_sessions(spark.read.parquet(os.path.join(data_dir(DUMP), "comments.parquet")))
     assert _sorted(result) == _sorted(batch)
+
+
+def test_counts_recover_after_an_abrupt_stop(spark, scratch):
+    import time
+
+    from quarry.schemas import schema
+
+    source = _local(f"{scratch}/source")
+    out = f"{scratch}/out"
+    _write_pieces("comments", source, 0, _rows("comments"), 6)
+    comments = jobs.stream_source(spark, source, schema("comments"), None, 1)
+    counts = comments.groupBy("post_id").agg(F.count(F.lit(1)).alias("comment_count"))
+    query = (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(jobs._changelog_writer(out))
+        .option("checkpointLocation", f"{out}/_checkpoint")
+        .trigger(processingTime="0 seconds")
+        .start()
+    )
+    deadline = time.time() + 120
+    while time.time() < deadline:
+        progress = query.lastProgress
+        if progress and progress["batchId"] >= 1:
+            break
+        time.sleep(0.2)
+    query.stop()
+    result = jobs.comments_stream_post_counts(spark, source, out)
+    batch = spark.read.parquet(os.path.join(data_dir(DUMP), "comments.parquet")).groupBy(
+        "post_id"
+    ).agg(F.count(F.lit(1)).alias("comment_count"))
+    assert _sorted(result) == _sorted(batch)
