@@ -110,7 +110,9 @@ def pagerank(
     return ranks.select("node", "rank")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, max_iterations: int = 100
+) -> DataFrame:
     """The smallest node of each node's component, for undirected ``a, b`` edges.
 
     Labels start as the nodes themselves and every round takes the smallest label among a node
@@ -133,7 +135,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
             smallest.alias("t"), F.col("s.label") == F.col("t.node"), "left"
         ).select(
             F.col("s.node").alias("node"),
-            F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"),
+            F.least(
+                F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))
+            ).alias("label"),
         )
         updated = materialize(
             jumped.join(labels.select("node", F.col("label").alias("previous")), "node")

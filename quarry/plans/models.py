@@ -204,7 +204,12 @@ def tag_suggestion_model(
     # Weights for each fold, learned without it: one row per (word, tag, fold).
     per_fold = (
         pair_totals.where(F.col("both_all") >= min_support)
-        .select("token", "tag", "both_all", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("fold"))
+        .select(
+            "token",
+            "tag",
+            "both_all",
+            F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("fold"),
+        )
         .join(pair_counts, ["token", "tag", "fold"], "left")
         .join(token_totals, "token")
         .join(token_counts, ["token", "fold"], "left")

@@ -3,7 +3,8 @@
 All functions take the typed ``posts`` table, rows as they are (repeated rows and later
 versions of a post count separately) unless a function says it takes each post's latest
 version. Single filtered counts are written as a filter followed by a count, so the predicate
-reaches the Parquet scan and row groups whose statistics exclude it are skipped. ``*_SQL`` constants state the same result in plain SQL over a table named ``posts``.
+reaches the Parquet scan and row groups whose statistics exclude it are skipped. ``*_SQL``
+constants state the same result in plain SQL over a table named ``posts``.
 """
 
 from __future__ import annotations
