@@ -212,8 +212,10 @@ def question_extract_scan(lines: DataFrame) -> DataFrame:
     records = csv_records(matching).select(
         "file", "line_no", split_fields(F.col("record")).alias("f")
     )
+    # Header names, without a byte-order mark the file may start with.
     headers = records.where(F.col("line_no") == 1).select(
-        "file", F.col("f").alias("header")
+        "file",
+        F.transform("f", lambda name: F.regexp_replace(name, "^\ufeff", "")).alias("header"),
     )
     # One header per file: a small side, proportional to the number of files.
     data = records.where(F.col("line_no") != 1).join(F.broadcast(headers), "file", "left")
