@@ -41,7 +41,9 @@ RECORD_LINE = r"^\s*<row\s"
 # A tab followed by an odd number of double quotes up to the end of the line lies inside a
 # quoted attribute value.
 TAB_IN_VALUE = r'\t(?=[^"]*"(?:[^"]*"[^"]*")*[^"]*$)'
-SELF_CLOSED = r"/>\s*$"
+# One self-closing element and nothing else: '<' cannot occur inside an attribute value, so a
+# second '<' means a second element or broken markup.
+ONE_ELEMENT = r"^\s*<row\s[^<]*/>\s*$"
 CORRUPT = "_corrupt_record"
 XML_OPTIONS = {
     "rowTag": "row",
@@ -105,7 +107,7 @@ def parse_record_lines(lines: DataFrame, target: StructType) -> DataFrame:
         "line",
         F.inline(F.array(F.col("r"))),
     )
-    ok = F.col(CORRUPT).isNull() & F.col("line").rlike(SELF_CLOSED)
+    ok = F.col(CORRUPT).isNull() & F.col("line").rlike(ONE_ELEMENT)
 
     def typed(field: StructField) -> Column:
         raw = F.nullif(F.col(attribute_name(field.name)), F.lit(""))

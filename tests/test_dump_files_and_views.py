@@ -68,6 +68,6 @@ def test_xml_dump_file_with_mark_and_crlf(spark, scratch):
         handle.write("\r\n".join(FIXTURE_LINES) + "\r\n")
     table, rejects = read_xml_dump(spark, folder, "posts")
     rows = {r["id"]: r for r in table.collect()}
-    assert sorted(rows) == [1, 2, 3, 4, 6, 8]
+    assert sorted(rows) == [1, 2, 3, 4, 6, 8, 11]
     assert rows[1]["body"] == 'a, "b"\n&lt; é' and rows[2]["title"] == "  padded "
-    assert sorted((r["file"], r["line_no"]) for r in rejects.collect()) == [("Posts.xml", 7), ("Posts.xml", 9)]
+    assert sorted((r["file"], r["line_no"]) for r in rejects.collect()) == [("Posts.xml", 7), ("Posts.xml", 9), ("Posts.xml", 11)]

@@ -87,6 +87,8 @@ FIXTURE_LINES = [
     '  <row Id="6" PostTypeId="1" Score="1" Body="see ?ParentId=77 here" />',
     '  <row Id="7" Score="2" Score="3" />',
     '  <row\tId="8"\tTitle="tab\tinside " />',
+    '  <row Id="9" /><row Id="10" />',
+    '  <row Id="11" Title="a > b" />',
     "</posts>",
 ]
 
@@ -98,8 +100,9 @@ def test_ingest_fixture(spark, scratch):
     )
     staged = ingest.ingest_xml(spark, lines, "posts", scratch)
     rows = {r["id"]: r for r in staged.table.collect()}
-    assert sorted(rows) == [1, 2, 3, 4, 6, 8]
+    assert sorted(rows) == [1, 2, 3, 4, 6, 8, 11]
     assert rows[8]["title"] == "tab\tinside "
+    assert rows[11]["title"] == "a > b"
     assert rows[1]["tags"] == "<c++><sql>"
     assert rows[1]["body"] == 'a, "b"\n&lt; é'
     assert rows[1]["creation_date"] == datetime.datetime(2015, 1, 2, 3, 4, 5, 678000)
@@ -108,7 +111,7 @@ def test_ingest_fixture(spark, scratch):
     assert rows[4]["score"] is None and rows[4]["title"] == "kept"
     assert rows[6]["parent_id"] is None and rows[6]["score"] == 1
     rejects = sorted(r["line_no"] for r in staged.rejects.collect())
-    assert rejects == [7, 9]
+    assert rejects == [7, 9, 11]
 
 
 def brute_force_csv(lines):
