@@ -44,6 +44,8 @@ TAB_IN_VALUE = r'\t(?=[^"]*"(?:[^"]*"[^"]*")*[^"]*$)'
 # One self-closing element and nothing else: '<' cannot occur inside an attribute value, so a
 # second '<' means a second element or broken markup.
 ONE_ELEMENT = r"^\s*<row\s[^<]*/>\s*$"
+# One attribute: its name, then its quoted value.
+ATTRIBUTE = r"""([A-Za-z_:][-\w.:]*)\s*=\s*("[^"]*"|'[^']*')"""
 CORRUPT = "_corrupt_record"
 XML_OPTIONS = {
     "rowTag": "row",
@@ -100,17 +102,47 @@ def parse_record_lines(lines: DataFrame, target: StructType) -> DataFrame:
         "line",
         F.from_xml(source, text_schema, XML_OPTIONS).alias("r"),
     )
-    # Generating from the struct stops Catalyst from copying the parse into later filters.
+    # Spark's XML reader matches attribute names regardless of case (`id` would fill `Id`).
+    # Lines holding such a near-miss name are parsed again from a copy of the element that
+    # keeps only the exactly named attributes; `when` runs that second parse for them alone.
+    known = [attribute_name(f.name) for f in target.fields]
+    names = F.regexp_extract_all(F.col("line"), F.lit(ATTRIBUTE), 1)
+    pairs = F.regexp_extract_all(F.col("line"), F.lit(ATTRIBUTE), 0)
+    known_lower = F.array(*[F.lit(k.lower()) for k in known])
+    known_exact = F.array(*[F.lit(k) for k in known])
+    near_miss = F.exists(
+        names,
+        lambda n: F.array_contains(known_lower, F.lower(n)) & ~F.array_contains(known_exact, n),
+    )
+    exact_only = F.concat(
+        F.lit("<row "),
+        F.array_join(
+            F.transform(
+                F.filter(F.arrays_zip(names.alias("n"), pairs.alias("p")),
+                         lambda a: F.array_contains(known_exact, a["n"])),
+                lambda a: a["p"],
+            ),
+            " ",
+        ),
+        F.lit(" />"),
+    )
+    parsed = parsed.withColumn(
+        "exact",
+        F.when(near_miss, F.from_xml(exact_only, text_schema, XML_OPTIONS)),
+    )
+    # Generating from the structs stops Catalyst from copying the parses into later filters.
     parsed = parsed.select(
         "file",
         "line_no",
         "line",
-        F.inline(F.array(F.col("r"))),
+        F.inline(F.array(F.struct(F.col("r").alias("r"), F.col("exact").alias("exact")))),
     )
-    ok = F.col(CORRUPT).isNull() & F.col("line").rlike(ONE_ELEMENT)
+    ok = F.col("r")[CORRUPT].isNull() & F.col("line").rlike(ONE_ELEMENT)
 
     def typed(field: StructField) -> Column:
-        raw = F.nullif(F.col(attribute_name(field.name)), F.lit(""))
+        name = attribute_name(field.name)
+        text = F.coalesce(F.col("exact")[name], F.when(F.col("exact").isNull(), F.col("r")[name]))
+        raw = F.nullif(text, F.lit(""))
         return F.when(ok, parse_value(raw, field.dataType)).alias(field.name)
 
     return parsed.select(

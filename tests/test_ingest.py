@@ -221,3 +221,18 @@ def test_posts_dump_to_csv_round_trips(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=sort_key) == sorted(
         map(tuple, expected.collect()), key=sort_key
     )
+
+
+def test_attribute_names_match_exactly(spark):
+    # Made-up lines whose attribute names differ from known ones only in letter case.
+    rows = [
+        ("Posts-1.xml", 1, '  <row id="5" Score="3" SCORE="4" />'),
+        ("Posts-1.xml", 2, """  <row Id="6" score="7" Body="x='y' &amp; id=&quot;9&quot;" />"""),
+        ("Posts-1.xml", 3, '  <row Id="8" Score="2" id="9" />'),
+    ]
+    lines = spark.createDataFrame(rows, "file string, line_no bigint, line string")
+    table = xml_dump.parse_entity_lines(lines, "posts").select("line_no", "ok", "id", "score", "body")
+    got = {r["line_no"]: (r["ok"], r["id"], r["score"], r["body"]) for r in table.collect()}
+    assert got[1] == (True, None, 3, None)
+    assert got[2] == (True, 6, None, "x='y' & id=\"9\"")
+    assert got[3] == (True, 8, 2, None)

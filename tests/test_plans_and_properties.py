@@ -55,7 +55,10 @@ def test_xml_ingest_parses_each_line_once_and_pushes_file_choice(spark):
     parsed = xml_dump.parse_entity_lines(lines, "posts")
     good = parsed.where("ok")
     plan = _formatted(good)
-    assert plan.count("from_xml(") == 1 or _plan(good).count("from_xml") == 1
+    executed = _plan(good)
+    # One parse of every line, and a second only under the guard for near-miss names.
+    assert executed.count("from_xml") == 2
+    assert executed.count("THEN from_xml") == 1
     assert "StringStartsWith(file,Posts-)" in plan
 
 
