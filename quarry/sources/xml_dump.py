@@ -106,14 +106,16 @@ def parse_record_lines(lines: DataFrame, target: StructType) -> DataFrame:
     # Lines holding such a near-miss name are parsed again from a copy of the element that
     # keeps only the exactly named attributes; `when` runs that second parse for them alone.
     known = [attribute_name(f.name) for f in target.fields]
+    alternatives = "|".join(known)
+    # Cheap test first: with the exactly named attributes removed, is a known name left in
+    # some other letter case? Text inside a value can only cause a needless second parse.
+    without_exact = F.regexp_replace(
+        F.col("line"), F.lit(rf"(\s)(?:{alternatives})\s*="), F.lit("$1")
+    )
+    near_miss = without_exact.rlike(rf"(?i)\s(?:{alternatives})\s*=")
     names = F.regexp_extract_all(F.col("line"), F.lit(ATTRIBUTE), 1)
     pairs = F.regexp_extract_all(F.col("line"), F.lit(ATTRIBUTE), 0)
-    known_lower = F.array(*[F.lit(k.lower()) for k in known])
     known_exact = F.array(*[F.lit(k) for k in known])
-    near_miss = F.exists(
-        names,
-        lambda n: F.array_contains(known_lower, F.lower(n)) & ~F.array_contains(known_exact, n),
-    )
     exact_only = F.concat(
         F.lit("<row "),
         F.array_join(
