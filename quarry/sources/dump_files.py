@@ -21,7 +21,8 @@ def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the text files under ``path`` as ``file, line_no, line``.
 
     ``file`` is the file name without folders; ``line_no`` counts from 1 within each file.
-    Line ends (``\\n``, ``\\r\\n``) are removed; a leading byte-order mark stays on line 1.
+    Line ends (``\\n``, ``\\r\\n``) are removed; so is a byte-order mark at the
+    start of a file (Hadoop's line reader skips it).
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("path"),
