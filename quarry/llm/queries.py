@@ -15,6 +15,7 @@ from quarry.llm import (
     exact_dedup,
     language_id,
     licenses,
+    near_dedup,
     packing,
     token_counts,
     toxicity,
@@ -132,3 +133,9 @@ def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("found.severity").alias("severity"),
         (F.col("found.top_chance") >= 0.5).alias("toxic"),
     )
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate components of all documents on shingles of four words."""
+    found = near_dedup.near_copies(_documents(spark, data_dir), words=4)
+    return found.withColumnRenamed("id", "doc_id")
