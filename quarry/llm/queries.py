@@ -19,6 +19,7 @@ from quarry.llm import (
     packing,
     token_counts,
     toxicity,
+    vector_dedup,
 )
 from quarry.sources.tables import read_table
 
@@ -139,3 +140,9 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of all documents on shingles of four words."""
     found = near_dedup.near_copies(_documents(spark, data_dir), words=4)
     return found.withColumnRenamed("id", "doc_id")
+
+
+def near_vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of all embeddings with a cosine of at least 0.9."""
+    found = vector_dedup.near_vectors(read_table(spark, data_dir, "embeddings"))
+    return found.withColumnRenamed("id", "vec_id")
