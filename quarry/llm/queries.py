@@ -17,6 +17,7 @@ from quarry.llm import (
     licenses,
     near_dedup,
     packing,
+    repeats,
     token_counts,
     toxicity,
     vector_dedup,
@@ -146,3 +147,16 @@ def near_vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of all embeddings with a cosine of at least 0.9."""
     found = vector_dedup.near_vectors(read_table(spark, data_dir, "embeddings"))
     return found.withColumnRenamed("id", "vec_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without strings of 100 bytes that also start earlier in the corpus."""
+    docs = repeats.remove_repeats(_documents(spark, data_dir).select("doc_id", "text"))
+    kept = F.col("repeats.kept")
+    return docs.select(
+        "doc_id",
+        (F.octet_length(kept) + F.col("repeats.n_removed")).alias("n_bytes"),
+        "repeats.n_removed",
+        "repeats.n_spans",
+        F.sha2(kept, 256).alias("kept_sha256"),
+    )
