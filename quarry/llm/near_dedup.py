@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.groups import Forest, components, sorted_groups, whole_groups
-from quarry.llm.tables import staged
+from quarry.llm.tables import keyed, staged
 
 COORDINATES = 16
 MATCHES = 6
@@ -270,48 +270,33 @@ def similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(one) + len(other) - common)
 
 
-def near_copies(
-    docs: DataFrame,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    words: int = 5,
-    percent: int = 80,
-) -> DataFrame:
-    """``id, n_shingles, component_id, kept`` for every row of ``docs``.
+def _components(rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc, row, id, n_shingles, lowest`` from ``doc, row, id, text``.
 
-    Texts whose shingle sets are similar by at least ``percent`` are linked; ``component_id`` is
-    the smallest id reachable over links. Texts without words (null, empty) are linked with
-    nothing. ``kept`` is true for one row of each component, one with the smallest id; of rows
-    that repeat an id, the first. A null id counts as larger than any other.
+    ``lowest`` is the first row of the component, null for texts without words.
     """
-    if not 80 <= percent <= 100:
-        raise ValueError("percent must be from 80 to 100; signatures are made for that range")
-    text = F.col(text_column)
-    rows = staged(
-        docs.select(F.col(id_column).alias("id"), sketch(text, words).alias("sketch")).select(
-            "id", "sketch.*", F.monotonically_increasing_id().alias("row")
+    sketches = staged(
+        rows.select("doc", "row", "id", sketch(F.col("text"), words).alias("sketch")).select(
+            "doc", "row", "id", "sketch.*"
         ),
         "near-copies",
     )
-    first = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
     sets = staged(
-        rows.where("n_shingles > 0")
+        sketches.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.min(first).alias("first"), F.min("signature").alias("signature"))
+        .agg(
+            F.min(F.struct("doc", "row", "id")).alias("first"),
+            F.min("signature").alias("signature"),
+        )
         .withColumn("node", F.monotonically_increasing_id()),
         "near-copies",
     )
     groups = components(matching_links(postings(sets)))
-    wanted = groups.join(sets, "node").select(
-        "component", "node", "signature", "digest", F.col("first.id").alias("id")
-    )
-    candidates = docs.select(F.col(id_column).alias("id"), text.alias("text"))
+    wanted = groups.join(sets, "node").select("component", "node", "signature", "first.*")
     members = staged(
-        candidates.join(wanted, candidates["id"].eqNullSafe(wanted["id"]))
-        .select("component", "node", "signature", "digest", full_set("text", words))
-        .where("digest = sketched.digest")
-        .select("component", "node", "signature", "sketched.shingles")
-        .dropDuplicates(["node"]),
+        rows.select("doc", "row", "text")
+        .join(wanted, ["doc", "row"])
+        .select("component", "node", "signature", full_set("text", words).alias("shingles")),
         "near-copies",
     )
     linked = components(similar_links(members, percent))
@@ -320,27 +305,73 @@ def near_copies(
     )
     lowest = labelled.groupBy("component").agg(F.min("first").alias("lowest"))
     labels = labelled.join(lowest, "component").select("digest", "lowest")
+    return sketches.join(labels, "digest", "left").select(
+        "doc", "row", "id", "n_shingles", "lowest"
+    )
+
+
+def _keyed_texts(docs: DataFrame, id_column: str, text_column: str, percent: int) -> DataFrame:
+    if not 80 <= percent <= 100:
+        raise ValueError("percent must be from 80 to 100; signatures are made for that range")
+    docs, doc, row = keyed(docs, id_column)
+    return docs.select(
+        doc.alias("doc"),
+        row.alias("row"),
+        F.col(id_column).alias("id"),
+        F.col(text_column).cast("string").alias("text"),
+        F.struct(*docs.columns).alias("data"),
+    )
+
+
+def _is_kept() -> Column:
+    first = (F.col("doc") == F.col("lowest.doc")) & (F.col("row") == F.col("lowest.row"))
+    return F.coalesce(first, F.lit(True))
+
+
+def near_copies(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    words: int = 5,
+    percent: int = 80,
+) -> DataFrame:
+    """``id, n_shingles, component_id, kept`` for every row of ``docs``.
+
+    Texts whose shingle sets are similar by at least ``percent`` are linked; ``component_id`` is
+    the smallest id reachable over links. Texts without words (null, empty) are linked with
+    nothing. ``kept`` is true for one row of each component, one with the smallest id. A null id
+    counts as larger than any other.
+    """
+    found = _components(_keyed_texts(docs, id_column, text_column, percent), words, percent)
     alone = F.col("lowest").isNull()
-    return rows.join(labels, "digest", "left").select(
+    return found.select(
         "id",
         "n_shingles",
         F.when(alone, F.col("id")).otherwise(F.col("lowest.id")).alias("component_id"),
-        (alone | (F.col("row") == F.col("lowest.row"))).alias("kept"),
+        _is_kept().alias("kept"),
     )
 
 
+def drop_near_copies(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    words: int = 5,
+    percent: int = 80,
+) -> DataFrame:
+    """The rows of ``docs`` that :func:`near_copies` keeps, with all their columns."""
+    rows = _keyed_texts(docs, id_column, text_column, percent)
+    dropped = _components(rows, words, percent).where(~_is_kept()).select("doc", "row")
+    return rows.join(dropped, ["doc", "row"], "left_anti").select("data.*")
+
+
 def full_set(text: str, words: int) -> Column:
-    """A struct with a text's full set and the set's digest."""
-    kind = "struct<digest:binary,shingles:binary>"
+    """A text's full set as packed 64-bit hashes."""
 
     def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         shingler = Shingler(words)
         for batch in batches:
             found = [shingler.shingles(value.as_py()).tobytes() for value in batch]
-            digests = [xxhash.xxh3_128_digest(data) for data in found]
-            yield pa.StructArray.from_arrays(
-                [pa.array(digests, pa.binary()), pa.array(found, pa.binary())],
-                ["digest", "shingles"],
-            )
+            yield pa.array(found, pa.binary())
 
-    return F.arrow_udf(sets, kind)(text).alias("sketched")
+    return F.arrow_udf(sets, "binary")(text)

@@ -24,10 +24,9 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from quarry.llm.groups import sorted_groups, whole_groups
-from quarry.llm.tables import staged
+from quarry.llm.tables import keyed
 
 SEED = 32
 SEGMENT = 1 << 20
@@ -281,22 +280,6 @@ def merged_spans(runs: list[bytes], length: int, hasher: Hasher) -> Iterator[np.
         yield resolve(len(strings))
 
 
-def keyed(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, Column, Column]:
-    """``docs`` with two numbers that order its rows by id and tell rows of equal id apart.
-
-    The second one comes from the row's place in its file; rows that are not read from files are
-    written first. A null id comes after all others.
-    """
-    try:
-        place = docs.metadataColumn("_metadata")
-        docs.select(place["row_index"]).schema
-    except AnalysisException:
-        docs = staged(docs, "documents")
-        place = docs.metadataColumn("_metadata")
-    order = F.coalesce(F.col(id_column).cast("bigint"), F.lit((1 << 63) - 1))
-    return docs, order, F.xxhash64(place["file_path"], place["row_index"])
-
-
 def repeated_seeds(texts: DataFrame, length: int) -> tuple[Broadcast, list[bytes]]:
     """A table of bits for seeds that occur at least twice, and seeds that split the alphabet.
 
@@ -455,7 +438,7 @@ def remove_repeats(
     if not SEED < length <= 200:
         raise ValueError(f"length must be above {SEED} and at most 200")
     columns = [c for c in docs.columns if c != "repeats"]
-    docs, doc, row = keyed(docs, id_column, text_column)
+    docs, doc, row = keyed(docs, id_column)
     rows = docs.select(doc.alias("doc"), row.alias("row"), F.struct(*columns).alias("data"))
     text = F.col("data").getField(text_column).cast("string")
     spans = repeated_spans(rows.select("doc", "row", text.alias("text")), length)

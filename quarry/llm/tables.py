@@ -1,8 +1,10 @@
-"""Tables that an operator writes once and reads back."""
+"""Tables that an operator writes once and reads back, and keys for their rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quarry.session import new_output_dir
 
@@ -17,3 +19,19 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = new_output_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def keyed(docs: DataFrame, id_column: str) -> tuple[DataFrame, Column, Column]:
+    """``docs`` with two numbers that order its rows by id and tell rows of equal id apart.
+
+    The second one comes from the row's place in its file; rows that are not read from files are
+    written first. A null id comes after all others.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+        docs.select(place["row_index"]).schema
+    except AnalysisException:
+        docs = staged(docs, "documents")
+        place = docs.metadataColumn("_metadata")
+    order = F.coalesce(F.col(id_column).cast("bigint"), F.lit((1 << 63) - 1))
+    return docs, order, F.xxhash64(place["file_path"], place["row_index"])
