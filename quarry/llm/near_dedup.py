@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.bloom import split_rows
 from quarry.llm.groups import Forest, components, sorted_groups, whole_groups
 from quarry.llm.tables import keyed, staged
 
@@ -292,10 +293,13 @@ def _components(rows: DataFrame, words: int, percent: int) -> DataFrame:
         "near-copies",
     )
     groups = components(matching_links(postings(sets)))
-    wanted = groups.join(sets, "node").select("component", "node", "signature", "first.*")
+    wanted = staged(
+        groups.join(sets, "node").select("component", "node", "signature", "first.*"),
+        "near-copies",
+    )
+    candidates, _ = split_rows(rows.select("doc", "row", "text"), wanted, "doc", "row")
     members = staged(
-        rows.select("doc", "row", "text")
-        .join(wanted, ["doc", "row"])
+        candidates.join(wanted, ["doc", "row"])
         .select("component", "node", "signature", full_set("text", words).alias("shingles")),
         "near-copies",
     )
@@ -361,8 +365,10 @@ def drop_near_copies(
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`near_copies` keeps, with all their columns."""
     rows = _keyed_texts(docs, id_column, text_column, percent)
-    dropped = _components(rows, words, percent).where(~_is_kept()).select("doc", "row")
-    return rows.join(dropped, ["doc", "row"], "left_anti").select("data.*")
+    found = _components(rows, words, percent)
+    dropped = staged(found.where(~_is_kept()).select("doc", "row"), "near-copies")
+    maybe, kept = split_rows(rows, dropped, "doc", "row")
+    return kept.union(maybe.join(dropped, ["doc", "row"], "left_anti")).select("data.*")
 
 
 def full_set(text: str, words: int) -> Column:

@@ -21,12 +21,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.bloom import split_rows
 from quarry.llm.groups import sorted_groups, whole_groups
-from quarry.llm.tables import keyed
+from quarry.llm.tables import keyed, staged
 
 SEED = 32
 SEGMENT = 1 << 20
@@ -210,7 +212,7 @@ class Run:
                 np.array([docs, rows, starts], np.int64).tobytes(),
                 np.array(done, np.int64).tobytes(),
             )
-            yield range_, pickle.dumps(run)
+            yield range_, zstandard.compress(pickle.dumps(run), 3)
 
 
 def repeated_windows(
@@ -249,7 +251,9 @@ def merged_spans(runs: list[bytes], length: int, hasher: Hasher) -> Iterator[np.
     """Merge one range's runs and resolve all suffixes with the same seed together."""
     suffixes, befores, places = [], [], []
     for packed in runs:
-        shares, joined, lengths, before, before_lengths, where, done = pickle.loads(packed)
+        shares, joined, lengths, before, before_lengths, where, done = pickle.loads(
+            zstandard.decompress(packed)
+        )
         shares = list(shares)
         suffixes.append((front_decode(shares, joined, list(lengths)), shares))
         cuts = np.cumsum([0, *before_lengths]).tolist()
@@ -441,7 +445,9 @@ def remove_repeats(
     docs, doc, row = keyed(docs, id_column)
     rows = docs.select(doc.alias("doc"), row.alias("row"), F.struct(*columns).alias("data"))
     text = F.col("data").getField(text_column).cast("string")
-    spans = repeated_spans(rows.select("doc", "row", text.alias("text")), length)
+    spans = staged(
+        repeated_spans(rows.select("doc", "row", text.alias("text")), length), "repeated-spans"
+    )
     by_row = spans.groupBy("doc", "row").agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
     )
@@ -461,7 +467,10 @@ def remove_repeats(
                 ["kept", "n_removed", "n_spans"],
             )
 
-    joined = rows.join(by_row, ["doc", "row"], "left")
+    touched, whole = split_rows(rows, spans.select("doc", "row").distinct(), "doc", "row")
+    joined = touched.join(by_row, ["doc", "row"], "left").unionByName(
+        whole, allowMissingColumns=True
+    )
     found = F.arrow_udf(remove, kind)(text, F.col("starts"), F.col("ends"))
     return joined.select("data", found.alias("repeats")).select("data.*", "repeats")
 
