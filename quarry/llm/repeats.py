@@ -34,7 +34,7 @@ SEED = 32
 SEGMENT = 1 << 20
 CELL_BITS = (20, 29)
 RANGES = 64
-RUN_BYTES = 48 << 20
+RUN_BYTES = 32 << 20
 WINDOWS_AT_ONCE = 1 << 20
 
 _random = np.random.default_rng(8)
@@ -215,6 +215,20 @@ class Run:
             yield range_, zstandard.compress(pickle.dumps(run), 3)
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The stable order of ``hashes``.
+
+    Sorting the leading bits with the place in the low ones is faster. It is wrong only if two
+    different hashes share those leading bits, which is looked up.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort((hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)) & low).astype(int)
+    found = hashes[order]
+    if np.any((found[1:] != found[:-1]) & ((found[1:] ^ found[:-1]) <= low)):
+        return np.argsort(hashes, kind="stable")
+    return order
+
+
 def repeated_windows(
     strings: list[bytes], places: np.ndarray, length: int, hasher: Hasher
 ) -> np.ndarray:
@@ -230,7 +244,7 @@ def repeated_windows(
     inside = np.arange(len(owner)) + length <= ends[owner]
     window = np.flatnonzero(inside)
     hashes = hasher.hashes(data, length)[window]
-    by_hash = np.argsort(hashes, kind="stable")
+    by_hash = hash_order(hashes)
     again = np.zeros(len(window), bool)
     again[by_hash[1:]] = hashes[by_hash[1:]] == hashes[by_hash[:-1]]
     hit = window[again]
