@@ -11,14 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.bloom import block_count, block_of, filter_table, may_hold
 from quarry.llm.tables import staged
 
-CELLS_PER_BLOCK = 32_768
-CELLS_PER_ROW = 64
-MAX_BLOCKS = 16_384
-PROBES = 3
-
-
 def normalised(text: Column) -> Column:
     """``text`` with every run of ASCII white space replaced by one space; null becomes empty.
 
@@ -28,39 +23,6 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), runs, " ")
 
 
-def _block(key: Column, blocks: int) -> Column:
-    return F.pmod(key, F.lit(blocks)).cast("int")
-
-
-def _cells(key: Column) -> list[Column]:
-    """The cells of a key within its block."""
-    other = F.xxhash64(key)
-    return [
-        F.shiftrightunsigned(other, 20 * i).bitwiseAND(CELLS_PER_BLOCK - 1).cast("int")
-        for i in range(PROBES)
-    ]
-
-
-def repeated_cells(keys: DataFrame, blocks: int) -> DataFrame:
-    """``block, bits``: the cells that two or more rows of ``key`` have set.
-
-    At most ``MAX_BLOCKS`` blocks of 4 KB, whatever the number of rows.
-    """
-    cells = keys.select(
-        _block(F.col("key"), blocks).alias("block"),
-        F.explode(F.array_distinct(F.array(*_cells(F.col("key"))))).alias("cell"),
-    )
-    twice = cells.groupBy("block", "cell").agg(F.count("*").alias("n")).where("n > 1")
-    return twice.groupBy("block").agg(
-        F.bitmap_construct_agg(F.col("cell").cast("bigint")).alias("bits")
-    )
-
-
-def _is_set(bits: Column, cell: Column) -> Column:
-    byte = F.conv(F.hex(F.substring(bits, F.shiftright(cell, 3) + 1, F.lit(1))), 16, 10)
-    return F.getbit(byte.cast("int"), cell.bitwiseAND(7)) == 1
-
-
 def mark_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -76,15 +38,12 @@ def mark_copies(
     digest = F.sha2(normalised(F.col(text_column)), 256)
     rows = docs.select(F.struct(*columns).alias("row"), digest.alias("digest"))
     rows = rows.withColumn("key", F.xxhash64("digest"))
-    blocks = max(1, min(MAX_BLOCKS, docs.count() * CELLS_PER_ROW // CELLS_PER_BLOCK))
-    seen = repeated_cells(rows.select("key"), blocks)
-    looked_up = rows.withColumn("block", _block(F.col("key"), blocks)).join(
+    blocks = block_count(docs.count())
+    seen = staged(filter_table(rows.select("key"), blocks, times=2), "filter")
+    looked_up = rows.withColumn("block", block_of(F.col("key"), blocks)).join(
         F.broadcast(seen), "block", "left"
     )
-    maybe = F.coalesce(
-        F.forall(F.array(*_cells(F.col("key"))), lambda cell: _is_set(F.col("bits"), cell)),
-        F.lit(False),
-    )
+    maybe = may_hold(F.col("bits"), F.col("key"))
     row_id = F.col("row").getField(id_column)
     single = looked_up.where(~maybe).select(
         "row.*",
@@ -120,6 +79,8 @@ def mark_copies(
 def drop_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` that :func:`mark_copies` keeps, with their own columns only."""
-    marked = mark_copies(docs, id_column, text_column)
-    return marked.where("copies.kept").select(*[c for c in docs.columns if c != "copies"])
+    """The rows of ``docs`` that :func:`mark_copies` keeps, with all their columns."""
+    packed = docs.select(
+        F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.struct("*").alias("data")
+    )
+    return mark_copies(packed, "id", "text").where("copies.kept").select("data.*")
