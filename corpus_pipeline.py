@@ -15,13 +15,14 @@ from quarry.llm.near_dedup import drop_near_copies
 from quarry.llm.packing import pack_documents
 from quarry.llm.queries import toxicity_model
 from quarry.llm.repeats import readable, remove_repeats
-from quarry.llm.tables import staged
+from quarry.llm.tables import limit_batches, staged
 from quarry.llm.toxicity import predict_severity
 from quarry.sources.tables import read_table
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose highest severity grade is not likely."""
+    limit_batches(spark)
     model = toxicity_model(docs, spark, sf_dir)
     chance = predict_severity(model, F.col("text"))["top_chance"]
     return docs.where(chance < 0.5)
@@ -34,11 +35,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each component of near-duplicates."""
+    limit_batches(spark)
     return drop_near_copies(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages that also start earlier in the corpus."""
+    limit_batches(spark)
     found = remove_repeats(docs)
     changed = F.col("repeats.n_removed") > 0
     text = F.when(changed, readable(F.col("repeats.kept"))).otherwise(F.col("text"))
@@ -49,6 +52,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens in sequences of at most 1024."""
+    limit_batches(spark)
     return pack_documents(docs)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +13,12 @@ from pyspark.sql import functions as F
 from quarry.llm.tables import staged
 
 
+def release_memory() -> None:
+    """Give memory back at the end of a task; its Python process waits for others."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def sorted_groups(df: DataFrame, *keys: str) -> DataFrame:
     """``df`` with the rows of each key together in one partition, and next to each other."""
     return df.repartition(*keys).sortWithinPartitions(*keys)

@@ -23,13 +23,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.bloom import split_rows
-from quarry.llm.groups import Forest, components, sorted_groups, whole_groups
+from quarry.llm.groups import (
+    Forest,
+    components,
+    release_memory,
+    sorted_groups,
+    whole_groups,
+)
 from quarry.llm.tables import keyed, staged
 
 COORDINATES = 16
 MATCHES = 6
 LONG_LIST = 4096
-KEPT_WORDS = 300_000
+KEPT_WORDS = 100_000
 BLOCK_TEXTS = 2048
 BLOCK_SHINGLES = 2_000_000
 COMMON_PAIRS = 50_000
@@ -97,6 +103,7 @@ def sketch(text: Column, words: int) -> Column:
                 ],
                 ["n_shingles", "digest", "signature"],
             )
+        release_memory()
 
     return F.arrow_udf(sketches, kind)(text)
 

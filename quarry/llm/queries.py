@@ -22,10 +22,12 @@ from quarry.llm import (
     toxicity,
     vector_dedup,
 )
+from quarry.llm.tables import limit_batches
 from quarry.sources.tables import read_table
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit_batches(spark)
     return read_table(spark, data_dir, "documents")
 
 

@@ -27,15 +27,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.bloom import split_rows
-from quarry.llm.groups import sorted_groups, whole_groups
+from quarry.llm.groups import release_memory, sorted_groups, whole_groups
 from quarry.llm.tables import keyed, staged
 
 SEED = 32
-SEGMENT = 1 << 20
+SEGMENT = 1 << 18
 CELL_BITS = (20, 29)
 RANGES = 64
-RUN_BYTES = 32 << 20
-WINDOWS_AT_ONCE = 1 << 20
+RUN_BYTES = 24 << 20
+SEEDS_AT_ONCE = 500_000
+WINDOWS_AT_ONCE = 1 << 19
 
 _random = np.random.default_rng(8)
 BYTE_VALUES = _random.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -336,11 +337,12 @@ def repeated_seeds(texts: DataFrame, length: int) -> tuple[Broadcast, list[bytes
                     if len(samples) < 8 * RANGES:
                         at = int(place[len(place) // 2])
                         samples.append(text[at : at + SEED])
-                if n > 4_000_000:
+                if n > SEEDS_AT_ONCE:
                     yield flush()
                     waiting, samples, n = [], [], 0
         if n:
             yield flush()
+        release_memory()
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, "range"):
@@ -412,6 +414,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                     if run.size > RUN_BYTES:
                         yield from flush()
         yield from flush()
+        release_memory()
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
@@ -421,6 +424,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                     [pa.array(np.ascontiguousarray(column)) for column in spans.T],
                     ["doc", "row", "start", "end"],
                 )
+        release_memory()
 
     runs = texts.select("doc", "row", "text").mapInArrow(sorted_runs, "range int, run binary")
     return sorted_groups(runs, "range").mapInArrow(

@@ -3,12 +3,26 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import new_output_dir
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def limit_batches(spark: SparkSession, rows: int = 500) -> None:
+    """Send at most ``rows`` rows at once to Python for the rest of the session.
+
+    Spark's usual 10,000 are meant for short values. With whole texts such a batch takes tens of
+    megabytes several times over in each task, beyond the executor's heap. Results do not change.
+    """
+    now = int(spark.conf.get(BATCH_ROWS))
+    if not 0 < now <= rows:
+        spark.conf.set(BATCH_ROWS, str(rows))
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and read it back.
 
