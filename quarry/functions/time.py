@@ -2,8 +2,8 @@
 
 Dump times carry no time zone. Casting them to Spark's zoned ``timestamp`` would read them in
 the session time zone and shift differences across daylight-saving changes, so cutoffs are
-``timestamp_ntz`` literals and differences are taken with ``timestampdiff``, which is exact for
-``timestamp_ntz``.
+``timestamp_ntz`` literals and differences are added up from the parts of the interval between
+two times (``timestampdiff`` would read them in the session time zone).
 """
 
 from __future__ import annotations
@@ -22,7 +22,11 @@ def ntz(text: str) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end``, negative if ``end`` is earlier."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    gap = end - start
+    hours = F.extract(F.lit("DAY"), gap).cast("bigint") * 24 + F.extract(F.lit("HOUR"), gap)
+    minutes = hours * 60 + F.extract(F.lit("MINUTE"), gap)
+    seconds = F.extract(F.lit("SECOND"), gap) * MICROS_PER_SECOND
+    return minutes * (60 * MICROS_PER_SECOND) + seconds.cast("bigint")
 
 
 def floor_div(value: Column, divisor: int) -> Column:

@@ -107,6 +107,8 @@ def pagerank(
         ranks = updated.drop("previous")
         if change is None or change <= tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle within {max_iterations} iterations")
     return ranks.select("node", "rank")
 
 
@@ -146,4 +148,6 @@ def connected_components(
         labels = updated.drop("previous")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components did not settle within {max_iterations} iterations")
     return labels.select("node", F.col("label").alias("component"))

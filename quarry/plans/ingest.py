@@ -75,7 +75,9 @@ def csv_record_values(table: DataFrame) -> DataFrame:
     for field in table.schema.fields:
         value = F.col(field.name)
         if field.dataType.typeName() == "timestamp_ntz":
-            text = F.date_format(value, "yyyy-MM-dd'T'HH:mm:ss.SSS")
+            # date_format would read the time in the session time zone.
+            pattern = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS"}
+            text = F.when(value.isNotNull(), F.to_csv(F.struct(value), pattern))
         else:
             text = value.cast("string")
         quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))

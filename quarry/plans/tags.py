@@ -58,9 +58,11 @@ def tags_by_activity(
     named = per_tag.join(
         tags.select(F.col("id").alias("tag_id"), "tag_name"), "tag_id"
     )
-    return named.select("tag_id", "tag_name", "activity_count").orderBy(
-        F.col("activity_count").desc(), F.col("tag_id").asc()
+    # A tag record that occurs twice multiplies its events, it does not make a second row.
+    summed = named.groupBy("tag_id", "tag_name").agg(
+        F.sum("activity_count").alias("activity_count")
     )
+    return summed.orderBy(F.col("activity_count").desc(), F.col("tag_id").asc())
 
 
 TAGS_BY_ACTIVITY_SQL = """

@@ -98,7 +98,8 @@ def users_inactivity(users: DataFrame, last_year: int = 2016, years: int = 9) ->
         cutoff = ntz(f"{last_year + 1 - k:04d}-12-01")
         label = f"{NUMBER_WORDS[k - 1]} year inactivity" if k <= len(NUMBER_WORDS) else None
         rows.append((k, label, F.col("last_access_date") < cutoff))
-    return stack_counts(users, rows, ("years_inactive", "label", "user_count"))
+    counts = stack_counts(users, rows, ("years_inactive", "label", "user_count"))
+    return counts.withColumn("years_inactive", F.col("years_inactive").cast("bigint"))
 
 
 USERS_INACTIVITY_SQL = """

@@ -113,8 +113,8 @@ def parse_record_lines(lines: DataFrame, target: StructType) -> DataFrame:
         F.col("line"), F.lit(rf"(\s)(?:{alternatives})\s*="), F.lit("$1")
     )
     near_miss = without_exact.rlike(rf"(?i)\s(?:{alternatives})\s*=")
-    names = F.regexp_extract_all(F.col("line"), F.lit(ATTRIBUTE), 1)
-    pairs = F.regexp_extract_all(F.col("line"), F.lit(ATTRIBUTE), 0)
+    names = F.regexp_extract_all(source, F.lit(ATTRIBUTE), 1)
+    pairs = F.regexp_extract_all(source, F.lit(ATTRIBUTE), 0)
     known_exact = F.array(*[F.lit(k) for k in known])
     exact_only = F.concat(
         F.lit("<row "),

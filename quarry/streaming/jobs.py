@@ -44,6 +44,14 @@ QUESTION = 1
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a folder of part files, which a filter on file names would not match."""
+    if "*" in path:
+        return False
+    first = spark.read.parquet(path).select("_metadata.file_path").first()
+    return first is not None and first[0].rsplit("/", 2)[-2] == path.rsplit("/", 1)[-1]
+
+
 def stream_source(
     spark: SparkSession,
     source_dir: str,
@@ -53,6 +61,8 @@ def stream_source(
 ) -> DataFrame:
     """Parquet files arriving in ``source_dir`` (optionally only names matching ``file_glob``)."""
     reader = spark.readStream.schema(table_schema)
+    if file_glob is not None and _is_folder(spark, f"{source_dir.rstrip('/')}/{file_glob}"):
+        source_dir, file_glob = f"{source_dir.rstrip('/')}/{file_glob}", None
     if file_glob is not None:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger is not None:
@@ -285,7 +295,7 @@ def posts_stream_ingest(
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .option("path", f"{out_dir}/table")
     )
-    written = spark.read.parquet(f"{out_dir}/table")
+    written = spark.read.schema(staged.schema).parquet(f"{out_dir}/table")
     table = written.where(F.col("status") == "good").select(*columns("posts"))
     rejects = written.where(F.col("status") == "reject").select("file", "line_no", "line")
     return table, rejects
