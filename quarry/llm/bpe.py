@@ -4,8 +4,8 @@ The BPE tokens of a string have a local property: a sequence of tokens is the en
 text exactly if every two neighbours are the encoding of their own joined text. The encoding of
 each prefix therefore ends in one token that is found from the tokens ending at earlier places.
 The transducer reads bytes, keeps the few places from which a longer token may still start, and
-emits the tokens that all of those places share. Its states are made when first reached and then
-kept, so that common text runs through a table.
+emits the tokens that all of those places share. Its states are made when text leads to them again
+and then kept, so that common text runs through a table and the ends of rare words fill no memory.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from quarry.llm.vocabulary import SPLIT_PATTERN, share_ranks
 
 KEPT_PIECES = 500_000
 KEPT_STATES = 200_000
+SHORT_TAIL = 16
 CHUNK = 100_000
 SYMBOLS = [bytes([byte]) for byte in range(256)]
 
@@ -50,22 +51,22 @@ class State:
     ``before`` is the last emitted token. ``places`` are the places where a longer token may
     still start, the earliest first: the bytes read since, and the tokens between ``before`` and
     the place. ``moves`` leads from a byte to the next state and the packed ids emitted on the
-    way.
+    way, or to None if the byte was met only once.
     """
 
     __slots__ = ("before", "places", "moves", "rest")
 
     def __init__(self, before: bytes, places: tuple[tuple[bytes, tuple[bytes, ...]], ...]) -> None:
         self.before, self.places = before, places
-        self.moves: dict[int, tuple[State, bytes]] = {}
+        self.moves: dict[int, tuple[State, bytes] | None] = {}
         self.rest: bytes | None = None
 
 
 def shared_start(paths: list[tuple[bytes, ...]]) -> int:
     """How many tokens all of ``paths`` have in common at their start."""
     n = 0
-    for tokens in zip(*paths, strict=False):
-        if any(token != tokens[0] for token in tokens):
+    for low, high in zip(min(paths), max(paths), strict=False):  # all others lie between
+        if low != high:
             break
         n += 1
     return n
@@ -81,10 +82,16 @@ class Transducer:
         self.openings = {token[:n] for token in ranks for n in range(1, len(token))}
         self.halves: dict[bytes, tuple[bytes, bytes]] = {}
         self.neighbours: dict[tuple[bytes, bytes], bool] = {}
+        self.states: dict[tuple[bytes, bytes], State] = {}
         self.forget()
 
     def forget(self) -> None:
-        """Start with an empty table of states."""
+        """Start with an empty table of states.
+
+        States lead to one another in circles; without their moves they are freed at once.
+        """
+        for state in self.states.values():
+            state.moves.clear()
         self.start = State(b"", ((b"", ()),))
         self.states = {(b"", b""): self.start}
         self.neighbours.clear()
@@ -119,24 +126,37 @@ class Transducer:
             else:
                 return True
 
-    def follows(self, left: bytes, right: bytes) -> bool:
-        found = self.neighbours.get((left, right))
-        if found is None:
-            found = self.neighbours[left, right] = self.may_follow(left, right)
-        return found
+    def advance(
+        self, before: bytes, places: Iterable[tuple[bytes, tuple[bytes, ...]]], byte: int
+    ) -> list[tuple[bytes, tuple[bytes, ...]]]:
+        """The places after reading ``byte``; the last one is where the read text ends."""
+        after, tokens, symbol = [], None, SYMBOLS[byte]
+        ranks, openings, neighbours = self.ranks, self.openings, self.neighbours
+        for opened, path in places:
+            text = opened + symbol
+            if tokens is None and text in ranks:
+                left = path[-1] if path else before
+                follows = neighbours.get((left, text)) if left else True
+                if follows is None:
+                    follows = neighbours[left, text] = self.may_follow(left, text)
+                if follows:
+                    tokens = (*path, text)
+            if text in openings:
+                after.append((text, path))
+        after.append((b"", tokens))
+        return after
+
+    def finish(self, state: State, tail: bytes) -> bytes:
+        """The ids from ``state`` to the end of a piece, without making states."""
+        places = state.places
+        for byte in tail:
+            places = self.advance(state.before, places, byte)
+        return b"".join([self.packed[token] for token in places[-1][1]])
 
     def step(self, state: State, byte: int) -> tuple[State, bytes]:
         """Make the move from ``state`` over ``byte``."""
-        places, tokens, symbol = [], None, SYMBOLS[byte]
-        for opened, path in state.places:
-            text = opened + symbol
-            if tokens is None and text in self.ranks:
-                left = path[-1] if path else state.before
-                if not left or self.follows(left, text):
-                    tokens = (*path, text)
-            if text in self.openings:
-                places.append((text, path))
-        places.append((b"", tokens))
+        places = self.advance(state.before, state.places, byte)
+        tokens = places[-1][1]
         if len(places) == 1:
             n = len(tokens)
         elif not places[0][1]:
@@ -164,8 +184,14 @@ class Transducer:
         if len(self.states) > self.kept_states:
             self.forget()
         state, out = self.start, []
-        for byte in piece:
-            move = state.moves.get(byte) or self.step(state, byte)
+        for at, byte in enumerate(piece):
+            move = state.moves.get(byte)
+            if move is None:
+                if byte not in state.moves and len(piece) - at <= SHORT_TAIL:
+                    state.moves[byte] = None
+                    out.append(self.finish(state, piece[at:]))
+                    return b"".join(out)
+                move = self.step(state, byte)
             state, ids = move
             if ids:
                 out.append(ids)
@@ -219,11 +245,16 @@ def bpe_encode(spark: SparkSession, text: Column, vocabulary: str | None = None)
     shared = share_ranks(spark, vocabulary)
 
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        gc.set_threshold(500_000, 50, 50)  # the tables are many small objects that stay
-        pieces, pattern = Pieces(Transducer(shared.value)), regex.compile(SPLIT_PATTERN)
-        for batch in texts:
-            ids = [encode_text(value.as_py() or "", pieces, pattern) for value in batch]
-            yield pa.array(ids, pa.binary())
+        transducer, pattern = Transducer(shared.value), regex.compile(SPLIT_PATTERN)
+        pieces = Pieces(transducer)
+        gc.disable()  # it would walk through the many small objects of the tables again and again
+        try:
+            for batch in texts:
+                ids = [encode_text(value.as_py() or "", pieces, pattern) for value in batch]
+                yield pa.array(ids, pa.binary())
+        finally:
+            transducer.forget()
+            gc.enable()
 
     return F.arrow_udf(encode, "binary")(text)
 
