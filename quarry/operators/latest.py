@@ -19,20 +19,27 @@ POST_VERSION_ORDER = ("last_activity_date", "score", "view_count")
 
 
 def latest_version(
-    df: DataFrame, key: str | Sequence[str], order: Sequence[str] = POST_VERSION_ORDER
+    df: DataFrame,
+    key: str | Sequence[str],
+    order: Sequence[str] = POST_VERSION_ORDER,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order`` tuple (NULL lowest)."""
+    """One row per ``key``: the row with the greatest ``order`` tuple (NULL lowest).
+
+    Only ``columns`` are returned when given. Name them when few are needed: the winning row
+    travels as one struct, so columns that are dropped later would still be read and shuffled.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    columns = df.columns
+    columns = list(columns or df.columns)
     winner = F.max_by(F.struct(*columns), F.struct(*[F.col(c) for c in order]))
     return df.groupBy(*keys).agg(winner.alias("_row")).select(
         *[F.col("_row")[c].alias(c) for c in columns]
     )
 
 
-def latest_posts(posts: DataFrame) -> DataFrame:
-    """The current version of every post id."""
-    return latest_version(posts, "id")
+def latest_posts(posts: DataFrame, *columns: str) -> DataFrame:
+    """The current version of every post id; only ``columns`` when some are named."""
+    return latest_version(posts, "id", columns=columns)
 
 
 def upsert_latest(

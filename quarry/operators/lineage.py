@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from quarry.session import new_output_dir
+
 ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
@@ -28,3 +30,15 @@ def materialize(df: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(ADAPTIVE, previous)
     return written
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and read it back.
+
+    The work behind ``df`` then runs once and adaptively, however often the result is used, and a
+    lost executor costs no more than reading the files again.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -66,7 +66,7 @@ FROM comments WHERE user_id IS NOT NULL GROUP BY post_id
 
 def approx_score_quantiles_by_tag(posts: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per tag, over each question's latest version: count, approximate median and 90th percentile."""
-    latest = latest_questions(posts).select(
+    latest = latest_questions(posts, "tags", "score").select(
         F.explode(F.array_distinct(tag_names(F.col("tags")))).alias("tag"), "score"
     )
     return latest.groupBy("tag").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.ordering import desc_last, top
-from quarry.operators.latest import latest_version
+from quarry.operators.latest import latest_posts
 
 QUESTION = 1
 
@@ -61,16 +61,17 @@ def question_top_comments(
     can only merge tuples, so at least ``n`` distinct tuples score at or above it and the exact
     answer lies above it. Only comments at or above the threshold are then de-duplicated
     exactly, joined to their titles and ranked. Sorted output tuples sharing a comment differ
-    only in title, so ranking comments before adding titles is exact.
+    only in title, so ranking comments before adding titles is exact. Comments are de-duplicated
+    before they meet the questions: nothing after that join needs its rows together by post, so
+    adaptive execution may split a post with very many comments over several tasks.
     """
     titles = question_titles(questions)
     question_ids = titles.select("post_id").distinct()
-    on_questions = comments.select("user_id", "post_id", "text", "score").join(
-        question_ids, "post_id", "left_semi"
+    narrow = (
+        comments.select("score", "post_id", "user_id", F.xxhash64("text").alias("text_hash"))
+        .distinct()
+        .join(question_ids, "post_id", "left_semi")
     )
-    narrow = on_questions.select(
-        "score", "post_id", "user_id", F.xxhash64("text").alias("text_hash")
-    ).distinct()
     nth_best = (
         narrow.orderBy(F.col("score").desc_nulls_last()).limit(n).agg(
             F.min("score"), F.count(F.lit(1)).alias("found")
@@ -78,7 +79,12 @@ def question_top_comments(
     )
     # NULL when fewer than n tuples exist: then every comment is a candidate.
     threshold = nth_best.select(F.when(F.col("found") >= n, F.col("min(score)"))).scalar()
-    candidates = on_questions.where(threshold.isNull() | (F.col("score") >= threshold)).distinct()
+    candidates = (
+        comments.select("user_id", "post_id", "text", "score")
+        .where(threshold.isNull() | (F.col("score") >= threshold))
+        .distinct()
+        .join(question_ids, "post_id", "left_semi")
+    )
     best = top(candidates.withColumn("title", F.lit(None).cast("string")), n, *_comment_order())
     ranked = best.drop("title").join(titles, "post_id")
     return top(ranked, n, *_comment_order()).select(
@@ -158,7 +164,7 @@ ORDER BY comment_count DESC, user_id ASC LIMIT 30
 
 def comment_count_reconciliation(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Posts (by latest version) whose stored comment count differs from their comment rows."""
-    latest = latest_version(posts, "id").select(
+    latest = latest_posts(posts, "id", "comment_count").select(
         F.col("id").alias("post_id"), F.col("comment_count").alias("stored_count")
     )
     actual = (

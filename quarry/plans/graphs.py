@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.tags import tag_names
 from quarry.operators.graph import connected_components, pagerank
+from quarry.operators.lineage import staged
 
 QUESTION = 1
 
@@ -36,8 +37,12 @@ def interaction_edges(comments: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def user_interaction_rank(comments: DataFrame, posts: DataFrame) -> DataFrame:
-    """PageRank of users over the comment-on-post graph: ``user_id, rank``."""
-    ranks = pagerank(interaction_edges(comments, posts))
+    """PageRank of users over the comment-on-post graph: ``user_id, rank``.
+
+    The edges are written once, under adaptive execution, which can split a post with very many
+    commenters; the ranking then reads that narrow table instead of repeating the join.
+    """
+    ranks = pagerank(staged(interaction_edges(comments, posts), "interaction-edges"))
     return ranks.select(F.col("node").alias("user_id"), "rank")
 
 

@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.tags import tag_names
@@ -52,8 +52,24 @@ def as_double(value):
 def question_features(
     posts: DataFrame, post_tags: DataFrame, comments: DataFrame, users: DataFrame
 ) -> DataFrame:
-    """One row per question (latest version of each post id): id, label and the features."""
-    questions = latest_posts(posts).where(F.col("post_type_id") == QUESTION)
+    """One row per question (latest version of each post id): id, label and the features.
+
+    Texts are measured before the latest versions are found, so that no text is shuffled.
+    """
+    measured = posts.select(
+        *[name for name in posts.columns if name not in ("title", "body", "tags")],
+        F.length("body").alias("body_length"),
+        F.length("title").alias("title_length"),
+        F.size(F.coalesce(tag_names(F.col("tags")), F.array())).alias("tag_count"),
+        F.col("body").contains("<code>").alias("has_code"),
+        F.trim(F.col("title")).endswith("?").alias("title_is_question"),
+    )
+    questions = latest_posts(
+        measured, "id", "post_type_id", "closed_date", "score", "view_count", "answer_count",
+        "comment_count", "favorite_count", "accepted_answer_id", "last_edit_date",
+        "owner_user_id", "body_length", "title_length", "tag_count", "has_code",
+        "title_is_question",
+    ).where(F.col("post_type_id") == QUESTION)
     comment_rows = (
         comments.select("post_id", "id").distinct().groupBy("post_id")
         .agg(F.count(F.lit(1)).alias("comment_rows"))
@@ -80,17 +96,17 @@ def question_features(
         as_double(F.col("answer_count")).alias("answer_count"),
         as_double(F.col("comment_count")).alias("stored_comment_count"),
         as_double(F.col("favorite_count")).alias("favorite_count"),
-        as_double(F.length("body")).alias("body_length"),
-        as_double(F.length("title")).alias("title_length"),
-        as_double(F.size(F.coalesce(tag_names(F.col("tags")), F.array()))).alias("tag_count"),
+        as_double(F.col("body_length")).alias("body_length"),
+        as_double(F.col("title_length")).alias("title_length"),
+        as_double(F.col("tag_count")).alias("tag_count"),
         as_double(F.col("linked_tags")).alias("linked_tags"),
         as_double(F.col("comment_rows")).alias("comment_rows"),
         as_double(F.col("accepted_answer_id").isNotNull()).alias("has_accepted_answer"),
-        as_double(F.col("body").contains("<code>")).alias("has_code"),
+        as_double(F.col("has_code")).alias("has_code"),
         as_double(F.col("last_edit_date").isNotNull()).alias("was_edited"),
         as_double(F.col("owner_user_id").isNull()).alias("owner_missing"),
         as_double(F.col("owner_reputation")).alias("owner_reputation"),
-        as_double(F.trim(F.col("title")).endswith("?")).alias("title_is_question"),
+        as_double(F.col("title_is_question")).alias("title_is_question"),
     )
 
 
@@ -131,8 +147,11 @@ def question_closure_model(
     )
 
 
-# Words of at least two letters, digits or the characters + # . - inside, lower-cased.
-TOKEN_PATTERN = r"[a-z0-9][a-z0-9+#.\-]*[a-z0-9+#]"
+# Letters and digits of any script, also single ones, with the characters + # . - inside; + and #
+# may end a word. Text is lower-cased first.
+TOKEN_PATTERN = r"[\p{L}\p{N}](?:[\p{L}\p{M}\p{N}+#.\-]*[\p{L}\p{M}\p{N}+#])?"
+# A word seen on n other questions has the weight both / (n + SMOOTHING) for a tag.
+SMOOTHING = 3.0
 
 
 def _question_tokens(questions: DataFrame) -> DataFrame:
@@ -148,20 +167,18 @@ def tag_suggestion_model(
     posts: DataFrame,
     model_path: str,
     suggestions: int = 3,
-    min_support: int = 2,
-    min_confidence: float = 0.1,
     folds: int = 5,
 ) -> DataFrame:
     """Suggest tags for every question from the words of its title and body.
 
-    The model is a table of word-tag weights: for every word and tag seen together on at least
-    ``min_support`` questions, the confidence ``P(tag | word)``; weights below
-    ``min_confidence`` are left out (a common word pairs with nearly every tag at a tiny
-    confidence, and scoring would otherwise fan each question out to all of them). A question's
-    score for a tag is the largest weight among its words, and the ``suggestions`` best tags
-    are suggested (the largest rather than the sum keeps tags that co-occur weakly with many
-    common words from crowding out a strongly indicated one). The weights learned from all
-    questions are written to ``model_path/weights``, beside the staged words and tags.
+    The model is a table of word-tag weights: for every word and tag seen together, the share of
+    the word's questions that carry the tag, smoothed so that a rare word counts for less. A
+    question's score for a tag is the largest weight among its words, and the ``suggestions``
+    best tags are suggested (the largest rather than the sum keeps tags that co-occur weakly with
+    many common words from crowding out a strongly indicated one). Only the ``suggestions`` best
+    tags of each word are kept, which changes no result: a tag further down is beaten by all of
+    those through the same word. The weights learned from all questions are written to
+    ``model_path/weights``, beside the staged words and tags.
 
     Suggestions are cross-fitted: questions fall into ``folds`` groups by a hash of their id,
     and a question is scored with weights counted over the other groups only (the totals minus
@@ -184,41 +201,35 @@ def tag_suggestion_model(
     questions.select("id").write.mode("errorifexists").parquet(f"{model_path}/questions")
     tokens = spark.read.parquet(f"{model_path}/question_words")
     tags = spark.read.parquet(f"{model_path}/question_tags")
-    pair_counts = (
-        tokens.join(tags.drop("fold"), "id")
-        .groupBy("token", "tag", "fold")
-        .agg(F.count(F.lit(1)).alias("both"))
-    )
-    token_counts = tokens.groupBy("token", "fold").agg(F.count(F.lit(1)).alias("seen"))
-    pair_totals = pair_counts.groupBy("token", "tag").agg(F.sum("both").alias("both_all"))
-    token_totals = token_counts.groupBy("token").agg(F.sum("seen").alias("seen_all"))
-
-    learned = pair_totals.join(token_totals, "token").select(
-        "token",
-        "tag",
-        F.col("both_all").alias("support"),
-        (F.col("both_all") / F.col("seen_all")).alias("weight"),
-    ).where((F.col("support") >= min_support) & (F.col("weight") >= min_confidence))
-    learned.write.mode("errorifexists").parquet(f"{model_path}/weights")
-
-    # Weights for each fold, learned without it: one row per (word, tag, fold).
-    per_fold = (
-        pair_totals.where(F.col("both_all") >= min_support)
-        .select(
-            "token",
-            "tag",
-            "both_all",
-            F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("fold"),
+
+    def counts() -> Column:
+        """Rows in each fold."""
+        return F.array(*[F.count_if(F.col("fold") == k) for k in range(folds)])
+
+    pairs = tokens.join(tags.drop("fold"), "id").groupBy("token", "tag").agg(counts().alias("both"))
+    seen = tokens.groupBy("token").agg(counts().alias("seen"))
+
+    def outside(column: str, fold: int | None) -> Column:
+        """Rows in all folds but ``fold``."""
+        return sum((F.col(column)[k] for k in range(folds) if k != fold), F.lit(0))
+
+    def weight(fold: int | None) -> Column:
+        return F.struct(
+            F.lit(fold).cast("int").alias("fold"),
+            outside("both", fold).alias("support"),
+            (outside("both", fold) / (outside("seen", fold) + SMOOTHING)).alias("weight"),
         )
-        .join(pair_counts, ["token", "tag", "fold"], "left")
-        .join(token_totals, "token")
-        .join(token_counts, ["token", "fold"], "left")
+
+    # One weight learned from everything (its fold is null), and one without each fold.
+    weights = pairs.join(seen, "token").select(
+        "token", "tag", F.inline(F.array(*[weight(k) for k in (None, *range(folds))]))
+    ).where(F.col("support") > 0)
+    best_first = Window.partitionBy("token", "fold").orderBy(F.col("weight").desc(), "tag")
+    weights = weights.withColumn("rank", F.row_number().over(best_first))
+    weights.where(F.col("rank") <= suggestions).drop("rank").write.mode("errorifexists").parquet(
+        f"{model_path}/weights"
     )
-    both = F.col("both_all") - F.coalesce(F.col("both"), F.lit(0))
-    seen = F.col("seen_all") - F.coalesce(F.col("seen"), F.lit(0))
-    fold_weights = per_fold.select(
-        "token", "tag", "fold", (both / seen).alias("weight"), both.alias("support")
-    ).where((F.col("support") >= min_support) & (F.col("weight") >= min_confidence))
+    fold_weights = spark.read.parquet(f"{model_path}/weights")
 
     scores = (
         tokens.join(fold_weights, ["token", "fold"])

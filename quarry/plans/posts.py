@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.ordering import desc_last, top
 from quarry.functions.tags import tag_names
 from quarry.functions.time import ntz, whole_seconds_between
-from quarry.operators.latest import latest_version
+from quarry.operators.latest import latest_posts
 from quarry.operators.stacking import stack_counts
 
 QUESTION, ANSWER = 1, 2
@@ -297,15 +297,16 @@ JOIN (SELECT parent_id AS question_id, min(creation_date) AS first_answer_date F
 """
 
 
-def latest_questions(posts: DataFrame) -> DataFrame:
-    """The latest version of each question id among its question rows."""
-    return latest_version(posts.where(F.col("post_type_id") == QUESTION), "id")
+def latest_questions(posts: DataFrame, *columns: str) -> DataFrame:
+    """The latest version of each question id among its question rows, with these ``columns``."""
+    return latest_posts(posts.where(F.col("post_type_id") == QUESTION), *columns)
 
 
 def tag_question_health(posts: DataFrame) -> DataFrame:
     """Per tag, over each question's latest version: questions, unanswered, closed, accepted."""
-    latest = latest_questions(posts).select(
-        "id",
+    latest = latest_questions(
+        posts, "tags", "answer_count", "closed_date", "accepted_answer_id"
+    ).select(
         F.array_distinct(tag_names(F.col("tags"))).alias("names"),
         "answer_count",
         "closed_date",
@@ -342,7 +343,9 @@ FROM t GROUP BY tag
 
 def answer_count_reconciliation(posts: DataFrame) -> DataFrame:
     """Questions (by latest version) whose stored answer count differs from their answer rows."""
-    latest = latest_version(posts, "id").where(F.col("post_type_id") == QUESTION)
+    latest = latest_posts(posts, "id", "post_type_id", "answer_count").where(
+        F.col("post_type_id") == QUESTION
+    )
     actual = (
         posts.where((F.col("post_type_id") == ANSWER) & F.col("parent_id").isNotNull())
         .select("parent_id", "id")
@@ -392,7 +395,7 @@ def tag_answer_latency(posts: DataFrame, accuracy: int = 1_000) -> DataFrame:
     delays = question_first_answer_delay(posts).select(
         F.col("question_id").alias("id"), (F.col("delay_seconds") / 3600.0).alias("hours")
     )
-    tagged = latest_questions(posts).select(
+    tagged = latest_questions(posts, "id", "tags").select(
         "id", F.explode(F.array_distinct(tag_names(F.col("tags")))).alias("tag")
     )
     joined = tagged.join(delays, "id")

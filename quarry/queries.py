@@ -527,7 +527,7 @@ def question_closure_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_suggestion_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn word-tag weights and suggest tags for the held-out questions (id divisible by 5)."""
+    """Learn word-tag weights and suggest tags for every question, each by a model that never saw it."""
     out = new_output_dir(spark, "tag_suggestion_model")
     return models.tag_suggestion_model(_t(spark, data_dir, "posts"), f"{out}/model")
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quarry import queries as q
-from quarry.plans import badges, posts, users
+from quarry.plans import approx, badges, comments, models, posts, users
 from quarry.schemas import schema
 from quarry.sources import xml_dump
 from tests.conftest import available_dumps, data_dir
@@ -165,3 +165,60 @@ def test_latest_version_upserts_incrementally_and_is_idempotent(spark, scratch):
     again = latest_posts(step_two)
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, step_two.collect()), key=repr)
     assert step_one.count() <= step_two.count()
+
+
+def test_reports_on_latest_versions_read_no_post_texts(spark):
+    table = spark.read.parquet(f"{data_dir('sf0.001')}/posts.parquet")
+    written = spark.read.parquet(f"{data_dir('sf0.001')}/comments.parquet")
+    for report in (
+        comments.comment_count_reconciliation(table, written),
+        posts.answer_count_reconciliation(table),
+        posts.tag_question_health(table),
+        posts.tag_answer_latency(table),
+        approx.approx_score_quantiles_by_tag(table),
+    ):
+        assert "ReadSchema" in _plan(report)
+        assert "body" not in _plan(report)
+
+
+def test_a_post_with_half_of_all_comments_is_split_over_tasks(spark):
+    rows = spark.range(40_000).select(
+        F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id")).alias("post_id"),
+        F.col("id").alias("user_id"),
+        F.sha2(F.col("id").cast("string"), 256).alias("text"),
+        (F.col("id") % 7).alias("score"),
+    )
+    questions = spark.range(40_000).select(
+        "id", F.lit(1).alias("post_type_id"), F.lit("title").alias("title")
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        best = comments.question_top_comments(rows, questions)
+        assert len(best.collect()) == 20
+        assert "skew=true" in _plan(best)
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def test_tag_suggestions_read_words_of_any_script_and_single_letters(spark, scratch):
+    columns = "id long, post_type_id int, title string, body string, tags string"
+    topics = [("матрица", "<algebra>"), ("r", "<statistics>"), ("行列", "<geometry>")]
+    rows = [(i, 1, topics[i % 3][0], "<p>?</p>", topics[i % 3][1]) for i in range(60)]
+    asked = spark.createDataFrame(rows, columns).select(
+        "*",
+        F.lit(None).cast("timestamp").alias("last_activity_date"),
+        F.lit(0).alias("score"),
+        F.lit(0).alias("view_count"),
+    )
+    found = models.tag_suggestion_model(asked, f"{scratch}/model").collect()
+    assert len(found) == 60
+    assert all(row["suggested_tags"] == row["actual_tags"] for row in found)
