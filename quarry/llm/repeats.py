@@ -11,6 +11,10 @@ windows have their seed at the same place, and each window belongs to one seed.
 3. Each range merges its runs with a loser tree that knows how much every suffix shares with the
    last one taken, and compares only what follows. Suffixes with the same seed come out together;
    among their windows, all but the earliest of equals are marked.
+
+A seed at the edge of a passage that very many documents share has a different string around it in
+each of them. Where a seed occurs more than ``CROWD`` times, its windows are therefore dealt by
+their own hashes, after each task has left out those of which it holds an earlier one.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from __future__ import annotations
 import pickle
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +42,8 @@ RANGES = 64
 RUN_BYTES = 24 << 20
 SEEDS_AT_ONCE = 500_000
 WINDOWS_AT_ONCE = 1 << 19
+CROWD = 1 << 13
+CROWD_PER_PART = 1 << 14
 
 _random = np.random.default_rng(8)
 BYTE_VALUES = _random.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -91,6 +98,15 @@ def seeds(
         yield chosen + start, hashes[chosen], first + start, last + start
 
 
+def cells_of(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """The seeds' cells in a table of ``2 ** bits``.
+
+    Seeds have the lowest hashes of their windows. They are spread before the leading bits are
+    taken, or most would share the first few cells.
+    """
+    return (hashes * np.uint64(BASE)) >> np.uint64(64 - bits)
+
+
 def shared_length(one: bytes, other: bytes, known: int) -> int:
     """The length of the common prefix, of which ``known`` bytes are known to be equal."""
     low, high = known, min(len(one), len(other))
@@ -231,11 +247,16 @@ def hash_order(hashes: np.ndarray) -> np.ndarray:
 
 
 def repeated_windows(
-    strings: list[bytes], places: np.ndarray, length: int, hasher: Hasher
+    strings: list[bytes],
+    places: np.ndarray,
+    length: int,
+    hasher: Hasher,
+    others: list[np.ndarray] | None = None,
 ) -> np.ndarray:
     """Spans ``doc, row, start, end`` of windows that also start earlier.
 
-    ``places`` has each string's ``doc, row, start``.
+    ``places`` has each string's ``doc, row, start``. The ``hash, doc, row, start`` of all other
+    windows are added to ``others``.
     """
     order = np.lexsort((places[:, 2], places[:, 1], places[:, 0]))
     sizes = np.array([len(strings[i]) for i in order])
@@ -249,6 +270,12 @@ def repeated_windows(
     again = np.zeros(len(window), bool)
     again[by_hash[1:]] = hashes[by_hash[1:]] == hashes[by_hash[:-1]]
     hit = window[again]
+    if others is not None:
+        alone = window[~again]
+        item = owner[alone]
+        doc, row, start = places[order[item]].T
+        start = start + alone - (ends - sizes)[item]
+        others.append(np.array([hashes[~again].view(np.int64), doc, row, start]))
     if not len(hit):
         return np.zeros((0, 4), np.int64)
     new = (np.diff(hit, prepend=-2) != 1) | (np.diff(owner[hit], prepend=-1) != 0)
@@ -262,6 +289,71 @@ def repeated_windows(
     ])
 
 
+class Crowd:
+    """Strings around seeds that occur very often, gathered by one task."""
+
+    def __init__(self, parts: int, length: int, hasher: Hasher) -> None:
+        self.parts, self.length, self.hasher = parts, length, hasher
+        self.first: dict[tuple[bytes, bytes], tuple[int, int, int]] = {}
+        self.done: list[tuple] = []
+        self.size = 0
+
+    def add(self, suffix: bytes, before: bytes, doc: int, row: int, start: int) -> None:
+        """Of equal strings only the earliest is kept; the others are finished spans."""
+        place = (doc, row, start)
+        known = self.first.setdefault((suffix, before), place)
+        self.size += 200
+        if known is place:
+            self.size += len(suffix) + len(before) + 200
+            return
+        if place < known:
+            self.first[suffix, before], place = place, known
+        self.done.append((*place, place[2] + len(suffix) + len(before)))
+
+    def rows(self) -> Iterator[tuple[int, bytes]]:
+        """Windows without an earlier one in this task, dealt to negative ranges by their hash.
+
+        Finished spans go along in equal shares.
+        """
+        items = sorted(self.first.items())
+        done = np.array(self.done, np.int64).reshape(-1, 4)
+        self.first, self.done, self.size = {}, [], 0
+        strings = [before + suffix for (suffix, before), _ in items]
+        places = np.array([place for _, place in items], np.int64)
+        portion = np.cumsum([len(string) for string in strings]) // WINDOWS_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(items)]
+        for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+            if low == high:
+                continue
+            others: list[np.ndarray] = []
+            spans = repeated_windows(
+                strings[low:high], places[low:high], self.length, self.hasher, others
+            )
+            spans, done = np.concatenate([done, spans]), done[:0]
+            part = others[0][0].view(np.uint64) % np.uint64(self.parts)
+            order = np.argsort(part, kind="stable")
+            numbers, starts = np.unique(part[order], return_index=True)
+            windows = np.split(others[0][:, order], starts[1:], axis=1)
+            shares = np.array_split(spans, len(numbers))
+            for number, some, share in zip(numbers.tolist(), windows, shares, strict=True):
+                packed = pickle.dumps((some.tobytes(), share.tobytes()))
+                yield -1 - number, zstandard.compress(packed, 3)
+
+
+def crowded_spans(runs: list[bytes], length: int) -> Iterator[np.ndarray]:
+    """Finished spans, and those of windows of which another task holds an earlier one."""
+    windows = []
+    for packed in runs:
+        some, done = pickle.loads(zstandard.decompress(packed))
+        windows.append(np.frombuffer(some, np.int64).reshape(4, -1))
+        if done:
+            yield np.frombuffer(done, np.int64).reshape(-1, 4)
+    hashes, docs, rows, starts = np.concatenate(windows, axis=1)
+    order = np.lexsort((starts, rows, docs, hashes))
+    again = order[1:][hashes[order[1:]] == hashes[order[:-1]]]
+    yield np.column_stack([docs[again], rows[again], starts[again], starts[again] + length])
+
+
 def merged_spans(runs: list[bytes], length: int, hasher: Hasher) -> Iterator[np.ndarray]:
     """Merge one range's runs and resolve all suffixes with the same seed together."""
     suffixes, befores, places = [], [], []
@@ -299,11 +391,12 @@ def merged_spans(runs: list[bytes], length: int, hasher: Hasher) -> Iterator[np.
         yield resolve(len(strings))
 
 
-def repeated_seeds(texts: DataFrame, length: int) -> tuple[Broadcast, list[bytes]]:
+def repeated_seeds(texts: DataFrame, length: int) -> tuple[Broadcast, list[bytes], int]:
     """A table of bits for seeds that occur at least twice, and seeds that split the alphabet.
 
     The table grows with the text up to 64 MB. Beyond that more seeds share a bit, which costs
-    time and changes no result.
+    time and changes no result. With it come the bits of seeds that occur more than ``CROWD``
+    times; the last value is the number of parts to which their windows are dealt.
     """
     size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(max(CELL_BITS[0], (size // 3).bit_length()), CELL_BITS[1])
@@ -316,23 +409,29 @@ def repeated_seeds(texts: DataFrame, length: int) -> tuple[Broadcast, list[bytes
             found, counts = np.unique(np.concatenate(waiting), return_counts=True)
             cuts = np.searchsorted(found, np.arange(1, RANGES) * width)
             rows = [
-                (i, once[c == 1].tobytes(), once[c > 1].tobytes(), b"".join(samples[i::RANGES][:8]))
+                (
+                    i,
+                    once[c == 1].tobytes(),
+                    once[c > 1].tobytes(),
+                    c[c > 1].astype(np.uint32).tobytes(),
+                    b"".join(samples[i::RANGES][:8]),
+                )
                 for i, (once, c) in enumerate(
                     zip(np.split(found, cuts), np.split(counts, cuts), strict=True)
                 )
             ]
             columns = zip(*rows, strict=True)
-            kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
+            kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary())
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                ["range", "once", "more", "samples"],
+                ["range", "once", "more", "times", "samples"],
             )
 
         for batch in batches:
             for value in batch.column(0):
                 text = (value.as_py() or "").encode()
                 for place, hashes, _, _ in seeds(np.frombuffer(text, np.uint8), length, hasher):
-                    waiting.append((hashes >> np.uint64(64 - bits)).astype(np.uint32))
+                    waiting.append(cells_of(hashes, bits).astype(np.uint32))
                     n += len(hashes)
                     if len(samples) < 8 * RANGES:
                         at = int(place[len(place) // 2])
@@ -347,25 +446,36 @@ def repeated_seeds(texts: DataFrame, length: int) -> tuple[Broadcast, list[bytes
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, "range"):
             range_ = group.column("range")[0].as_py()
-            seen, twice = np.zeros(width, bool), np.zeros(width, bool)
-            for once, more in zip(group.column("once"), group.column("more"), strict=True):
-                one = np.frombuffer(once.as_py(), np.uint32) - np.uint32(range_ * width)
-                twice[one[seen[one]]] = True
-                seen[one] = True
+            counts = np.zeros(width, np.uint32)
+            for once, more, times in zip(
+                *(group.column(name) for name in ("once", "more", "times")), strict=True
+            ):
+                counts[np.frombuffer(once.as_py(), np.uint32) - np.uint32(range_ * width)] += 1
                 many = np.frombuffer(more.as_py(), np.uint32) - np.uint32(range_ * width)
-                twice[many] = seen[many] = True
+                counts[many] += np.frombuffer(times.as_py(), np.uint32)
             sample = b"".join(group.column("samples").to_pylist()[:64])[: 64 * SEED]
+            crowded = np.flatnonzero(counts > CROWD)
+            row = (
+                range_,
+                np.packbits(counts > 1).tobytes(),
+                sample,
+                (crowded + range_ * width).tobytes(),
+                int(counts[crowded].sum(dtype=np.int64)),
+            )
             yield pa.RecordBatch.from_arrays(
-                [pa.array([range_]), pa.array([np.packbits(twice).tobytes()]), pa.array([sample])],
-                ["range", "bits", "samples"],
+                [pa.array([value]) for value in row],
+                ["range", "bits", "samples", "crowded", "crowd"],
             )
 
     found = texts.select("text").mapInArrow(
-        cells, "range int, once binary, more binary, samples binary"
+        cells, "range int, once binary, more binary, times binary, samples binary"
     )
     rows = (
         sorted_groups(found, "range")
-        .mapInArrow(repeated, "range bigint, bits binary, samples binary")
+        .mapInArrow(
+            repeated,
+            "range bigint, bits binary, samples binary, crowded binary, crowd bigint",
+        )
         .collect()
     )
     table = np.zeros((RANGES, width // 8), np.uint8)
@@ -377,22 +487,24 @@ def repeated_seeds(texts: DataFrame, length: int) -> tuple[Broadcast, list[bytes
     sample.sort()
     parts = max(4, min(4096, size // (8 << 20)))
     splitters = sorted({sample[i * len(sample) // parts] for i in range(1, parts)} if sample else [])
-    return texts.sparkSession.sparkContext.broadcast((table.ravel(), bits)), splitters
-
+    crowded = np.sort(np.frombuffer(b"".join(row["crowded"] for row in rows), np.int64))
+    crowded = np.append(crowded, np.iinfo(np.int64).max)
+    crowd_parts = 1 + sum(row["crowd"] for row in rows) // CROWD_PER_PART
+    shared = texts.sparkSession.sparkContext.broadcast((table.ravel(), bits, crowded))
+    return shared, splitters, crowd_parts
 
-def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """``doc, row, start, end``: spans of bytes to remove; they may overlap.
 
-    ``texts`` holds ``doc, row, text``.
-    """
-    shared, splitters = repeated_seeds(texts, length)
+def suffix_runs(texts: DataFrame, length: int) -> DataFrame:
+    """``range, run``: packed suffixes at repeated seeds; windows of crowded seeds below 0."""
+    shared, splitters, crowd_parts = repeated_seeds(texts, length)
 
     def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, bits = shared.value
+        table, bits, crowded = shared.value
         hasher, run = Hasher(), Run(splitters)
+        crowd = Crowd(crowd_parts, length, hasher)
 
         def flush() -> Iterator[pa.RecordBatch]:
-            for range_, packed in run.rows():
+            for range_, packed in chain(run.rows(), crowd.rows()):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([range_], pa.int32()), pa.array([packed], pa.binary())],
                     ["range", "run"],
@@ -405,29 +517,44 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                 for place, hashes, first, last in seeds(
                     np.frombuffer(text, np.uint8), length, hasher
                 ):
-                    cell = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+                    cell = cells_of(hashes, bits).astype(np.int64)
                     hit = np.flatnonzero((table[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1)
-                    for at, low, high in zip(
-                        place[hit].tolist(), first[hit].tolist(), last[hit].tolist(), strict=True
+                    often = crowded[np.searchsorted(crowded, cell[hit])] == cell[hit]
+                    for at, low, high, is_crowded in zip(
+                        *(column.tolist() for column in (place[hit], first[hit], last[hit], often)),
+                        strict=True,
                     ):
-                        run.add(text[at : high + length], text[low:at], doc, row, low)
-                    if run.size > RUN_BYTES:
+                        gathered = crowd if is_crowded else run
+                        gathered.add(text[at : high + length], text[low:at], doc, row, low)
+                    if run.size + crowd.size > RUN_BYTES:
                         yield from flush()
         yield from flush()
         release_memory()
 
+    return texts.select("doc", "row", "text").mapInArrow(sorted_runs, "range int, run binary")
+
+
+def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
+    """``doc, row, start, end``: spans of bytes to remove; they may overlap.
+
+    ``texts`` holds ``doc, row, text``.
+    """
+
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for group in whole_groups(batches, "range"):
-            for spans in merged_spans(group.column("run").to_pylist(), length, hasher):
+            runs = group.column("run").to_pylist()
+            is_crowded = group.column("range")[0].as_py() < 0
+            for spans in (
+                crowded_spans(runs, length) if is_crowded else merged_spans(runs, length, hasher)
+            ):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.ascontiguousarray(column)) for column in spans.T],
                     ["doc", "row", "start", "end"],
                 )
         release_memory()
 
-    runs = texts.select("doc", "row", "text").mapInArrow(sorted_runs, "range int, run binary")
-    return sorted_groups(runs, "range").mapInArrow(
+    return sorted_groups(suffix_runs(texts, length), "range").mapInArrow(
         merged, "doc bigint, row bigint, start bigint, end bigint"
     )
 

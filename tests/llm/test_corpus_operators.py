@@ -6,11 +6,14 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import pickle
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from quarry.llm import bpe, exact_dedup, language_id, licenses, near_dedup, packing, repeats
@@ -157,6 +160,40 @@ def test_repeated_passages_match_brute_force(docs, rows, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_no_task_gathers_all_strings_around_a_common_seed(spark, docs, rows, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", 5)
+    monkeypatch.setattr(repeats, "CROWD_PER_PART", 50)
+    rng = random.Random(6)
+
+    def prose(n: int) -> str:
+        return "".join(rng.choices("abcdefgh ", k=n))
+
+    passage = prose(300)
+    texts = [prose(150) + passage + prose(150) for _ in range(60)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    named = table.select(F.col("doc_id").alias("doc"), F.lit(0).cast("bigint").alias("row"), "text")
+    runs = repeats.suffix_runs(named.repartition(20), 100).collect()
+    seeds = Counter()
+    for _, packed in (row for row in runs if row["range"] >= 0):
+        shares, joined, lengths, *_ = pickle.loads(zstandard.decompress(packed))
+        strings = repeats.front_decode(list(shares), joined, list(lengths))
+        seeds.update(string[: repeats.SEED] for string in strings)
+    assert max(seeds.values(), default=0) <= 5
+    assert len({row["range"] for row in runs if row["range"] < 0}) > 5
+
+    found = repeats.remove_repeats(table.repartition(20)).select("doc_id", "repeats.kept").collect()
+    expected = without_repeats([text.encode() for text in texts], 100)
+    assert [bytes(row["kept"]) for row in sorted(found)] == expected
+    test_repeated_passages_match_brute_force(docs, rows, docs.limit(0))
+
+
+def test_seeds_spread_over_the_whole_table():
+    data = np.random.default_rng(3).integers(0, 256, 200_000, dtype=np.uint8)
+    cells = [repeats.cells_of(part[1], 6) for part in repeats.seeds(data, 100, repeats.Hasher())]
+    counts = np.bincount(np.concatenate(cells).astype(int), minlength=64)
+    assert counts.max() < 2 * counts.mean()
+
+
 def test_merging_runs_sorts_and_measures_common_prefixes():
     rng = random.Random(4)
     runs = []
