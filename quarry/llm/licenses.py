@@ -60,22 +60,20 @@ def _holds(text: Column, words: list[str]) -> Column:
 def word_weights(texts: DataFrame, text_column: str, words: list[str]) -> dict[str, float]:
     """Inverse document frequency of each of ``words`` over all rows of ``texts``.
 
-    Only texts that hold one of the notices' key words are split; every notice has such a word,
-    so its rarest word is judged among the texts that can hold a notice at all.
+    Null text is a row without words.
     """
-    text = F.col(text_column)
-    split = F.split(_lowered(text), SPLIT)
-    held = texts.where(_holds(text, _keys())).select(
-        F.explode(F.array_intersect(split, F.array(*map(F.lit, words)))).alias("word")
-    )
-    counts = {row["word"]: row["count"] for row in held.groupBy("word").count().collect()}
-    total = max([1, *counts.values()])
+    split = F.split(_lowered(F.coalesce(F.col(text_column), F.lit(""))), SPLIT)
+    held = F.array_intersect(split, F.array(*map(F.lit, words)))
+    every_row = F.array(F.lit(None).cast("string"))
+    found = texts.select(F.explode(F.concat(every_row, held)).alias("word"))
+    counts = {row["word"]: row["count"] for row in found.groupBy("word").count().collect()}
+    total = counts.get(None, 0)
     return {word: 1 + math.log((1 + total) / (1 + counts.get(word, 0))) for word in words}
 
 
 def _keys() -> list[str]:
-    """Words of which every phrase and notice has at least one."""
-    return ["license", "permission", "redistribution"]
+    """Words of which every phrase, and the key phrase of every notice, has at least one."""
+    return ["license", "permission", "redistribution", "commons"]
 
 
 def _places(words: Column, found: Column, phrase: list[str], rarest: str) -> Column:

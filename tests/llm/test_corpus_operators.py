@@ -6,6 +6,7 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import pickle
 import random
 import re
@@ -347,6 +348,22 @@ def test_license_phrases_match_brute_force(spark, docs, rows):
     assert licenses.scan_licenses(table.limit(0)).count() == 0
 
 
+def test_license_words_are_weighted_over_all_texts(spark):
+    texts = ["mit mit", "MIT lab", "at mit", "the mit license", "no such word", "", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    weights = licenses.word_weights(table, "text", ["license", "mit", "mozilla"])
+    assert weights == pytest.approx(
+        {"license": 1 + math.log(8 / 2), "mit": 1 + math.log(8 / 5), "mozilla": 1 + math.log(8)}
+    )
+
+
+def test_every_key_phrase_is_looked_for(spark):
+    keys = [(label, key) for label, _, key in licenses.NOTICES]
+    table = spark.createDataFrame(keys, "label string, text string")
+    for row in licenses.scan_licenses(table, threshold=0.0).collect():
+        assert row["label"] in {notice["label"] for notice in row["licenses"]["notices"]}
+
+
 def test_language_model_on_held_out_texts(spark, empty):
     rng = random.Random(3)
     letters = {"aa": "etaoin shr", "bb": "áéíóú lmn", "cc": "жзийк лмн"}
