@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -205,31 +206,29 @@ def near_vectors(
 
     Vectors with a cosine of at least ``cosine`` are linked. ``n_links`` counts the other rows
     linked directly, ``component_id`` is the smallest id reachable over links. Vectors that are
-    null or zero, hold null or non-finite components, or have another length than most are linked
-    with nothing. Null ids are never the smallest. The rotation is fitted on at most
-    ``sample_size`` vectors; it decides about speed only.
+    null or zero, or hold null or non-finite components, are linked with nothing, and others only
+    with those of their own length. Null ids are never the smallest. Each length has a rotation
+    fitted on at most ``sample_size`` vectors; it decides about speed only.
     """
     embedding = F.col(vector_column).cast("array<double>")
     rows = vectors.select(F.col(id_column).alias("id"), embedding.alias("embedding"))
     usable = rows.where(_usable(F.col("embedding")))
-    length = (
-        usable.groupBy(F.size("embedding").alias("length"))
-        .count()
-        .orderBy(F.desc("count"), "length")
-        .first()
-    )
-    if length is None:
-        return _result(rows.select("id"), F.lit(0), F.col("id"))
     nodes = staged(
-        usable.where(F.size("embedding") == length["length"])
-        .groupBy("embedding")
+        usable.groupBy("embedding")
         .agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id()),
         "vector-nodes",
     )
-    sample = nodes.orderBy(F.xxhash64("embedding")).limit(sample_size).select("embedding")
-    spaces = subspaces(np.array([row[0] for row in sample.collect()]), cosine)
-    found = staged(vector_links(nodes, spaces, cosine), "vector-links")
+    length = F.size("embedding")
+    links = []
+    for row in nodes.select(length.alias("length")).distinct().orderBy("length").collect():
+        alike = nodes.where(length == row["length"])
+        sample = alike.orderBy(F.xxhash64("embedding")).limit(sample_size).select("embedding")
+        spaces = subspaces(np.array([row[0] for row in sample.collect()]), cosine)
+        links.append(staged(vector_links(alike, spaces, cosine), "vector-links"))
+    if not links:
+        return _result(rows.select("id"), F.lit(0), F.col("id"))
+    found = reduce(DataFrame.union, links)
     counts = found.where("a = b").groupBy(F.col("a").alias("node")).agg(
         F.sum("links").alias("links")
     )

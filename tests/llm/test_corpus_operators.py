@@ -246,6 +246,15 @@ def test_near_vectors_match_brute_force(spark, monkeypatch):
     assert vector_dedup.near_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    vectors = [[1.0, 0.0, 0.0]] * 3 + [[0.0, 1.0]] * 2 + [[0.1, 1.0], [1.0, 0.0]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<double>")
+    found = vector_dedup.near_vectors(table).select("id", "n_links", "component_id").collect()
+    assert sorted(map(tuple, found)) == [
+        (0, 2, 0), (1, 2, 0), (2, 2, 0), (3, 2, 3), (4, 2, 3), (5, 2, 3), (6, 0, 6),
+    ]
+
+
 def test_bpe_equals_the_tokenizer_and_decodes(spark, docs, rows):
     encoder = vocabulary.tokenizer(vocabulary.load_ranks())
     encoded = docs.select("text", bpe.bpe_encode(spark, F.col("text")).alias("ids"))
