@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
+    alignment,
     bpe,
     exact_dedup,
+    fill_middle,
     language_id,
     licenses,
+    line_dedup,
     near_dedup,
     packing,
     repeats,
@@ -162,3 +165,36 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "repeats.n_spans",
         F.sha2(kept, 256).alias("kept_sha256"),
     )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without lines that an earlier document holds too."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    lines = F.col("lines")
+    return line_dedup.drop_repeated_lines(docs).select(
+        "doc_id",
+        lines["n_lines"].alias("n_lines"),
+        lines["n_dropped"].alias("n_dropped"),
+        F.sha2(lines["kept"], 256).alias("kept_sha256"),
+    )
+
+
+def middles_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, and the text restored from it."""
+    docs = fill_middle.fill_in_middle(_documents(spark, data_dir).select("doc_id", "text"))
+    fim = F.col("fim")
+    return docs.select(
+        "doc_id",
+        fim["n_units"].alias("n"),
+        fim["form"].alias("form"),
+        fim["prefix_chars"].alias("prefix_chars"),
+        fim["middle_chars"].alias("middle_chars"),
+        F.sha2(fim["output"], 256).alias("output_sha256"),
+        F.sha2(fill_middle.restore_text(fim["output"], fim["form"]), 256).alias("restored_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of every document by two tokenizers correspond."""
+    docs = _documents(spark, data_dir)
+    return alignment.align_tokens(docs, keep_groups=False).drop("groups")
