@@ -7,16 +7,14 @@ record is one or more consecutive lines of a file.
 
 Which lines start a record depends on every quote before them in the file: a line starts a
 record exactly when the number of quote characters in the earlier lines of its file is even.
-That is a running sum over the file, computed here as a distributed two-level scan so no file
-ever has to pass through one task:
+No file has to pass through one task for that:
 
 1. lines are cut into chunks of ``chunk_lines`` consecutive line numbers per file;
-2. one small aggregate per chunk gives its quote parity and its last record start;
-3. a window over the chunk summaries (one row per chunk) carries both across chunks;
-4. a window inside each chunk finishes the scan for every line.
+2. one small aggregate per chunk gives its quote parity, and a window over these summaries (one
+   row per chunk) carries it across chunks;
+3. the lines then travel once, to their chunk, where they are put in order and joined to records.
 
-Single-line records (the vast majority) need nothing more. Only the lines of multi-line records
-are grouped, by ``(file, first line)``, to be joined back into one record.
+Only the pieces of a record that lies across two chunks or more travel again.
 
 Field rules: a quoted field is unquoted and ``""`` inside it becomes one quote; an unquoted
 empty field is NULL, a quoted empty field is the empty string; values are not trimmed; blank
@@ -34,7 +32,7 @@ from quarry.sources.xml_dump import file_matches
 
 # One field after a separating comma: a quoted value (doubled quotes inside) or a bare run.
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
-DEFAULT_CHUNK_LINES = 1 << 20
+DEFAULT_CHUNK_LINES = 1 << 16
 
 # File names of the CSV dumps: (prefix, suffix).
 CSV_FILES = {
@@ -58,64 +56,55 @@ def csv_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
     Returns ``file, line_no, record``: ``line_no`` is the record's first line and ``record``
     its lines joined by line breaks. Blank lines outside quotes give no record.
     """
-    scan = lines.select(
-        "file",
-        "line_no",
-        "line",
-        F.floor((F.col("line_no") - 1) / chunk_lines).alias("chunk"),
-        (_quote_count(F.col("line")) % 2).alias("odd"),
+    chunk = F.floor((F.col("line_no") - 1) / chunk_lines).alias("chunk")
+    odd = (_quote_count(F.col("line")) % 2).alias("odd")
+    earlier = Window.partitionBy("file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = lines.select("file", chunk, odd).groupBy("file", "chunk").agg(F.sum("odd").alias("n"))
+    chunks = chunks.select(
+        "file", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("carried")
     )
-    in_chunk = Window.partitionBy("file", "chunk").orderBy("line_no")
-    before_in_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    # Parity of the quotes on earlier lines of the same chunk.
-    scan = scan.withColumn(
-        "odd_before_in_chunk", F.coalesce(F.sum("odd").over(before_in_chunk), F.lit(0)) % 2
-    )
-    # One row per chunk: at most lines / chunk_lines + files rows, small enough to broadcast.
-    chunks = scan.groupBy("file", "chunk").agg((F.sum("odd") % 2).alias("chunk_odd"))
-    earlier_chunks = (
-        Window.partitionBy("file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    # The carry of a chunk: the quote parity of all earlier chunks of its file.
-    chunks = chunks.withColumn(
-        "carry_odd", F.coalesce(F.sum("chunk_odd").over(earlier_chunks), F.lit(0)) % 2
+    # The window and the grouping below keep the partitioning of this join.
+    scan = lines.select("file", chunk, "line_no", "line", odd).join(chunks, ["file", "chunk"])
+    before = Window.partitionBy("file", "chunk").orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    scan = scan.join(F.broadcast(chunks.select("file", "chunk", "carry_odd")), ["file", "chunk"])
     scan = scan.withColumn(
-        "inside_before", (F.col("odd_before_in_chunk") + F.col("carry_odd")) % 2 == 1
-    ).withColumn(
-        "inside_after", (F.col("odd_before_in_chunk") + F.col("carry_odd") + F.col("odd")) % 2 == 1
+        "inside", (F.col("carried") + F.coalesce(F.sum("odd").over(before), F.lit(0))) % 2 == 1
     )
-    starts = ~F.col("inside_before")
-    single = scan.where(starts & ~F.col("inside_after") & (F.col("line") != ""))
-    single_records = single.select("file", "line_no", F.col("line").alias("record"))
-
-    multi = scan.where(~(starts & ~F.col("inside_after")))
-    # Within the lines of multi-line records, a record's first line is the last start at or
-    # before each line. The running max again spans chunks, so carry it the same way.
-    multi = multi.withColumn("start_no", F.when(starts, F.col("line_no")))
     upto = Window.partitionBy("file", "chunk").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, 0
     )
-    multi = multi.withColumn("local_start", F.max("start_no").over(upto))
-    multi_chunks = multi.groupBy("file", "chunk").agg(F.max("start_no").alias("chunk_start"))
-    multi_chunks = multi_chunks.withColumn(
-        "carry_start", F.max("chunk_start").over(earlier_chunks)
+    # Lines before the first start of a chunk belong to a record of an earlier one: start NULL.
+    scan = scan.withColumn("start", F.max(F.when(~F.col("inside"), F.col("line_no"))).over(upto))
+    part = F.struct("line_no", "line")
+    parts = scan.groupBy("file", "chunk", "start").agg(
+        F.array_sort(F.collect_list(part)).alias("lines"),
+        (F.sum("odd") % 2 == 1).alias("odd"),
     )
-    multi = multi.join(
-        F.broadcast(multi_chunks.select("file", "chunk", "carry_start")), ["file", "chunk"], "left"
-    ).withColumn("record_no", F.coalesce("local_start", "carry_start"))
-    multi_records = (
-        multi.where(F.col("record_no").isNotNull())
-        .groupBy("file", "record_no")
-        .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
-        .select(
-            "file",
-            F.col("record_no").alias("line_no"),
-            F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("record"),
-        )
+    text = F.array_join(F.transform("lines", lambda line: line["line"]), "\n")
+    parts = parts.select("file", "chunk", "start", "odd", text.alias("record"))
+    # A part with an even number of quotes is a whole record; the others lack an end or a start.
+    whole = parts.where("start IS NOT NULL AND NOT odd").select(
+        "file", F.col("start").alias("line_no"), "record"
+    )
+    return whole.unionByName(_joined_parts(parts.where("start IS NULL OR odd"))).where("record != ''")
+
+
+def _joined_parts(parts: DataFrame) -> DataFrame:
+    """Records that lie across chunks, from at most two parts of each chunk."""
+    upto = Window.partitionBy("file").orderBy("chunk", F.col("start").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    parts = parts.withColumn("part", F.coalesce("start", F.lit(0)))
+    # Which record a part belongs to is found without its text.
+    owners = parts.select("file", "chunk", "part", F.max("start").over(upto).alias("line_no"))
+    found = parts.join(owners, ["file", "chunk", "part"])
+    return found.groupBy("file", "line_no").agg(
+        F.array_sort(F.collect_list(F.struct("chunk", "record"))).alias("parts")
+    ).select(
+        "file", "line_no",
+        F.array_join(F.transform("parts", lambda part: part["record"]), "\n").alias("record"),
     )
-    return single_records.unionByName(multi_records)
 
 
 def split_fields(record: Column) -> Column:

@@ -38,14 +38,13 @@ XML_FILES = {
 }
 
 RECORD_LINE = r"^\s*<row\s"
-# A tab followed by an odd number of double quotes up to the end of the line lies inside a
-# quoted attribute value.
-TAB_IN_VALUE = r'\t(?=[^"]*"(?:[^"]*"[^"]*")*[^"]*$)'
-# One self-closing element and nothing else: '<' cannot occur inside an attribute value, so a
-# second '<' means a second element or broken markup.
-ONE_ELEMENT = r"^\s*<row\s[^<]*/>\s*$"
+# A value in either kind of quotes; a '<' cannot stand in it.
+VALUE = r"""(?:"[^"<]*+"|'[^'<]*+')"""
+NAME = r"""[^\s=<>"'/]++"""
+# One self-closing element, attribute by attribute, and nothing else on the line.
+ONE_ELEMENT = rf"^\s*<row(?:\s++{NAME}\s*+=\s*+{VALUE})*+\s*+/>\s*$"
 # One attribute: its name, then its quoted value.
-ATTRIBUTE = r"""([A-Za-z_:][-\w.:]*)\s*=\s*("[^"]*"|'[^']*')"""
+ATTRIBUTE = rf"({NAME})\s*+=\s*+({VALUE})"
 CORRUPT = "_corrupt_record"
 XML_OPTIONS = {
     "rowTag": "row",
@@ -81,6 +80,25 @@ def _text_schema(target: StructType) -> StructType:
     return StructType(fields + [StructField(CORRUPT, StringType())])
 
 
+def _with_white_space(line: Column) -> Column:
+    """The element with tabs and carriage returns in its values written as references.
+
+    XML turns both into spaces where they stand literally in a value. Only lines that hold one
+    pay for taking the element apart.
+    """
+    names = F.regexp_extract_all(line, F.lit(ATTRIBUTE), 1)
+    values = F.regexp_extract_all(line, F.lit(ATTRIBUTE), 2)
+
+    def written(attribute: Column) -> Column:
+        value = F.replace(attribute["v"], F.lit("\t"), F.lit("&#9;"))
+        return F.concat(attribute["n"], F.lit("="), F.replace(value, F.lit("\r"), F.lit("&#13;")))
+
+    attributes = F.transform(F.arrays_zip(names.alias("n"), values.alias("v")), written)
+    rebuilt = F.concat(F.lit("<row "), F.array_join(attributes, " "), F.lit(" />"))
+    needed = (line.contains("\t") | line.contains("\r")) & line.rlike(ONE_ELEMENT)
+    return F.when(needed, rebuilt).otherwise(line)
+
+
 def parse_record_lines(lines: DataFrame, target: StructType) -> DataFrame:
     """Classify and parse dump lines.
 
@@ -90,12 +108,7 @@ def parse_record_lines(lines: DataFrame, target: StructType) -> DataFrame:
     """
     text_schema = _text_schema(target)
     records = record_lines(lines)
-    # XML turns a literal tab inside an attribute value into a space; written as a character
-    # reference it survives. Only lines holding a tab pay for the pattern.
-    source = F.when(
-        F.col("line").contains("\t"),
-        F.regexp_replace(F.col("line"), F.lit(TAB_IN_VALUE), F.lit("&#9;")),
-    ).otherwise(F.col("line"))
+    source = _with_white_space(F.col("line"))
     parsed = records.select(
         "file",
         "line_no",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,3 +88,54 @@ def test_tabs_survive_in_text_that_looks_like_an_attribute(spark):
     line = '  <row Id="1" PostId="2" Text="the score = 3\tb" />'
     lines = spark.createDataFrame([("Comments-000.xml", 3, line)], "file string, line_no bigint, line string")
     assert parse_record_lines(lines, schemas.schema("comments")).first()["text"] == "the score = 3\tb"
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        '<row Id="1" Text="a" /> junk />',
+        '<row Id="1" Text="a" /> <!-- done -->',
+        '<row Id="1" Text="a">',
+        '<row Id="1"Text="a" />',
+        '<row Id="1" Text=a />',
+        '<row Id="1" Text="a\' />',
+        '<row Id="1" Text="a" Text=\'b\' />',
+        '<row Id="1" Text="a & b" />',
+        '<row Id="1" Text="a" / >',
+    ],
+)
+def test_anything_but_one_whole_element_is_a_reject(spark, line):
+    from quarry.sources.xml_dump import parse_record_lines
+
+    lines = spark.createDataFrame([("Comments.xml", 1, line)], schemas.DUMP_LINES_DDL)
+    row = parse_record_lines(lines, schemas.schema("comments")).first()
+    assert (row["ok"], row["line"], row["id"]) == (False, line, None)
+
+
+@pytest.mark.parametrize(
+    ("attribute", "text"),
+    [
+        ("Text='a\tb'", "a\tb"),
+        ("Text=\"a\tb\" UserDisplayName='\"'", "a\tb"),
+        ("Text='say \"hi\"\tnow'", 'say "hi"\tnow'),
+        ("Text='x=\"1\"\ty'", 'x="1"\ty'),
+        ('Text="a\rb\r\tc"', "a\rb\r\tc"),
+        ('Text\t=\t" a&#xA;&lt;b&gt;\t "', " a\n<b>\t "),
+        ('text="no\tt"\tText="yes\t"', "yes\t"),
+    ],
+)
+def test_white_space_in_values_is_kept(spark, attribute, text):
+    from quarry.sources.xml_dump import parse_record_lines
+
+    line = f'\t<row\tId="1"\t{attribute}\t/>\r'
+    lines = spark.createDataFrame([("Comments.xml", 1, line)], schemas.DUMP_LINES_DDL)
+    row = parse_record_lines(lines, schemas.schema("comments")).first()
+    assert (row["ok"], row["id"], row["text"]) == (True, 1, text)
+
+
+def test_csv_text_is_shuffled_once(spark):
+    found = queries.csv_line_parse(spark, data_dir("sf0.001"))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffled = re.findall(r"(?<!Reused)Exchange hashpartitioning.*\n.*Project \[.*\bline#", plan)
+    assert len(shuffled) == 1
