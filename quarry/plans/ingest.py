@@ -44,7 +44,11 @@ class Ingested:
 
 def ingest_xml(spark: SparkSession, lines: DataFrame, entity: str, out_dir: str) -> Ingested:
     """Parse an entity's XML lines once and stage the typed rows and the rejects as Parquet."""
-    parsed = parse_entity_lines(lines, entity)
+    return stage_parsed(spark, parse_entity_lines(lines, entity), entity, out_dir)
+
+
+def stage_parsed(spark: SparkSession, parsed: DataFrame, entity: str, out_dir: str) -> Ingested:
+    """Write parsed record lines, good ones and rejects side by side, in one pass."""
     staged = parsed.select(
         F.when(F.col("ok"), F.lit("good")).otherwise(F.lit("reject")).alias("status"),
         "file",

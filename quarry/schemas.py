@@ -45,6 +45,13 @@ POST_HISTORY_DDL = (
     "revision_guid string, user_id bigint, user_display_name string, comment string, text string"
 )
 
+VOTES_DDL = "id bigint, post_id bigint, vote_type_id bigint, creation_date timestamp_ntz"
+
+POST_LINKS_DDL = (
+    "id bigint, creation_date timestamp_ntz, post_id bigint, related_post_id bigint, "
+    "link_type_id bigint"
+)
+
 QUESTION_EXTRACT_DDL = (
     "id bigint, post_type_id bigint, title string, comment_count bigint, score bigint"
 )
@@ -59,6 +66,8 @@ ENTITY_DDL = {
     "tags": TAGS_DDL,
     "post_tags": POST_TAGS_DDL,
     "post_history": POST_HISTORY_DDL,
+    "votes": VOTES_DDL,
+    "post_links": POST_LINKS_DDL,
     "dump_lines": DUMP_LINES_DDL,
 }
 

@@ -17,19 +17,25 @@ from quarry.schemas import schema
 from quarry.sources.xml_dump import good_records, parse_record_lines, rejected_lines
 
 
-def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
+def _text_lines(spark: SparkSession, path: str) -> DataFrame:
+    # Only a line feed ends a line; by default a carriage return within one would, too.
+    return spark.read.option("lineSep", "\n").text(path)
+
+
+def read_dump_lines(spark: SparkSession, path: str, full_path: bool = False) -> DataFrame:
     """Every line of the text files under ``path`` as ``file, line_no, line``.
 
-    ``file`` is the file name without folders; ``line_no`` counts from 1 within each file.
+    ``file`` is the file name, with its folders if ``full_path`` is set (files of the same name in
+    several folders need it); ``line_no`` counts from 1 within each file.
     Line ends (``\\n``, ``\\r\\n``) are removed; so is a byte-order mark at the
     start of a file (Hadoop's line reader skips it).
     """
-    raw = spark.read.text(path).select(
+    raw = _text_lines(spark, path).select(
         F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_path" if full_path else "_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line"),
+        F.regexp_replace("value", "\r$", "").alias("line"),
     )
     blocks = raw.groupBy("path", "block").agg(
         F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("lines")
@@ -67,3 +73,15 @@ def read_xml_dump(spark: SparkSession, path: str, entity: str) -> tuple[DataFram
     """
     parsed = parse_record_lines(read_dump_lines(spark, path), schema(entity))
     return good_records(parsed, entity), rejected_lines(parsed)
+
+
+def read_unnumbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_dump_lines`, with full paths and no line numbers (NULL).
+
+    Lines that are parsed one by one need none, and nothing is joined or shuffled for them.
+    """
+    return _text_lines(spark, path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("value").alias("line"),
+    )
