@@ -31,9 +31,11 @@ def latest_version(
     """
     keys = [key] if isinstance(key, str) else list(key)
     columns = list(columns or df.columns)
-    winner = F.max_by(F.struct(*columns), F.struct(*[F.col(c) for c in order]))
+    others = [c for c in columns if c not in keys] or keys
+    winner = F.max_by(F.struct(*others), F.struct(*[F.col(c) for c in order]))
+    # Keys come from the grouping, so that Spark knows the result to be partitioned by them.
     return df.groupBy(*keys).agg(winner.alias("_row")).select(
-        *[F.col("_row")[c].alias(c) for c in columns]
+        *[F.col(c) if c in keys else F.col("_row")[c].alias(c) for c in columns]
     )
 
 

@@ -98,3 +98,44 @@ SELECT post_history_type_id, CAST(year AS INTEGER) AS year, count(*) AS events,
 FROM (SELECT DISTINCT id, post_history_type_id, year(creation_date) AS year, user_id FROM post_history)
 GROUP BY post_history_type_id, year
 """
+
+
+# Revision types that set a post's title, body and tags: the first version, an edit, a rollback.
+TEXT_TYPES = {"title": (1, 4, 7), "body": (2, 5, 8), "tags": (3, 6, 9)}
+
+
+def posts_as_of(post_history: DataFrame, until: str) -> DataFrame:
+    """Every post's title, body and tags as they stood at ``until``, from the revision history.
+
+    Of each of the three, the latest dated event before that time wins, of several the one with the
+    greatest id; a part that no event has set is NULL. ``changed_at`` is the time of the last of
+    these events. Winners are chosen in each task before the shuffle, so older texts stay behind.
+    """
+    kind, parts = F.col("post_history_type_id"), []
+    events = post_history.where(
+        kind.isin(*[t for types in TEXT_TYPES.values() for t in types])
+        & F.col("text").isNotNull()
+        & (F.col("creation_date") < F.lit(until).cast("timestamp_ntz"))
+    )
+    for name, types in TEXT_TYPES.items():
+        order = F.when(kind.isin(*types), F.struct("creation_date", "id"))
+        parts.append(F.max_by("text", order).alias(name))
+    return events.groupBy("post_id").agg(*parts, F.max("creation_date").alias("changed_at"))
+
+
+POSTS_AS_OF_SQL = """
+WITH events AS (
+  SELECT DISTINCT id, post_id, creation_date, text,
+    CASE WHEN post_history_type_id IN (1, 4, 7) THEN 1
+         WHEN post_history_type_id IN (2, 5, 8) THEN 2 ELSE 3 END AS part
+  FROM post_history
+  WHERE post_history_type_id BETWEEN 1 AND 9 AND text IS NOT NULL
+    AND creation_date < TIMESTAMP '2016-12-01'
+), winners AS (
+  SELECT * FROM events
+  QUALIFY row_number() OVER (PARTITION BY post_id, part ORDER BY creation_date DESC, id DESC) = 1
+)
+SELECT post_id, max(text) FILTER (part = 1) AS title, max(text) FILTER (part = 2) AS body,
+  max(text) FILTER (part = 3) AS tags, max(creation_date) AS changed_at
+FROM winners GROUP BY post_id
+"""

@@ -8,11 +8,12 @@ per tag combines map-side. Tag names are attached last, to one row per tag.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.ordering import desc_last, top
 from quarry.functions.time import ntz
+from quarry.operators.latest import latest_posts
 
 QUESTION = 1
 
@@ -138,3 +139,49 @@ SELECT t.id AS tag_id, t.tag_name, t.count AS stored_count,
 FROM tags t LEFT JOIN (SELECT tag_id, count(DISTINCT post_id) AS n FROM post_tags GROUP BY tag_id) l
   ON l.tag_id = t.id
 """
+
+
+def tag_top_answerers(
+    posts: DataFrame, post_tags: DataFrame, tags: DataFrame, n: int = 20
+) -> DataFrame:
+    """For each tag, the ``n`` users whose answers earned the highest total score.
+
+    An answer belongs to every tag of its question, once per tag. Ties are broken by the number of
+    answers, then by user id. Scores are summed per question and user before they meet the tags,
+    and each task keeps no more than ``n`` users of a tag for the final ranking.
+    """
+    answers = latest_posts(posts, "id", "post_type_id", "parent_id", "owner_user_id", "score").where(
+        "post_type_id = 2 AND owner_user_id IS NOT NULL AND parent_id IS NOT NULL"
+    )
+    earned = answers.groupBy(F.col("parent_id").alias("post_id"), "owner_user_id").agg(
+        F.count("*").alias("answers"), F.sum("score").alias("total_score")
+    )
+    totals = (
+        earned.join(post_tags.select("post_id", "tag_id").distinct(), "post_id")
+        .groupBy("tag_id", F.col("owner_user_id").alias("user_id"))
+        .agg(F.sum("answers").alias("answers"), F.sum("total_score").alias("total_score"))
+    )
+    best = Window.partitionBy("tag_id").orderBy(F.desc("total_score"), F.desc("answers"), "user_id")
+    ranked = totals.withColumn("position", F.row_number().over(best)).where(F.col("position") <= n)
+    names = tags.select(F.col("id").alias("tag_id"), "tag_name")
+    return ranked.join(names, "tag_id").select(
+        "tag_id", "tag_name", F.col("position").cast("bigint").alias("position"), "user_id",
+        "answers", "total_score",
+    )
+
+
+TAG_TOP_ANSWERERS_SQL = """
+WITH latest AS (
+  SELECT id, arg_max(struct_pack(t := post_type_id, q := parent_id, u := owner_user_id, s := score),
+    (coalesce(last_activity_date, TIMESTAMP '0001-01-01'), score, coalesce(view_count, -1))) AS p
+  FROM posts GROUP BY id
+), totals AS (
+  SELECT tag_id, p.u AS user_id, count(*) AS answers, sum(p.s) AS total_score
+  FROM latest JOIN (SELECT DISTINCT post_id, tag_id FROM post_tags) ON post_id = p.q
+  WHERE p.t = 2 AND p.u IS NOT NULL GROUP BY ALL
+)
+SELECT tag_id, tag_name, row_number() OVER (
+    PARTITION BY tag_id ORDER BY total_score DESC, answers DESC, user_id) AS position,
+  user_id, answers, total_score
+FROM totals JOIN tags ON tags.id = tag_id QUALIFY position <= 20
+"""

@@ -15,6 +15,7 @@ from quarry.operators.latest import upsert_latest
 from quarry.operators.sessions import commenter_sessions as _commenter_sessions
 from quarry.streaming import jobs as streams
 from quarry.plans import (
+    activity,
     approx,
     audits,
     badges,
@@ -25,7 +26,10 @@ from quarry.plans import (
     ingest,
     posts,
     reports,
+    search,
+    snapshot,
     tags,
+    threads,
     users,
 )
 from quarry.session import new_output_dir
@@ -434,6 +438,53 @@ def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ---- derived tables --------------------------------------------------------------------------
+
+
+def clean_snapshot_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a consistent snapshot of all nine tables; returns what each kept and lost."""
+    out = new_output_dir(spark, "clean_snapshot_build")
+    tables = {name: _t(spark, data_dir, name) for name in snapshot.REQUIRED}
+    return snapshot.build_snapshot(spark, tables, out)
+
+
+def question_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every question with its answers and comments as one document; returns them."""
+    out = new_output_dir(spark, "question_threads")
+    write_parquet(
+        threads.question_threads(_t(spark, data_dir, "posts"), _t(spark, data_dir, "comments")), out
+    )
+    return spark.read.parquet(out)
+
+
+def question_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the word index over all questions; returns its rows."""
+    out = new_output_dir(spark, "question_search_index")
+    search.write_index(search.question_words(_t(spark, data_dir, "posts")), out)
+    return search.read_index(spark, out)
+
+
+def posts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all posts as they stood on 1 December 2016; returns the table."""
+    out = new_output_dir(spark, "posts_as_of")
+    write_parquet(history.posts_as_of(_t(spark, data_dir, "post_history"), "2016-12-01"), out)
+    return spark.read.parquet(out)
+
+
+def site_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ups, posts, comments and active users per day, month, year and in total."""
+    return activity.site_activity_report(
+        _t(spark, data_dir, "users"), _t(spark, data_dir, "posts"), _t(spark, data_dir, "comments")
+    )
+
+
+def tag_top_answerers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each tag, the 20 users whose answers earned the highest total score."""
+    return tags.tag_top_answerers(
+        _t(spark, data_dir, "posts"), _t(spark, data_dir, "post_tags"), _t(spark, data_dir, "tags")
+    )
+
+
 # ---- streams and sessions --------------------------------------------------------------------
 
 

@@ -17,7 +17,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-TABLES = ("users", "badges", "posts", "comments", "tags", "post_tags", "post_history", "dump_lines")
+TABLES = ("users", "badges", "posts", "comments", "tags", "post_tags", "post_history",
+          "votes", "post_links", "dump_lines")
 
 
 def data_dir(name: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from quarry import queries as q
-from quarry.plans import audits, badges, comments, history, posts, tags, users
+from quarry.plans import activity, audits, badges, comments, history, posts, search, tags, users
 from tests.conftest import available_dumps, data_dir, duck, normalise, rows_of, sort_key
 
 # (query function, reference SQL, whether row order is part of the result)
@@ -68,6 +68,10 @@ CASES = {
     "user_reputation_bands": (q.user_reputation_bands, users.USER_REPUTATION_BANDS_SQL, True),
     "answerer_acceptance": (q.answerer_acceptance, posts.ANSWERER_ACCEPTANCE_SQL, False),
     "question_funnel_per_year": (q.question_funnel_per_year, posts.QUESTION_FUNNEL_PER_YEAR_SQL, True),
+    "question_search_index": (q.question_search_index, search.QUESTION_WORDS_SQL, False),
+    "posts_as_of": (q.posts_as_of, history.POSTS_AS_OF_SQL, False),
+    "site_activity_report": (q.site_activity_report, activity.SITE_ACTIVITY_REPORT_SQL, False),
+    "tag_top_answerers": (q.tag_top_answerers, tags.TAG_TOP_ANSWERERS_SQL, False),
 }
 
 DUMPS = available_dumps("sf0.01", "odd")
