@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.operators.latest import upsert_latest
 from quarry.operators.sessions import commenter_sessions as _commenter_sessions
 from quarry.streaming import jobs as streams
+from quarry.streaming import notifications
 from quarry.plans import (
     activity,
     approx,
@@ -34,7 +35,7 @@ from quarry.plans import (
 )
 from quarry.session import new_output_dir
 from quarry.sinks import write_parquet
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, table_path
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -486,45 +487,70 @@ def tag_top_answerers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- streams and sessions --------------------------------------------------------------------
+#
+# A stream keeps its progress and results in ``state_dir``. Given the folder of an earlier run, it
+# goes on where that one stopped; without one, it starts anew in a folder of its own.
 
 
-def comments_stream_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def comments_stream_post_counts(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Stream the comments table through running per-post counts; returns the final counts."""
-    out = new_output_dir(spark, "comments_stream_post_counts")
+    out = state_dir or new_output_dir(spark, "comments_stream_post_counts")
     return streams.comments_stream_post_counts(spark, data_dir, out, "comments.parquet")
 
 
-def questions_stream_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def questions_stream_daily(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Stream the posts table through daily question counts; returns the final counts."""
-    out = new_output_dir(spark, "questions_stream_daily")
+    out = state_dir or new_output_dir(spark, "questions_stream_daily")
     return streams.questions_stream_daily(spark, data_dir, out, "posts.parquet")
 
 
-def badges_stream_daily_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def badges_stream_daily_class(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Stream the badges table through daily per-class award counts; returns the final counts."""
-    out = new_output_dir(spark, "badges_stream_daily_class")
+    out = state_dir or new_output_dir(spark, "badges_stream_daily_class")
     return streams.badges_stream_daily_class(spark, data_dir, out, "badges.parquet")
 
 
-def post_history_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_history_stream_dedup(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Stream revision events into a table holding each event id once; returns the table."""
-    out = new_output_dir(spark, "post_history_stream_dedup")
+    out = state_dir or new_output_dir(spark, "post_history_stream_dedup")
     return streams.post_history_stream_dedup(spark, data_dir, out, "post_history.parquet")
 
 
-def posts_stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def posts_stream_ingest_restart(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Stream the posts XML dump lines into a typed table (rejects beside it); returns the table."""
-    out = new_output_dir(spark, "posts_stream_ingest_restart")
+    out = state_dir or new_output_dir(spark, "posts_stream_ingest_restart")
     table, _ = streams.posts_stream_ingest(spark, data_dir, out, "dump_lines.parquet")
     return table
 
 
-def commenter_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def commenter_sessions_stream(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Stream the comments table through per-day session state; returns the current sessions."""
-    out = new_output_dir(spark, "commenter_sessions_stream")
+    out = state_dir or new_output_dir(spark, "commenter_sessions_stream")
     return streams.commenter_sessions_stream(spark, data_dir, out, "comments.parquet")
 
 
+def comment_notifications_stream(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
+    """Stream comments and posts, notifying post owners of comments by others; returns them all."""
+    out = state_dir or new_output_dir(spark, "comment_notifications_stream")
+    return notifications.comment_notifications_stream(
+        spark, table_path(data_dir, "comments"), table_path(data_dir, "posts"), out
+    )
+
+
 def commenter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commenting sessions split by more than 30 minutes of silence."""
     return _commenter_sessions(_t(spark, data_dir, "comments"))

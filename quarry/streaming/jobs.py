@@ -21,14 +21,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from quarry.functions.time import floor_div, micros_between, ntz
@@ -39,35 +34,36 @@ from quarry.sources.xml_dump import XML_FILES, file_matches, parse_record_lines
 
 QUESTION = 1
 
-# The per-key state functions below run in Python workers. They are shipped by value, so the
-# executors need pandas but not this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether a table is a folder of part files, which a filter on file names would not match."""
-    if "*" in path:
-        return False
-    first = spark.read.parquet(path).select("_metadata.file_path").first()
-    return first is not None and first[0].rsplit("/", 2)[-2] == path.rsplit("/", 1)[-1]
+def arriving(path: str) -> str:
+    """``path`` as a pattern, which a stream may watch before anything is there.
+
+    It matches one file of that name as well as a folder of part files, sub-folders included.
+    """
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return path if any(c in name for c in "*?[{") else f"{folder}/{{{name}}}"
 
 
 def stream_source(
     spark: SparkSession,
     source_dir: str,
     table_schema: StructType,
-    file_glob: str | None = None,
+    name: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet files arriving in ``source_dir`` (optionally only names matching ``file_glob``)."""
-    reader = spark.readStream.schema(table_schema)
-    if file_glob is not None and _is_folder(spark, f"{source_dir.rstrip('/')}/{file_glob}"):
-        source_dir, file_glob = f"{source_dir.rstrip('/')}/{file_glob}", None
-    if file_glob is not None:
-        reader = reader.option("pathGlobFilter", file_glob)
+    """Parquet files arriving in ``source_dir``, or in the table ``name`` there."""
+    # Names of sub-folders are not columns; all columns are in the files.
+    reader = spark.readStream.schema(table_schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(arriving(f"{source_dir.rstrip('/')}/{name}" if name else source_dir))
+
+
+def _open_changelog(spark: SparkSession, out_dir: str, log_schema: StructType) -> None:
+    """Start the log with an empty entry, so that it can be read before the first micro-batch."""
+    empty = spark.createDataFrame([], log_schema)
+    empty.write.mode("ignore").parquet(f"{out_dir}/changes/batch_id=-1")
 
 
 def _changelog_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
@@ -84,6 +80,7 @@ def _run(writer) -> None:
 
 def run_counts(aggregated: DataFrame, out_dir: str) -> None:
     """Run a streaming aggregate until caught up, logging changed rows per micro-batch."""
+    _open_changelog(aggregated.sparkSession, out_dir, aggregated.schema)
     _run(
         aggregated.writeStream.outputMode("update")
         .foreachBatch(_changelog_writer(out_dir))
@@ -156,78 +153,67 @@ def comments_stream_post_counts(
     spark: SparkSession,
     source_dir: str,
     out_dir: str,
-    file_glob: str | None = None,
+    name: str | None = None,
     max_files_per_trigger: int | None = None,
     compact_every: int = 64,
 ) -> DataFrame:
     """Running comment counts per post over comments arriving as a stream."""
-    comments = stream_source(spark, source_dir, schema("comments"), file_glob, max_files_per_trigger)
+    comments = stream_source(spark, source_dir, schema("comments"), name, max_files_per_trigger)
     counts = comments.groupBy("post_id").agg(F.count(F.lit(1)).alias("comment_count"))
     run_counts(counts, out_dir)
     return current_counts(spark, out_dir, ["post_id"], compact_every).select("post_id", "comment_count")
 
 
-def _first_arrival(key, batches, state):
-    """Emit a question id once, with the day of its earliest-arriving row.
-
-    Rows of one id within a micro-batch are ordered by arrival position (file modification
-    time, file path, row within the file); ids already seen in an earlier micro-batch emit
-    nothing. A group holds the few rows of one id, so a plain minimum beats sorting a frame.
-    """
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    first = None
-    for batch in batches:
-        for row in zip(batch["arrived"], batch["path"], batch["row"], batch["day"]):
-            if first is None or row[:3] < first[:3]:
-                first = row
-    state.update((True,))
-    yield pd.DataFrame({"id": [key[0]], "day": [first[3]]})
-
-
 def questions_stream_daily(
     spark: SparkSession,
     source_dir: str,
     out_dir: str,
-    file_glob: str | None = None,
+    name: str | None = None,
     max_files_per_trigger: int | None = None,
     compact_every: int = 64,
 ) -> DataFrame:
     """Questions per calendar day; an id counts once, on the day of its first arriving row.
 
-    Spark's streaming de-duplication keeps some row of a key, not necessarily the first to
-    arrive when one micro-batch holds several rows of it in different partitions. Here each row
-    carries its arrival position and a per-id state keeps the earliest row's day; only the id's
-    first micro-batch emits it, and a running count per day follows in the same query.
+    Spark's streaming de-duplication keeps some row of a key, not necessarily the first to arrive
+    when one micro-batch holds several. Here every micro-batch logs the first row of each of its
+    ids, in the order of arrival (file time, path, row), and of several micro-batches the earliest
+    one counts.
     """
-    posts = stream_source(spark, source_dir, schema("posts"), file_glob, max_files_per_trigger)
-    questions = posts.where(F.col("post_type_id") == QUESTION).select(
-        "id",
-        F.to_date("creation_date").alias("day"),
+    posts = stream_source(spark, source_dir, schema("posts"), name, max_files_per_trigger)
+    arrival = F.struct(
         F.col("_metadata.file_modification_time").alias("arrived"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.row_index").alias("row"),
     )
-    firsts = questions.groupBy("id").applyInPandasWithState(
-        _first_arrival, "id bigint, day date", "seen boolean", "append", GroupStateTimeout.NoTimeout
+    questions = posts.where(F.col("post_type_id") == QUESTION).select(
+        "id", F.to_date("creation_date").alias("day"), arrival.alias("arrival")
+    )
+    _open_changelog(spark, out_dir, StructType.fromDDL("id bigint, day date"))
+    write = _changelog_writer(out_dir)
+
+    def log_firsts(batch: DataFrame, batch_id: int) -> None:
+        write(batch.groupBy("id").agg(F.min_by("day", "arrival").alias("day")), batch_id)
+
+    _run(
+        questions.writeStream.foreachBatch(log_firsts).option(
+            "checkpointLocation", f"{out_dir}/_checkpoint"
+        )
     )
-    daily = firsts.groupBy("day").agg(F.count(F.lit(1)).alias("question_count"))
-    run_counts(daily, out_dir)
-    return current_counts(spark, out_dir, ["day"], compact_every).select("day", "question_count")
+    log = spark.read.parquet(f"{out_dir}/changes")
+    firsts = log.groupBy("id").agg(F.min_by("day", "batch_id").alias("day"))
+    return firsts.groupBy("day").agg(F.count(F.lit(1)).alias("question_count"))
 
 
 def badges_stream_daily_class(
     spark: SparkSession,
     source_dir: str,
     out_dir: str,
-    file_glob: str | None = None,
+    name: str | None = None,
     max_files_per_trigger: int | None = None,
     compact_every: int = 64,
 ) -> DataFrame:
     """Distinct awards per calendar day and class over badges arriving as a stream."""
-    badges = stream_source(spark, source_dir, schema("badges"), file_glob, max_files_per_trigger)
+    badges = stream_source(spark, source_dir, schema("badges"), name, max_files_per_trigger)
     daily = (
         badges.dropDuplicates(["id"])
         .groupBy(F.to_date("date").alias("day"), "class")
@@ -241,12 +227,12 @@ def post_history_stream_dedup(
     spark: SparkSession,
     source_dir: str,
     out_dir: str,
-    file_glob: str | None = None,
+    name: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append revision events to a Parquet table, each event id once across restarts."""
     history = stream_source(
-        spark, source_dir, schema("post_history"), file_glob, max_files_per_trigger
+        spark, source_dir, schema("post_history"), name, max_files_per_trigger
     )
     _run(
         history.dropDuplicates(["id"])
@@ -262,7 +248,7 @@ def posts_stream_ingest(
     spark: SparkSession,
     source_dir: str,
     out_dir: str,
-    file_glob: str | None = None,
+    name: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Ingest posts XML dump lines arriving as a stream into a typed table and a rejects table.
@@ -275,7 +261,7 @@ def posts_stream_ingest(
         spark,
         source_dir,
         StructType.fromDDL("file string, line_no bigint, line string"),
-        file_glob,
+        name,
         max_files_per_trigger,
     )
     parsed = parse_record_lines(
@@ -304,78 +290,53 @@ def posts_stream_ingest(
 DAY_MICROS = 86_400 * 1_000_000
 
 
-def _day_session_merger(gap_micros: int):
-    """Per (user, day): fold arriving comments, late ones included, into that day's sessions.
-
-    The state holds the day's partial sessions (start, end, comment count) and the comment ids
-    already counted, both bounded by one user's activity in one day. Every change emits the
-    day's full list of partial sessions, which replaces the previous one downstream.
-    """
+def _sessions_of(times: Column, gap_micros: int) -> Column:
+    """``start_micros, end_micros, comments`` of each run of times without a longer gap."""
+    ordered = F.array_sort(times)
+    starts = F.filter(
+        F.sequence(F.lit(0), F.size(ordered) - 1),
+        lambda i: (i == 0) | (F.get(ordered, i) - F.get(ordered, i - 1) > gap_micros),
+    )
 
-    def merge(key, batches, state):
-        if state.exists:
-            starts, ends, counts, seen = state.get
-            intervals = list(zip(starts, ends, counts))
-            seen = set(seen)
-        else:
-            intervals, seen = [], set()
-        for batch in batches:
-            for comment_id, t in zip(batch["id"].tolist(), batch["t"].tolist()):
-                if comment_id not in seen:
-                    seen.add(comment_id)
-                    intervals.append((t, t, 1))
-        intervals.sort()
-        merged: list[tuple[int, int, int]] = []
-        for start, end, count in intervals:
-            if merged and start - merged[-1][1] <= gap_micros:
-                first, last, total = merged[-1]
-                merged[-1] = (first, max(last, end), total + count)
-            else:
-                merged.append((start, end, count))
-        state.update(
-            ([m[0] for m in merged], [m[1] for m in merged], [m[2] for m in merged], sorted(seen))
-        )
-        yield pd.DataFrame(
-            {
-                "user_id": [key[0]] * len(merged),
-                "bucket": [key[1]] * len(merged),
-                "start_micros": [m[0] for m in merged],
-                "end_micros": [m[1] for m in merged],
-                "comments": [m[2] for m in merged],
-            }
+    def session(start: Column, number: Column) -> Column:
+        stop = F.coalesce(F.get(starts, number + 1), F.size(ordered))
+        return F.struct(
+            F.get(ordered, start).alias("start_micros"),
+            F.get(ordered, stop - 1).alias("end_micros"),
+            (stop - start).cast("bigint").alias("comments"),
         )
 
-    return merge
+    return F.transform(starts, session)
 
 
 def commenter_sessions_stream(
     spark: SparkSession,
     source_dir: str,
     out_dir: str,
-    file_glob: str | None = None,
+    name: str | None = None,
     max_files_per_trigger: int | None = None,
     gap_seconds: int = 1800,
     compact_every: int = 64,
 ) -> DataFrame:
     """Commenting sessions kept up to date while comments arrive, late ones included.
 
-    The stream keeps, per user and day, the day's partial sessions; a late comment joins,
-    extends or bridges them. The current sessions stitch each user's partial sessions across
+    The stream keeps, per user and day, the times of that day's comments, and logs the day's
+    partial sessions when they change; a late comment joins, extends or bridges them. The current sessions stitch each user's partial sessions across
     day boundaries, by the same rule, with the skew-safe batch sessionizer, so the result
     equals sessionizing all comments at once. Returns ``user_id, session_start, session_end,
     comment_count``.
     """
-    comments = stream_source(spark, source_dir, schema("comments"), file_glob, max_files_per_trigger)
+    comments = stream_source(spark, source_dir, schema("comments"), name, max_files_per_trigger)
     events = comments.where(
         F.col("user_id").isNotNull() & F.col("creation_date").isNotNull()
     ).select("user_id", "id", micros_between(ntz(EPOCH), F.col("creation_date")).alias("t"))
     events = events.withColumn("bucket", floor_div(F.col("t"), DAY_MICROS).cast("bigint"))
-    partials = events.groupBy("user_id", "bucket").applyInPandasWithState(
-        _day_session_merger(gap_seconds * 1_000_000),
-        "user_id bigint, bucket bigint, start_micros bigint, end_micros bigint, comments bigint",
-        "starts array<bigint>, ends array<bigint>, counts array<bigint>, seen array<bigint>",
-        "update",
-        GroupStateTimeout.NoTimeout,
+    days = events.dropDuplicates(["id"]).groupBy("user_id", "bucket").agg(
+        F.collect_list("t").alias("times")
+    )
+    # Sessions are found when a day is written, once for every changed day.
+    partials = days.select(
+        "user_id", "bucket", F.inline(_sessions_of(F.col("times"), gap_seconds * 1_000_000))
     )
     run_counts(partials, out_dir)
     current = _current_groups(spark, out_dir, ["user_id", "bucket"], compact_every)

@@ -6,6 +6,7 @@ import pytest
 
 from quarry import queries as q
 from quarry.plans import activity, audits, badges, comments, history, posts, search, tags, users
+from quarry.streaming import notifications
 from tests.conftest import available_dumps, data_dir, duck, normalise, rows_of, sort_key
 
 # (query function, reference SQL, whether row order is part of the result)
@@ -68,6 +69,8 @@ CASES = {
     "user_reputation_bands": (q.user_reputation_bands, users.USER_REPUTATION_BANDS_SQL, True),
     "answerer_acceptance": (q.answerer_acceptance, posts.ANSWERER_ACCEPTANCE_SQL, False),
     "question_funnel_per_year": (q.question_funnel_per_year, posts.QUESTION_FUNNEL_PER_YEAR_SQL, True),
+    "comment_notifications_stream": (
+        q.comment_notifications_stream, notifications.COMMENT_NOTIFICATIONS_SQL, False),
     "question_search_index": (q.question_search_index, search.QUESTION_WORDS_SQL, False),
     "posts_as_of": (q.posts_as_of, history.POSTS_AS_OF_SQL, False),
     "site_activity_report": (q.site_activity_report, activity.SITE_ACTIVITY_REPORT_SQL, False),

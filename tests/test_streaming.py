@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from quarry import queries
 from quarry.operators.sessions import commenter_sessions
 from quarry.plans import history
 from quarry.plans.ingest import ingest_xml
-from quarry.streaming import jobs
+from quarry.streaming import jobs, notifications
 from tests.conftest import available_dumps, data_dir, normalise, sort_key
 
 DUMP = available_dumps("odd", "sf0.01")[0]
@@ -224,3 +225,51 @@ def test_counts_recover_after_an_abrupt_stop(spark, scratch):
         "post_id"
     ).agg(F.count(F.lit(1)).alias("comment_count"))
     assert _sorted(result) == _sorted(batch)
+
+
+@pytest.mark.parametrize("first", ["comments", "posts"])
+def test_notifications_do_not_depend_on_arrival(spark, scratch, first):
+    folder, out = _local(f"{scratch}/source"), f"{scratch}/out"
+    second = "posts" if first == "comments" else "comments"
+
+    def run():
+        return notifications.comment_notifications_stream(
+            spark, f"{folder}/comments", f"{folder}/posts", out, max_files_per_trigger=1
+        )
+
+    # The stream starts before any file is there.
+    assert run().collect() == []
+    n = _rows(first)
+    _write_pieces(first, f"{folder}/{first}", 0, n, 2)
+    assert run().collect() == []
+    n = _rows(second)
+    _write_pieces(second, f"{folder}/{second}", 0, n // 2, 1)
+    assert run().count() > 0
+    _write_pieces(second, f"{folder}/{second}", n // 2, n, 2)
+    run()
+    tables = [spark.read.parquet(os.path.join(data_dir(DUMP), f"{t}.parquet")) for t in ("comments", "posts")]
+    assert _sorted(run()) == _sorted(notifications.notifications(*tables))
+
+
+def test_owners_hear_of_others_once(spark):
+    comments = spark.createDataFrame(
+        [(1, 10, 7), (1, 10, 7), (2, 10, 8), (3, 10, None), (4, 11, 7), (5, 12, 7)],
+        "id bigint, post_id bigint, user_id bigint",
+    ).selectExpr("*", "'t' AS text", "TIMESTAMP_NTZ'2015-01-01' AS creation_date")
+    posts = spark.createDataFrame(
+        [(10, 7), (10, 7), (10, 9), (11, None)], "id bigint, owner_user_id bigint"
+    )
+    found = notifications.notifications(comments, posts).select("owner_user_id", "comment_id")
+    assert _sorted(found) == [(7, 2), (7, 3), (9, 1), (9, 2), (9, 3)]
+
+
+def test_registered_streams_go_on_from_a_named_folder(spark, scratch):
+    source, state = _local(f"{scratch}/source"), f"{scratch}/state"
+    assert queries.comments_stream_post_counts(spark, source, state).collect() == []
+    n = _rows("comments")
+    _write_pieces("comments", f"{source}/comments.parquet", 0, n // 2, 1)
+    half = queries.comments_stream_post_counts(spark, source, state).agg(F.sum("comment_count"))
+    assert half.first()[0] == n // 2
+    _write_pieces("comments", f"{source}/comments.parquet/late=1", n // 2, n, 1)
+    whole = queries.comments_stream_post_counts(spark, source, state).agg(F.sum("comment_count"))
+    assert whole.first()[0] == n
