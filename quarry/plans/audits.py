@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from quarry.operators.stacking import stack_values
 
@@ -113,6 +116,57 @@ DUPLICATE_ROW_AUDIT_SQL = "\nUNION ALL\n".join(
 )
 
 
+def column_profile(table: DataFrame, name: str) -> DataFrame:
+    """One row per column: rows, NULLs, about how many values differ, and their range.
+
+    The range is that of values for numbers, times and booleans, as text, and that of lengths for
+    texts. One pass over the table, with a fixed amount of memory per column and task.
+    """
+    rows = F.count("*")
+    sums, columns = [rows.alias("rows")], []
+    for i, field in enumerate(table.schema.fields):
+        value, is_text = F.col(f"`{field.name}`"), field.dataType.typeName() == "string"
+        # Sketches take in no time values or empty texts, but hashes of all types.
+        hashed = F.when(value.isNotNull(), F.xxhash64(value))
+        measured = F.length(value).cast("bigint") if is_text else value
+        sums += [
+            F.count(value).alias(f"n{i}"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, 14)).alias(f"d{i}"),
+            F.min(measured).alias(f"low{i}"),
+            F.max(measured).alias(f"high{i}"),
+        ]
+        low, high = (F.col(f"{side}{i}") for side in ("low", "high"))
+        no_text, no_length = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+        columns.append(
+            F.struct(
+                F.lit(name).alias("table_name"),
+                F.lit(field.name).alias("column_name"),
+                F.col("rows").alias("row_count"),
+                (F.col("rows") - F.col(f"n{i}")).alias("null_count"),
+                F.col(f"d{i}").alias("distinct_count"),
+                (no_text if is_text else _as_text(low, field)).alias("min_value"),
+                (no_text if is_text else _as_text(high, field)).alias("max_value"),
+                (low if is_text else no_length).alias("min_length"),
+                (high if is_text else no_length).alias("max_length"),
+            )
+        )
+    return table.agg(*sums).select(F.inline(F.array(*columns)))
+
+
+def _as_text(value: Column, field: StructField) -> Column:
+    if field.dataType.typeName() != "timestamp_ntz":
+        return value.cast("string")
+    # date_format would read the time in the session time zone.
+    text = F.to_csv(F.struct(value), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS"})
+    return F.when(value.isNotNull(), text)
+
+
+def dump_column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """:func:`column_profile` of every table."""
+    profiles = [column_profile(table, name) for name, table in tables.items()]
+    return functools.reduce(DataFrame.unionByName, profiles)
+
+
 def user_activity_summary(
     users: DataFrame,
     posts: DataFrame,

@@ -74,10 +74,10 @@ def question_top_comments(
     )
     nth_best = (
         narrow.orderBy(F.col("score").desc_nulls_last()).limit(n).agg(
-            F.min("score"), F.count(F.lit(1)).alias("found")
+            F.min("score"), F.count("score").alias("found")
         )
     )
-    # NULL when fewer than n tuples exist: then every comment is a candidate.
+    # NULL when fewer than n tuples have a score: then every comment is a candidate.
     threshold = nth_best.select(F.when(F.col("found") >= n, F.col("min(score)"))).scalar()
     candidates = (
         comments.select("user_id", "post_id", "text", "score")

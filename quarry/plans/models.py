@@ -1,4 +1,4 @@
-"""Learned models over questions: closure risk and tag suggestions.
+"""Learned models: closure risk and tags of questions, and the acceptance of answers.
 
 Both score questions with a model that did not see them: the closure model holds out the
 questions whose id is a multiple of five, and the tag suggestions are cross-fitted over folds.
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.tags import tag_names
+from quarry.functions.time import whole_seconds_between
 from quarry.operators.latest import latest_posts
 
 QUESTION = 1
@@ -129,22 +130,99 @@ def question_closure_model(
         f"{model_path}/features"
     )
     features = spark.read.parquet(f"{model_path}/features")
+    scored = _score_held_out(features, CLOSURE_FEATURES, held_out(), model_path)
+    return scored.select(F.col("id").alias("question_id"), F.col("p").alias("closed_probability"))
+
+
+def _score_held_out(
+    features: DataFrame, names: tuple[str, ...], kept_out: Column, model_path: str
+) -> DataFrame:
+    """Train on the other rows, save the model, and add its probability ``p`` to held-out rows."""
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=list(CLOSURE_FEATURES), outputCol="features"),
+            VectorAssembler(inputCols=list(names), outputCol="features"),
             GBTClassifier(
                 labelCol="label", featuresCol="features", maxIter=20, maxDepth=4,
                 stepSize=0.1, subsamplingRate=0.8, seed=17,
             ),
         ]
     )
-    model = pipeline.fit(features.where(~held_out()))
+    model = pipeline.fit(features.where(~kept_out))
     model.write().save(f"{model_path}/pipeline")
-    scored = PipelineModel.load(f"{model_path}/pipeline").transform(features.where(held_out()))
-    return scored.select(
-        F.col("id").alias("question_id"),
-        vector_to_array("probability")[1].alias("closed_probability"),
+    scored = PipelineModel.load(f"{model_path}/pipeline").transform(features.where(kept_out))
+    return scored.withColumn("p", vector_to_array("probability")[1])
+
+
+# Answer features; none is derived from the accepted answer.
+ACCEPTANCE_FEATURES = (
+    "score", "body_length", "has_code", "comment_rows", "owner_reputation", "own_question",
+    "rivals", "better_rivals", "earlier_rivals", "hours_waited",
+)
+
+
+def answer_features(posts: DataFrame, comments: DataFrame, users: DataFrame) -> DataFrame:
+    """One row per answer (latest version): ``id, parent_id, label`` and the features.
+
+    An answer competes with the others to its question. They are compared in windows over the
+    question's answers, which hold a few numbers each and no text.
+    """
+    measured = posts.select(
+        "id", "post_type_id", "parent_id", "creation_date", "owner_user_id", "score", "view_count",
+        "last_activity_date", F.length("body").alias("body_length"),
+        F.col("body").contains("<code>").alias("has_code"),
+    )
+    current = latest_posts(
+        measured, "id", "post_type_id", "parent_id", "creation_date", "owner_user_id", "score",
+        "body_length", "has_code",
+    )
+    questions = current.select(
+        F.col("id").alias("parent_id"), F.col("creation_date").alias("asked"),
+        F.col("owner_user_id").alias("asker"),
+    )
+    accepted = posts.where("accepted_answer_id IS NOT NULL").select(
+        F.col("id").alias("parent_id"), F.col("accepted_answer_id").alias("id"),
+        F.lit(1.0).alias("label"),
+    ).distinct()
+    comment_rows = comments.dropDuplicates(["id"]).groupBy(F.col("post_id").alias("id")).agg(
+        F.count("*").alias("comment_rows")
     )
+    reputation = users.groupBy(F.col("id").alias("owner_user_id")).agg(
+        F.max("reputation").alias("owner_reputation")
+    )
+    thread = Window.partitionBy("parent_id")
+    joined = (
+        current.where("post_type_id = 2 AND parent_id IS NOT NULL")
+        .withColumn("rivals", F.count("*").over(thread) - 1)
+        .withColumn("better_rivals", F.rank().over(thread.orderBy(F.desc("score"))) - 1)
+        .withColumn("earlier_rivals", F.rank().over(thread.orderBy("creation_date")) - 1)
+        .join(questions, "parent_id", "left")
+        .join(accepted, ["parent_id", "id"], "left")
+        .join(comment_rows, "id", "left")
+        .join(reputation, "owner_user_id", "left")
+        .withColumn("own_question", F.col("asker") == F.col("owner_user_id"))
+        .withColumn(
+            "hours_waited", whole_seconds_between(F.col("asked"), F.col("creation_date")) / 3600
+        )
+    )
+    return joined.select(
+        "id", "parent_id", as_double(F.col("label")).alias("label"),
+        *[as_double(F.col(name)).alias(name) for name in ACCEPTANCE_FEATURES],
+    )
+
+
+def accepted_answer_model(
+    posts: DataFrame, comments: DataFrame, users: DataFrame, model_path: str
+) -> DataFrame:
+    """Learn which answers are accepted; ``answer_id, accepted_probability`` of held-out ones.
+
+    Answers to questions whose id is a multiple of five are held out, so no question is seen in
+    training and scored. ``model_path`` receives the features and the fitted pipeline.
+    """
+    path = f"{model_path}/features"
+    answer_features(posts, comments, users).write.mode("errorifexists").parquet(path)
+    features = posts.sparkSession.read.parquet(path)
+    scored = _score_held_out(features, ACCEPTANCE_FEATURES, held_out("parent_id"), model_path)
+    return scored.select(F.col("id").alias("answer_id"), F.col("p").alias("accepted_probability"))
 
 
 # Letters and digits of any script, also single ones, with the characters + # . - inside; + and #

@@ -20,22 +20,27 @@ from quarry.plans import (
     approx,
     audits,
     badges,
+    changes,
     comments,
     graphs,
     models,
     history,
     ingest,
+    links,
     posts,
     reports,
+    script_inputs,
     search,
     snapshot,
     tags,
     threads,
     users,
+    votes,
 )
 from quarry.session import new_output_dir
 from quarry.sinks import write_parquet
 from quarry.sources.tables import read_table, table_path
+from quarry.sources.xml_dump import XML_FILES
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -291,10 +296,16 @@ def answer_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return posts.answer_count_reconciliation(_t(spark, data_dir, "posts"))
 
 
-def posts_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert every post version into a fresh current-posts table; returns that table."""
+def posts_latest_version(
+    spark: SparkSession, data_dir: str, current: str | None = None
+) -> DataFrame:
+    """Upsert every post version into the table at ``current``; returns the table it becomes.
+
+    The new table is written to a folder of its own, and ``current`` stays readable. Without it,
+    the posts themselves make the first one.
+    """
     out = new_output_dir(spark, "posts_latest_version")
-    return upsert_latest(spark, None, _t(spark, data_dir, "posts"), out)
+    return upsert_latest(spark, current, _t(spark, data_dir, "posts"), out)
 
 
 # ---- comments --------------------------------------------------------------------------------
@@ -486,6 +497,59 @@ def tag_top_answerers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def script_inputs_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the CSV inputs of the tag, comment and age jobs; returns the question-tag links."""
+    out = new_output_dir(spark, "script_inputs_build")
+    return script_inputs.build_script_inputs(spark, _t(spark, data_dir, "dump_lines"), out)
+
+
+def changes_since_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, badges, posts and comments added, removed or changed since the XML dump was made."""
+    out, lines = new_output_dir(spark, "changes_since_dump"), _t(spark, data_dir, "dump_lines")
+    for table in XML_FILES:
+        ingest.ingest_xml(spark, lines, table, f"{out}/ingest/{table}")
+        older = spark.read.parquet(f"{out}/ingest/{table}").where("status = 'good'")
+        found = changes.record_changes(older, _t(spark, data_dir, table), table)
+        write_parquet(found, f"{out}/changes/table_name={table}")
+    return spark.read.parquet(f"{out}/changes").select(
+        "table_name", "id", "change", "changed_columns"
+    )
+
+
+def dump_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values, different values and ranges of every column of all nine tables."""
+    return audits.dump_column_profile({name: _t(spark, data_dir, name) for name in snapshot.REQUIRED})
+
+
+# ---- votes and links -------------------------------------------------------------------------
+
+
+def tag_votes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up-votes and down-votes per day, for the whole site and for each tag."""
+    return votes.tag_votes_daily(
+        _t(spark, data_dir, "votes"), _t(spark, data_dir, "post_tags"), _t(spark, data_dir, "tags")
+    )
+
+
+def reputation_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points that each user's posts earned per day, and the running total."""
+    return votes.reputation_ledger(_t(spark, data_dir, "votes"), _t(spark, data_dir, "posts"))
+
+
+def tag_linked_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag: questions marked as duplicates, and questions related to others."""
+    return links.tag_linked_questions(
+        _t(spark, data_dir, "post_links"), _t(spark, data_dir, "post_tags"), _t(spark, data_dir, "tags")
+    )
+
+
+def duplicate_question_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write which question belongs to which group of duplicates; returns the groups."""
+    out = new_output_dir(spark, "duplicate_question_groups")
+    write_parquet(links.duplicate_members(_t(spark, data_dir, "post_links")), out)
+    return links.duplicate_question_groups(spark.read.parquet(out), _t(spark, data_dir, "posts"))
+
+
 # ---- streams and sessions --------------------------------------------------------------------
 #
 # A stream keeps its progress and results in ``state_dir``. Given the folder of an earlier run, it
@@ -609,6 +673,15 @@ def tag_suggestion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.tag_suggestion_model(_t(spark, data_dir, "posts"), f"{out}/model")
 
 
+def accepted_answer_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a model of accepted answers; score those to held-out questions."""
+    out = new_output_dir(spark, "accepted_answer_model")
+    return models.accepted_answer_model(
+        _t(spark, data_dir, "posts"), _t(spark, data_dir, "comments"), _t(spark, data_dir, "users"),
+        f"{out}/model",
+    )
+
+
 # Every query defined in this module, by name.
 __all__ = sorted(
     name

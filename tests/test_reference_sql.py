@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from quarry import queries as q
-from quarry.plans import activity, audits, badges, comments, history, posts, search, tags, users
+from quarry.plans import activity, audits, badges, comments, history, links, posts, search, tags
+from quarry.plans import users, votes
 from quarry.streaming import notifications
 from tests.conftest import available_dumps, data_dir, duck, normalise, rows_of, sort_key
 
@@ -71,6 +72,9 @@ CASES = {
     "question_funnel_per_year": (q.question_funnel_per_year, posts.QUESTION_FUNNEL_PER_YEAR_SQL, True),
     "comment_notifications_stream": (
         q.comment_notifications_stream, notifications.COMMENT_NOTIFICATIONS_SQL, False),
+    "tag_votes_daily": (q.tag_votes_daily, votes.TAG_VOTES_DAILY_SQL, False),
+    "reputation_ledger": (q.reputation_ledger, votes.REPUTATION_LEDGER_SQL, False),
+    "tag_linked_questions": (q.tag_linked_questions, links.TAG_LINKED_QUESTIONS_SQL, False),
     "question_search_index": (q.question_search_index, search.QUESTION_WORDS_SQL, False),
     "posts_as_of": (q.posts_as_of, history.POSTS_AS_OF_SQL, False),
     "site_activity_report": (q.site_activity_report, activity.SITE_ACTIVITY_REPORT_SQL, False),
