@@ -357,6 +357,51 @@ def test_license_phrases_match_brute_force(spark, docs, rows):
     assert licenses.scan_licenses(table.limit(0)).count() == 0
 
 
+def test_changed_notices_match_brute_force(spark):
+    """Notices with words changed, dropped and added, scored by trying every start."""
+    rng = random.Random(8)
+    rows = []
+    for _, notice, _ in licenses.NOTICES * 6:
+        words = notice.split()
+        for _ in range(rng.randint(0, 4)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 1)] = rng.choice([[], ["gizmo"], ["license"], ["the", "the"]])
+        before = rng.choices(["lorem", "license", "mit", "gnu"], k=rng.randint(0, 6))
+        rows.append((len(rows), " ".join(before + words + rng.choices(["ipsum", "public"], k=3))))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    vocabulary = sorted({w for _, text, _ in licenses.NOTICES for w in text.split()})
+    weights = licenses.word_weights(table, "text", vocabulary)
+    found = {row["doc_id"]: row["licenses"]["notices"] for row in licenses.scan_licenses(table).collect()}
+    slack, several = licenses.SLACK, 0
+    for doc_id, text in rows:
+        words, expected, aligned = text.split(), {}, {}
+        for label, notice, key in licenses.NOTICES:
+            notice, key_words = notice.split(), key.split()
+            shift = next(i for i in range(99) if notice[i : i + len(key_words)] == key_words)
+            for start in range(-len(notice), len(words)):
+                around = words[max(0, start - slack) : max(0, start + len(notice) + slack)]
+                if f" {key} " not in f" {' '.join(around)} ":
+                    continue
+                near = [
+                    weights[w] for i, w in enumerate(notice)
+                    if w in words[max(0, start + i - slack) : max(0, start + i + slack + 1)]
+                ]
+                score = sum(near) / sum(weights[w] for w in notice)
+                expected[label] = max(score, expected.get(label, 0))
+                at = start + shift
+                if at >= 0 and words[at : at + len(key_words)] == key_words:
+                    aligned[label] = max(score, aligned.get(label, 0))
+        best = {}
+        for hit in found[doc_id]:
+            best[hit["label"]] = max(hit["score"], best.get(hit["label"], 0))
+        # Every start that puts the key phrase in its place is tried, and some others.
+        assert all(score <= expected[label] + 1e-9 for label, score in best.items())
+        sure = {label: score for label, score in aligned.items() if score >= 0.8 + 1e-9}
+        assert all(best.get(label, 0) >= score - 1e-9 for label, score in sure.items())
+        several += bool(sure)
+    assert several > 40
+
+
 def test_license_words_are_weighted_over_all_texts(spark):
     texts = ["mit mit", "MIT lab", "at mit", "the mit license", "no such word", "", None]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
