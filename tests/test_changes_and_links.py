@@ -109,8 +109,8 @@ def test_column_profiles_are_exact_but_for_distinct_values(spark, dump):
 
 
 def test_accepted_answers_are_told_apart(spark):
-    found = queries.accepted_answer_model(spark, data_dir("sf0.01")).toPandas()
-    posts = read_table(spark, data_dir("sf0.01"), "posts").select("id", "accepted_answer_id", "parent_id").toPandas()
+    found = queries.accepted_answer_model(spark, data_dir("sf0.1")).toPandas()
+    posts = read_table(spark, data_dir("sf0.1"), "posts").select("accepted_answer_id").toPandas()
     accepted = set(posts["accepted_answer_id"].dropna().astype(int))
     label = found["answer_id"].isin(accepted)
     ranks = found["accepted_probability"].rank()
