@@ -3,7 +3,7 @@
 The first pass sets, for every text, a few cells of a Bloom filter and keeps the cells that were
 set at least twice. The second pass looks up every text: if one of its cells was set only once,
 the text is unique and its row passes straight through. The rest, the copies and a small share of
-false alarms, are grouped by digest.
+false alarms, are grouped by digest; rows of very large groups stay where they are.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from quarry.llm.bloom import block_count, block_of, filter_table, may_hold
 from quarry.llm.tables import staged
+from quarry.operators.common_keys import join_key_rows
+
 
 def normalised(text: Column) -> Column:
     """``text`` with every run of ASCII white space replaced by one space; null becomes empty.
@@ -64,7 +66,7 @@ def mark_copies(
     groups = suspects.groupBy("digest").agg(
         F.min(first).alias("first"), F.count("*").alias("group_size")
     )
-    grouped = suspects.join(groups, "digest").select(
+    grouped = join_key_rows(suspects, staged(groups, "copy-groups"), "digest", "group_size").select(
         "row.*",
         F.struct(
             F.col("first.id").alias("keep_id"),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.bloom import split_rows
 from quarry.llm.cuckoo import KEYS_PER_SHARD, change_filters, empty_filters, may_hold
+from quarry.operators.common_keys import join_key_rows
 from quarry.operators.lineage import staged
 
 WHITE = b" \t\n\v\f\r"
@@ -27,8 +28,6 @@ LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvw
 LAST_ID = (1 << 63) - 1
 # Filters of up to this many shards (64 MB) are broadcast; above it all references are settled.
 MOST_SHARDS = 16_384
-# Lines that hold more than this share of all references are common; there are fewer than 10,000.
-COMMON_SHARE = 1 / 10_000
 
 
 @dataclass(frozen=True)
@@ -156,17 +155,9 @@ def lines_to_drop(index: LineIndex) -> DataFrame:
         .where("owner != last"),
         "line-owners",
     )
-    most = references.count() * COMMON_SHARE
-    common = owners.where(F.col("n") > most).select("key", F.col("owner").alias("common_owner"))
     # A line on a third of all pages is settled where its references are; the rest are dealt by key.
-    looked_up = references.join(F.broadcast(common), "key", "left")
-    settled = looked_up.select("doc", "key", F.col("common_owner").alias("owner")).where(
-        "owner IS NOT NULL"
-    )
-    others = looked_up.where("common_owner IS NULL").select("doc", "key").join(
-        owners.where(F.col("n") <= most).select("key", "owner"), "key"
-    )
-    dropped = settled.unionByName(others.select("doc", "key", "owner")).where("doc != owner")
+    settled = join_key_rows(references, owners, "key", "n")
+    dropped = settled.where("doc != owner")
     return dropped.groupBy("doc").agg(F.collect_set("key").alias("keys"))
 
 

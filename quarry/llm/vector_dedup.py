@@ -38,12 +38,23 @@ class Subspaces:
 
     def rotate(self, vectors: np.ndarray) -> np.ndarray:
         """Unit vectors in rotated coordinates; equal input gives equal output."""
+        vectors = scaled(vectors)
         units = vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
         return np.einsum("ij,jk->ik", units, self.rotation)
 
 
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """Each vector times a power of two, so that squares neither vanish nor overflow.
+
+    This changes no digit of a component that stays within the range of normal numbers.
+    """
+    _, exponents = np.frexp(np.abs(vectors).max(axis=1))
+    return np.ldexp(vectors, -exponents[:, None])
+
+
 def subspaces(sample: np.ndarray, cosine: float) -> Subspaces:
     """Blocks that each begin with one of the axes of largest variance in ``sample``."""
+    sample = scaled(sample)
     units = sample / np.linalg.norm(sample, axis=1, keepdims=True)
     _, _, axes = np.linalg.svd(units.T @ units)
     n = min(BLOCKS, len(axes))

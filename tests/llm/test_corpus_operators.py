@@ -246,6 +246,13 @@ def test_near_vectors_match_brute_force(spark, monkeypatch):
     assert vector_dedup.near_vectors(table.limit(0)).count() == 0
 
 
+def test_tiny_and_huge_vectors_are_compared(spark):
+    vectors = [[1e-200, 0.0], [1e200, 1e190], [0.0, 3e-310], [0.0, 1.0], [1.0, 1.0]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<double>")
+    found = vector_dedup.near_vectors(table).select("id", "n_links", "component_id").collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 0), (1, 1, 0), (2, 1, 2), (3, 1, 2), (4, 0, 4)]
+
+
 def test_vectors_of_every_length_are_compared(spark):
     vectors = [[1.0, 0.0, 0.0]] * 3 + [[0.0, 1.0]] * 2 + [[0.1, 1.0], [1.0, 0.0]]
     table = spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<double>")
@@ -474,3 +481,32 @@ def test_pipeline_keeps_clean_documents(spark, scratch, docs):
     kept = {row["doc_id"] for row in pieces.select("doc_id").distinct().collect()}
     similar = near_dedup.drop_near_copies(exact_dedup.drop_copies(docs))
     assert kept == {row["doc_id"] for row in similar.select("doc_id").collect()}
+
+
+def test_pipeline_rejects_toxic_documents(spark, scratch):
+    """Insults are made-up words; a column is named like one that an operator adds."""
+    import corpus_pipeline
+
+    rng = random.Random(9)
+    calm = ["".join(rng.choices("bcdfgaeiou", k=6)) for _ in range(300)]
+    rows = [
+        (i, " ".join(rng.choices(calm, k=40) + ["blasted", "wretched"] * (i % 4 == 0)), i) for i in range(400)
+    ]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, repeats bigint")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    graded = docs.where("doc_id < 300").select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    graded.write.parquet(f"{scratch}/labels.parquet")
+    pieces = corpus_pipeline.run(spark, scratch)
+    kept = {row["doc_id"] for row in pieces.select("doc_id").distinct().collect()}
+    assert kept == {i for i in range(400) if i % 4}
+    cut = corpus_pipeline.cut_repeats(spark, docs, scratch)
+    assert cut.columns == docs.columns and cut.where("repeats != doc_id").count() == 0
+
+
+def test_pipeline_of_an_empty_table(spark, scratch):
+    import corpus_pipeline
+
+    columns = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    spark.createDataFrame([], columns).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id bigint, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.run(spark, scratch).collect() == []

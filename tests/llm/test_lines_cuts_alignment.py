@@ -116,7 +116,6 @@ def test_line_index_takes_documents_back(docs, rows):
 
 def test_references_are_settled_alike_without_filters(docs, rows, monkeypatch):
     monkeypatch.setattr(line_dedup, "MOST_SHARDS", 0)
-    monkeypatch.setattr(line_dedup, "COMMON_SHARE", 1.0)
     found = line_dedup.drop_repeated_lines(docs).select("doc_id", "lines.n_dropped", "lines.kept")
     assert same(found, [(i, dropped, text) for i, _, dropped, text in without_repeats(rows)])
 
