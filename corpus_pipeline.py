@@ -7,6 +7,8 @@ one before has written, and decides on that input alone.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,14 +42,23 @@ def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages that also start earlier in the corpus."""
+    """All documents, without passages that also start earlier in the corpus.
+
+    ``n_chars`` is counted anew where the table has it. A document of which nothing is left stays,
+    as an empty one; packing makes a single end token of it.
+    """
     limit_batches(spark)
-    found = remove_repeats(docs)
+    # The operator adds a column named repeats; one of the table's own steps aside for it.
+    aside = next(name for i in count() if (name := f"repeats{i}") not in docs.columns)
+    found = remove_repeats(docs.withColumnRenamed("repeats", aside))
     changed = F.col("repeats.n_removed") > 0
     text = F.when(changed, readable(F.col("repeats.kept"))).otherwise(F.col("text"))
     found = found.withColumn("text", text)
-    size = F.when(changed, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
-    return found.withColumn("n_chars", size).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        size = F.when(changed, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
+        found = found.withColumn("n_chars", size)
+    found = found.drop("repeats").withColumnRenamed(aside, "repeats")
+    return found.select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
