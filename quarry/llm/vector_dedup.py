@@ -46,8 +46,12 @@ class Subspaces:
 def scaled(vectors: np.ndarray) -> np.ndarray:
     """Each vector times a power of two, so that squares neither vanish nor overflow.
 
-    This changes no digit of a component that stays within the range of normal numbers.
+    This changes no digit of a component that stays within the range of normal numbers. Vectors
+    of ordinary lengths are returned as they are.
     """
+    squares = np.einsum("ij,ij->i", vectors, vectors)
+    if not len(squares) or (squares.min() > 1e-200 and squares.max() < 1e200):
+        return vectors
     _, exponents = np.frexp(np.abs(vectors).max(axis=1))
     return np.ldexp(vectors, -exponents[:, None])
 
