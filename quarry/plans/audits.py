@@ -89,11 +89,18 @@ ORPHAN_REFERENCE_AUDIT_SQL = _orphan_sql()
 
 
 def duplicate_row_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per dump table: rows, distinct rows (NULLs equal), and rows that repeat another."""
+    """Per dump table: rows, distinct rows (NULLs equal), and rows that repeat another.
+
+    Rows are told apart by two 64-bit hashes of all their values, so that no text is shuffled.
+    """
     summaries = None
     for name in DUMP_TABLES:
         df = tables[name]
-        counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        # Hashes pass over NULLs, so which values are NULL is hashed too.
+        values = [*df.columns, *[F.col(c).isNull() for c in df.columns]]
+        counted = df.groupBy(
+            F.xxhash64(*values).alias("h1"), F.xxhash64(F.lit(1), *values).alias("h2")
+        ).agg(F.count(F.lit(1)).alias("n"))
         summary = counted.agg(
             F.lit(name).alias("table_name"),
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),

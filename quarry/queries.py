@@ -22,6 +22,7 @@ from quarry.plans import (
     badges,
     changes,
     comments,
+    forecast,
     graphs,
     models,
     history,
@@ -682,6 +683,15 @@ def accepted_answer_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tag_question_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a forecast of monthly questions per tag; the year from December 2016 on."""
+    out = new_output_dir(spark, "tag_question_forecast")
+    return forecast.tag_question_forecast(
+        _t(spark, data_dir, "posts"), _t(spark, data_dir, "post_tags"), _t(spark, data_dir, "tags"),
+        f"{out}/model",
+    )
+
+
 # Every query defined in this module, by name.
 __all__ = sorted(
     name
