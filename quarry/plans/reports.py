@@ -29,7 +29,7 @@ def _write_all(spark: SparkSession, reports: dict[str, DataFrame], out_dir: str)
     """
     paths = {name: f"{out_dir}/{name}" for name in reports}
     with ThreadPoolExecutor(max_workers=min(4, len(reports))) as pool:
-        for done in [pool.submit(write_report, reports[n], paths[n]) for n in reports]:
+        for done in [pool.submit(write_report, reports[n], paths[n], single_file=True) for n in reports]:
             done.result()
     summary = None
     for name, path in paths.items():

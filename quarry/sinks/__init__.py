@@ -24,11 +24,11 @@ REPORT_CSV_OPTIONS = {
 }
 
 
-def write_report(df: DataFrame, path: str, single_file: bool = True) -> None:
+def write_report(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a report as UTF-8 CSV with a header.
 
-    ``single_file`` gathers the report into one file, which is meant for ranked reports whose
-    size is bounded by their limit; leave it off for unbounded results.
+    ``single_file`` gathers the report into one file. Set it only for reports whose size is
+    bounded, such as ranked ones with a limit.
     """
     out = df.coalesce(1) if single_file else df
     out.write.mode("errorifexists").options(**REPORT_CSV_OPTIONS).csv(path)
