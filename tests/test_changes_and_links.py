@@ -133,3 +133,11 @@ def test_newer_posts_replace_those_of_the_current_table(spark, scratch):
     table(spark, "posts", [new]).write.parquet(f"{scratch}/dump/posts.parquet")
     found = queries.posts_latest_version(spark, f"{scratch}/dump", f"{scratch}/current")
     assert sorted((r["id"], r["title"]) for r in found.collect()) == [(1, "2"), (2, None)]
+
+
+def test_rows_with_nulls_in_different_columns_are_not_repeats(spark):
+    names = audits.DUMP_TABLES
+    users = [{"id": 1, "location": "x"}, {"id": 1, "about_me": "x"}, {"id": 1, "about_me": "x"}, {}, {}]
+    tables = {name: table(spark, name, users if name == "users" else []) for name in names}
+    found = {row[0]: tuple(row[1:]) for row in audits.duplicate_row_audit(tables).collect()}
+    assert found == {name: (5, 3, 2) if name == "users" else (0, 0, 0) for name in names}
