@@ -1,17 +1,15 @@
-"""Near-duplicate vectors by a subspace pigeonhole join.
-
-Two unit vectors with a cosine of at least ``c`` have a squared distance of at most ``2 - 2c``.
-The vectors are rotated to the main axes of a sample and split into blocks of few dimensions;
-each block gets a share of that distance in proportion to its variance. Vectors that are close
-enough over all must be within budget in at least one block. So every block is joined by ranges
-of its leading coordinate, pairs within the block's budget become candidates, and the candidates
-are verified by their exact cosine. A pair counts only in the first block that finds it.
+"""Near-duplicate vectors by comparing chunks of neighbouring vectors.
+
+Vectors are ordered by where they lie on the main axes of a sample and packed into chunks, each
+with the range that it covers on these axes. Two unit vectors with a cosine of at least ``c`` are
+at most ``sqrt(2 - 2c)`` apart, so chunks whose ranges are further apart hold no linked pair and
+never meet. All others meet in a join that reads the packed chunks where they are stored: no
+vector is copied for it, however many chunks it has to be compared with.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -19,28 +17,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.groups import Forest, components, sorted_groups, whole_groups
+from quarry.llm.groups import Forest, components
 from quarry.llm.tables import staged
 
-BLOCKS = 8
-CHUNK = 8192
-TILE = 1024
+AXES = 8
+CHUNK = 4096
+CHUNK_VALUES = 1 << 18
+TILE = 512
 PAIRS = 32_768
 
 
-@dataclass
-class Subspaces:
-    """The rotation, the dimensions of each block and the blocks' squared-distance budgets."""
-
-    rotation: np.ndarray
-    blocks: list[slice]
-    budgets: np.ndarray
-
-    def rotate(self, vectors: np.ndarray) -> np.ndarray:
-        """Unit vectors in rotated coordinates; equal input gives equal output."""
-        vectors = scaled(vectors)
-        units = vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
-        return np.einsum("ij,jk->ik", units, self.rotation)
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at length one; equal input gives equal output."""
+    vectors = scaled(vectors)
+    return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
 
 
 def scaled(vectors: np.ndarray) -> np.ndarray:
@@ -56,150 +46,170 @@ def scaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -exponents[:, None])
 
 
-def subspaces(sample: np.ndarray, cosine: float) -> Subspaces:
-    """Blocks that each begin with one of the axes of largest variance in ``sample``."""
-    sample = scaled(sample)
-    units = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+def main_axes(sample: np.ndarray) -> np.ndarray:
+    """The axes along which the directions of ``sample`` differ most, one per column."""
+    units = unit_vectors(sample)
     _, _, axes = np.linalg.svd(units.T @ units)
-    n = min(BLOCKS, len(axes))
-    groups = [list(range(i, len(axes), n)) for i in range(n)]
-    rotation = axes[np.concatenate(groups)].T
-    ends = np.cumsum([0] + [len(g) for g in groups])
-    blocks = [slice(a, b) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-    spread = ((units @ rotation) ** 2).mean(0)
-    shares = np.array([spread[b].sum() + 1e-6 for b in blocks])
-    return Subspaces(rotation, blocks, (2 - 2 * cosine + 1e-9) * shares / shares.sum())
+    return axes[:AXES].T
 
 
 def close_pairs(
-    one: np.ndarray, other: np.ndarray, same: bool, block: int, spaces: Subspaces, cosine: float
+    one: np.ndarray, other: np.ndarray, same: bool, cosine: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of rotated unit vectors that this block finds first, in bounded portions.
+    """Pairs of unit vectors with a cosine of at least ``cosine``, in bounded portions.
 
-    With ``same``, both sides are the same rows and each pair is taken once.
+    Cosines are taken in single precision first; those too close to the limit to tell are taken
+    again in double precision. With ``same``, both sides are the same rows and each pair is taken
+    once.
     """
-    part, budget = spaces.blocks[block], spaces.budgets[block]
-    a, b = one[:, part], other[:, part]
-    a2, b2 = (a * a).sum(1), (b * b).sum(1)
+    a, b = one.astype(np.float32), other.astype(np.float32)
+    error = (one.shape[1] + 4) * 2.0**-23
     for i in range(0, len(one), TILE):
-        for j in range(i if same else 0, len(other), TILE):
-            distance = a2[i : i + TILE, None] + b2[None, j : j + TILE]
-            distance -= 2 * a[i : i + TILE] @ b[j : j + TILE].T
-            near = distance <= budget + 1e-6
-            if same and i == j:
-                near = np.triu(near, 1)
-            rows, columns = np.nonzero(near)
-            for first in range(0, len(rows), PAIRS):
-                x, y = rows[first : first + PAIRS] + i, columns[first : first + PAIRS] + j
-                gap = (one[x] - other[y]) ** 2
-                found = gap[:, part].sum(1) <= budget
-                for earlier in range(block):
-                    found &= gap[:, spaces.blocks[earlier]].sum(1) > spaces.budgets[earlier]
-                found[found] = np.einsum("ij,ij->i", one[x[found]], other[y[found]]) >= cosine
-                if found.any():
-                    yield x[found], y[found]
-
-
-def _tasks(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Chunks that have to meet, within a cell and with the next cell; chunks of each cell."""
-    sizes = cells.groupBy("block", "cell").agg(
-        F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks")
-    )
-    chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    left = sizes.select("block", "cell", chunk.alias("chunk"))
-    right = left.select(
-        "block",
-        F.col("chunk").alias("right_chunk"),
-        F.explode(F.array(F.col("cell"), F.col("cell") - 1)).alias("cell"),
-        F.col("cell").alias("right_cell"),
-    )
-    meets = (F.col("right_cell") > F.col("cell")) | (F.col("right_chunk") >= F.col("chunk"))
-    return left.join(right, ["block", "cell"]).where(meets), sizes
-
-
-def vector_links(vectors: DataFrame, spaces: Subspaces, cosine: float) -> DataFrame:
-    """``a, b, links`` from ``node, copies, embedding``.
-
-    Rows with ``a = b`` add ``links`` to a node's number of linked vectors. The others are
-    enough links to connect all linked nodes.
+        j = i if same else 0
+        cosines = a[i : i + TILE] @ b[j:].T
+        near = cosines >= cosine - error
+        if same:
+            near = np.triu(near, 1)
+        if not near.any():
+            continue
+        x, y = np.nonzero(near)
+        unsure = np.flatnonzero(cosines[x, y] <= cosine + error)
+        x, y = x + i, y + j
+        linked = np.ones(len(x), bool)
+        for first in range(0, len(unsure), PAIRS):
+            some = unsure[first : first + PAIRS]
+            linked[some] = np.einsum("ij,ij->i", one[x[some]], other[y[some]]) >= cosine
+        if linked.any():
+            yield x[linked], y[linked]
+
+
+def packed(vectors: DataFrame, axes: np.ndarray, reach: float) -> DataFrame:
+    """``chunk, low, high, nodes, copies, vectors`` from ``node, copies, embedding``.
+
+    Every vector is in one chunk. ``low`` and ``high`` are the chunk's range on ``axes``.
     """
+    rows = max(1, min(CHUNK, CHUNK_VALUES // len(axes)))
+    number = vectors.schema["embedding"].dataType.elementType.simpleString()
 
-    def cell_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            rotated = spaces.rotate(_vectors(batch.column("embedding")))
-            lead = rotated[:, [block.start for block in spaces.blocks]]
-            cells = np.floor(lead / np.sqrt(spaces.budgets)).astype(np.int64)
-            n = len(spaces.blocks)
-            rows = pa.array(np.repeat(np.arange(len(rotated)), n))
+            if batch.num_rows:
+                lead = unit_vectors(_vectors(batch.column("embedding"))) @ axes
+                cells = pa.array(list(np.floor(lead / reach).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([cells, *batch.columns], ["cells", *batch.schema.names])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _portions(batches, rows):
+            values = table.column("embedding").combine_chunks()
+            lead = unit_vectors(_vectors(values)) @ axes
+            columns = [table.column(name).to_numpy() for name in ("node", "copies")]
+            columns.append(values.flatten().to_numpy())
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.tile(np.arange(n, dtype=np.int32), len(rotated))),
-                    pa.array(cells.ravel()),
-                    *[batch.column(name).take(rows) for name in ("node", "copies", "embedding")],
-                ],
-                ["block", "cell", "node", "copies", "embedding"],
+                [pa.array([lead.min(0)]), pa.array([lead.max(0)])]
+                + [pa.array([column.tobytes()]) for column in columns],
+                ["low", "high", "nodes", "copies", "vectors"],
             )
 
-    kind = "block int, cell bigint, node bigint, copies bigint, embedding array<double>"
-    cells = vectors.select("node", "copies", "embedding").mapInArrow(cell_of, kind)
-    tasks, sizes = _tasks(cells)
-    tasks = staged(tasks, "vector-links")
-    chunked = cells.join(sizes, ["block", "cell"]).withColumn(
-        "chunk", F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
+    kind = f"node bigint, copies bigint, embedding array<{number}>"
+    placed = vectors.select("node", "copies", "embedding").mapInArrow(place, f"cells array<int>, {kind}")
+    chunks = placed.orderBy("cells", "node").mapInArrow(
+        pack, "low array<double>, high array<double>, nodes binary, copies binary, vectors binary"
     )
-    key = ["block", "cell", "chunk", "right_cell", "right_chunk"]
-    columns = [*key, "node", "copies", "embedding"]
-    left = chunked.join(tasks, ["block", "cell", "chunk"]).select(
-        *columns, F.lit(False).alias("right")
+    return chunks.withColumn("chunk", F.monotonically_increasing_id())
+
+
+def vector_links(vectors: DataFrame, axes: np.ndarray, cosine: float) -> DataFrame:
+    """``a, b, links`` from ``node, copies, embedding``.
+
+    The sum of ``links`` over ``a`` is a node's number of linked vectors of other nodes. The pairs
+    ``a, b`` are enough to connect all linked nodes.
+    """
+    reach = float(np.sqrt(max(2 - 2 * cosine, 0) + 1e-6))
+    number = vectors.schema["embedding"].dataType.elementType.simpleString()
+    kind = np.float32 if number == "float" else np.float64
+    chunks = staged(packed(vectors, axes, reach), "vector-chunks")
+    left, right = (
+        chunks.select(*[F.col(name).alias(f"{side}_{name}") for name in chunks.columns])
+        for side in ("one", "other")
     )
-    met = tasks.where("cell <> right_cell or chunk <> right_chunk")
-    right = (
-        chunked.withColumnsRenamed({"cell": "right_cell", "chunk": "right_chunk"})
-        .join(met, ["block", "right_cell", "right_chunk"])
-        .select(*columns, F.lit(True).alias("right"))
+    gaps = F.transform(
+        F.arrays_zip("one_low", "one_high", "other_low", "other_high"),
+        lambda r: F.greatest(r["one_low"] - r["other_high"], r["other_low"] - r["one_high"], F.lit(0.0)),
     )
+    apart = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+    # Each side is read from its files for every part of the other; nothing is shuffled.
+    met = left.join(
+        right.hint("shuffle_replicate_nl"),
+        (F.col("one_chunk") <= F.col("other_chunk")) & (apart <= reach * reach),
+    ).drop("one_low", "one_high", "other_low", "other_high")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_groups(batches, *key):
-            nodes, copies = (group.column(c).to_numpy() for c in ("node", "copies"))
-            units = spaces.rotate(_vectors(group.column("embedding").combine_chunks()))
-            is_right = np.array(group.column("right").to_pylist())
-            one, other = np.flatnonzero(~is_right), np.flatnonzero(is_right)
-            same = not len(other)
-            if same:
-                if group.column("right_cell")[0] != group.column("cell")[0]:
-                    continue
-                other = one
-            block = group.column("block")[0].as_py()
-            links, forest, ones, others = np.zeros(len(nodes), np.int64), Forest(len(nodes)), [], []
-            for x, y in close_pairs(units[one], units[other], same, block, spaces, cosine):
-                x, y = one[x], other[y]
-                np.add.at(links, x, copies[y])
-                np.add.at(links, y, copies[x])
-                starts = np.flatnonzero(np.diff(x, prepend=-1))
-                for i, near in zip(x[starts].tolist(), np.split(y, starts[1:]), strict=True):
-                    for j in near[forest.label[near] != forest.label[i]].tolist():
-                        if forest.join(i, j):
-                            ones.append(nodes[i])
-                            others.append(nodes[j])
-            linked = links > 0
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate([nodes[linked], np.array(ones, np.int64)])),
-                    pa.array(np.concatenate([nodes[linked], np.array(others, np.int64)])),
-                    pa.array(np.concatenate([links[linked], np.zeros(len(ones), np.int64)])),
-                ],
-                ["a", "b", "links"],
-            )
-
-    met = sorted_groups(left.union(right), *key)
-    return met.mapInArrow(link, "a bigint, b bigint, links bigint")
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {name: batch.column(name)[i] for name in batch.schema.names}
+
+                def side(name: str, row: dict = row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                    nodes, copies = (
+                        np.frombuffer(row[f"{name}_{c}"].as_buffer(), np.int64)
+                        for c in ("nodes", "copies")
+                    )
+                    values = np.frombuffer(row[f"{name}_vectors"].as_buffer(), kind)
+                    values = values.reshape(len(nodes), -1).astype(np.float64)
+                    return nodes, copies, unit_vectors(values)
+
+                same = row["one_chunk"] == row["other_chunk"]
+                one = side("one")
+                found = _linked(one, one if same else side("other"), same, cosine)
+                if found is not None:
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["a", "b", "links"])
+
+    found = met.mapInArrow(link, "a bigint, b bigint, links bigint")
+    return found.groupBy("a", "b").agg(F.sum("links").alias("links"))
+
+
+def _linked(
+    one: tuple[np.ndarray, ...], other: tuple[np.ndarray, ...], same: bool, cosine: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Linked nodes of two chunks, the smallest node each is connected with, and their links."""
+    nodes, copies = (one[k] if same else np.concatenate([one[k], other[k]]) for k in (0, 1))
+    links, forest = np.zeros(len(nodes), np.int64), None
+    for x, y in close_pairs(one[2], other[2], same, cosine):
+        forest = forest or Forest(len(nodes))
+        if not same:
+            y = y + len(one[0])
+        np.add.at(links, x, copies[y])
+        np.add.at(links, y, copies[x])
+        starts = np.flatnonzero(np.diff(x, prepend=-1))
+        for i, near in zip(x[starts].tolist(), np.split(y, starts[1:]), strict=True):
+            for j in near[forest.label[near] != forest.label[i]].tolist():
+                forest.join(i, j)
+    if forest is None:
+        return None
+    linked = np.flatnonzero(links)
+    linked = linked[np.argsort(nodes[linked])]
+    _, first, tree = np.unique(forest.label[linked], return_index=True, return_inverse=True)
+    return nodes[linked], nodes[linked[first[tree]]], links[linked]
+
+
+def _portions(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The rows of ``batches`` in order, in tables of ``rows`` rows; the last may have fewer."""
+    waiting: list[pa.RecordBatch] = []
+    n = 0
+    for batch in batches:
+        while n + batch.num_rows >= rows:
+            yield pa.Table.from_batches([*waiting, batch.slice(0, rows - n)])
+            batch = batch.slice(rows - n)
+            waiting, n = [], 0
+        if batch.num_rows:
+            waiting.append(batch)
+            n += batch.num_rows
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
 def _vectors(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    values = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    return values.astype(np.float64, copy=False)
 
 
 def _usable(embedding: Column) -> Column:
@@ -222,15 +232,25 @@ def near_vectors(
     Vectors with a cosine of at least ``cosine`` are linked. ``n_links`` counts the other rows
     linked directly, ``component_id`` is the smallest id reachable over links. Vectors that are
     null or zero, or hold null or non-finite components, are linked with nothing, and others only
-    with those of their own length. Null ids are never the smallest. Each length has a rotation
-    fitted on at most ``sample_size`` vectors; it decides about speed only.
+    with those of their own length. Null ids are never the smallest. Each length has axes fitted
+    on at most ``sample_size`` vectors; they decide about speed only.
+
+    Equal vectors are compared once. They are recognised by 128 bits of their hashes.
     """
-    embedding = F.col(vector_column).cast("array<double>")
+    embedding = F.col(vector_column)
+    if vectors.schema[vector_column].dataType.simpleString() != "array<float>":
+        embedding = embedding.cast("array<double>")
     rows = vectors.select(F.col(id_column).alias("id"), embedding.alias("embedding"))
-    usable = rows.where(_usable(F.col("embedding")))
+    digest = F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding"))
+    rows = rows.withColumn("digest", F.when(_usable(F.col("embedding")), digest))
     nodes = staged(
-        usable.groupBy("embedding")
-        .agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
+        rows.where("digest IS NOT NULL")
+        .groupBy("digest")
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("id").alias("first_id"),
+            F.any_value("embedding").alias("embedding"),
+        )
         .withColumn("node", F.monotonically_increasing_id()),
         "vector-nodes",
     )
@@ -239,25 +259,23 @@ def near_vectors(
     for row in nodes.select(length.alias("length")).distinct().orderBy("length").collect():
         alike = nodes.where(length == row["length"])
         sample = alike.orderBy(F.xxhash64("embedding")).limit(sample_size).select("embedding")
-        spaces = subspaces(np.array([row[0] for row in sample.collect()]), cosine)
-        links.append(staged(vector_links(alike, spaces, cosine), "vector-links"))
+        axes = main_axes(np.array([row[0] for row in sample.collect()]))
+        links.append(staged(vector_links(alike, axes, cosine), "vector-links"))
     if not links:
         return _result(rows.select("id"), F.lit(0), F.col("id"))
     found = reduce(DataFrame.union, links)
-    counts = found.where("a = b").groupBy(F.col("a").alias("node")).agg(
-        F.sum("links").alias("links")
-    )
-    labels = components(found.where("a <> b").select("a", "b"))
-    labelled = nodes.join(labels, "node", "left").join(counts, "node", "left")
+    counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    labels = components(found.select("a", "b"))
+    labelled = nodes.drop("embedding").join(labels, "node", "left").join(counts, "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     lowest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
     known = labelled.join(lowest, "component").select(
-        "embedding",
+        "digest",
         "component_id",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
         F.lit(True).alias("is_node"),
     )
-    joined = rows.join(known, "embedding", "left")
+    joined = rows.drop("embedding").join(known, "digest", "left")
     component = F.when(F.col("is_node"), F.col("component_id")).otherwise(F.col("id"))
     return _result(joined, F.coalesce("links", F.lit(0)), component)
 

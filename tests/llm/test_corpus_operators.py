@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from quarry.llm import bpe, exact_dedup, language_id, licenses, near_dedup, packing, repeats
 from quarry.llm import token_counts, toxicity, vector_dedup, vocabulary
 from quarry.llm.groups import components
+from quarry.llm.tables import staged
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, row string, copies int, data int"
 
@@ -262,6 +263,28 @@ def test_vectors_of_every_length_are_compared(spark):
     ]
 
 
+def test_comparing_vectors_shuffles_none_of_them(spark, monkeypatch):
+    carried = []
+
+    def shuffled(plan):
+        if plan.nodeName() == "Exchange":
+            carried.append(plan.schema().simpleString())
+        for i in range(plan.children().size()):
+            shuffled(plan.children().apply(i))
+
+    def watched(df, name):
+        if "links" in df.columns:
+            shuffled(df._jdf.queryExecution().executedPlan().initialPlan())
+        return staged(df, name)
+
+    monkeypatch.setattr(vector_dedup, "staged", watched)
+    rows = [(i, [float(i % 5), 1.0, float(i % 3)]) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    assert vector_dedup.near_vectors(table).count() == 60
+    assert carried
+    assert not [columns for columns in carried if "array" in columns or "binary" in columns]
+
+
 def test_bpe_equals_the_tokenizer_and_decodes(spark, docs, rows):
     encoder = vocabulary.tokenizer(vocabulary.load_ranks())
     encoded = docs.select("text", bpe.bpe_encode(spark, F.col("text")).alias("ids"))
