@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pyarrow.parquet as pq
@@ -263,6 +264,29 @@ def test_owners_hear_of_others_once(spark):
     assert _sorted(found) == [(7, 2), (7, 3), (9, 1), (9, 2), (9, 3)]
 
 
+def test_repeats_in_later_batches_tell_nobody_again(spark, scratch):
+    folder, out = _local(f"{scratch}/source"), f"{scratch}/out"
+    said = "id bigint, post_id bigint, user_id bigint, text string, creation_date timestamp_ntz"
+    owned = "id bigint, owner_user_id bigint"
+    day = datetime.datetime(2015, 1, 1)
+
+    def run(comments, posts):
+        rows = [(*comment, "made up", day) for comment in comments]
+        spark.createDataFrame(rows, said).write.mode("append").parquet(f"{folder}/comments")
+        spark.createDataFrame(posts, owned).write.mode("append").parquet(f"{folder}/posts")
+        found = notifications.comment_notifications_stream(
+            spark, f"{folder}/comments", f"{folder}/posts", out
+        )
+        return _sorted(found.select("owner_user_id", "comment_id"))
+
+    assert run([(1, 10, 7), (2, 11, None)], [(10, 8)]) == [(8, 1)]
+    assert run([(1, 10, 7), (3, 10, 8)], [(10, 8), (11, 9)]) == [(8, 1), (9, 2)]
+    assert run([(2, 11, None)], [(10, 9), (11, 9)]) == [(8, 1), (9, 1), (9, 2), (9, 3)]
+    # What waits for a match is kept once, in files, and not in the memory of the stream's tasks.
+    assert spark.read.parquet(f"{out}/arrived").count() == 5 + 5
+    assert not os.path.exists(f"{_local(out)}/_checkpoint/state")
+
+
 def test_registered_streams_go_on_from_a_named_folder(spark, scratch):
     source, state = _local(f"{scratch}/source"), f"{scratch}/state"
     assert queries.comments_stream_post_counts(spark, source, state).collect() == []
