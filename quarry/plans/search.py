@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.latest import latest_posts
+from quarry.operators.lineage import staged
 
 # Letters of any script, digits, "+" and "#", so that c++ and c# are words. Combining marks belong
 # to the character before them.
 WORD = r"[\p{L}\p{Nd}+#][\p{L}\p{Nd}\p{M}+#]*"
 MARKUP = "<[^>]*>"
 SHELVES = 256
+# A task counts the words of so many questions, and sorts so many rows of the index. More rows make
+# more tasks, not larger ones.
+TASK_QUESTIONS = 8192
+TASK_ROWS = 1 << 18
 INDEX = "shelf int, word string, question_id bigint, title_count bigint, body_count bigint"
 
 
@@ -24,10 +29,12 @@ def question_words(posts: DataFrame) -> DataFrame:
     """``word, question_id, title_count, body_count`` for every word of every question.
 
     Questions are taken in their latest version. Markup in bodies separates words, as does all
-    other text between them. No word is left out for being short or frequent. The words of a
-    question are counted where its latest version was chosen, without another shuffle.
+    other text between them. No word is left out for being short or frequent. Questions are dealt
+    to as many tasks as their number asks for; a question's words are counted in one of them.
     """
     questions = latest_posts(posts, "id", "post_type_id", "title", "body").where("post_type_id = 1")
+    tasks = posts.where("post_type_id = 1").count() // TASK_QUESTIONS + 1
+    questions = questions.repartition(tasks, "id")
     body = F.regexp_replace("body", MARKUP, " ")
 
     def found(text: Column, in_title: int) -> Column:
@@ -50,9 +57,10 @@ def write_index(words: DataFrame, path: str) -> None:
     A lookup opens the folder of its word and, by the files' value ranges, skips most of what is
     in it. A word that stands in most questions is spread over several files.
     """
+    words = staged(words, "question-words")
     (
         words.withColumn("shelf", _shelf(F.col("word")))
-        .repartitionByRange("shelf", "word", "question_id")
+        .repartitionByRange(words.count() // TASK_ROWS + 1, "shelf", "word", "question_id")
         .sortWithinPartitions("shelf", "word", "question_id")
         .write.mode("errorifexists")
         .partitionBy("shelf")

@@ -172,3 +172,19 @@ def test_days_add_up_but_active_users_do_not(spark, dump):
     }
     assert sums["day"][:4] == sums["month"][:4] == sums["year"][:4] == sums["all"][:4]
     assert sums["day"][4] > sums["month"][4] > sums["year"][4] > sums["all"][4]
+
+
+def test_more_questions_make_more_tasks_of_the_index(spark, scratch, monkeypatch):
+    monkeypatch.setattr(search, "TASK_QUESTIONS", 10)
+    monkeypatch.setattr(search, "TASK_ROWS", 20)
+    posts = spark.range(300).selectExpr(
+        "id", "1 AS post_type_id", "concat('word', id) AS title", "'<p>text</p>' AS body",
+        "TIMESTAMP_NTZ'2015-01-01' AS last_activity_date", "0 AS score", "0 AS view_count",
+    )
+    words = search.question_words(posts)
+    assert words.rdd.getNumPartitions() == 31
+    search.write_index(words, scratch)
+    index = search.read_index(spark, scratch)
+    assert index.count() == 600
+    tasks = {name.rsplit("/", 1)[1].split("-")[1] for name in index.inputFiles()}
+    assert len(tasks) > 20
