op7_license_scan: count words from the split text

Symptom: Scanning 0.51 GB of documents for licences took 501 JVM CPU seconds and 14 GC seconds a GB.
Evidence: On 0.1 GB, counting words with regexp_count alone took 80 of the second pass's 109 CPU seconds; the search for rare words was another regular expression over every text.
Fix: Each text is split into words once; their number and the rare words are read from that list. ASCII texts are lowered with lower instead of translate, and separators are a class that the regex engine looks up in a table.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 562 -> 316 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4744 -> 1696 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 82 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 282 -> 203 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -15,8 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPLIT = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All ASCII characters but letters and digits, listed singly: the regex engine looks them up in a table,
+# where ranges would be tried one after another.
+SPLIT = "[" + "".join(rf"\x{n:02X}" for n in range(128) if not chr(n).isalnum()) + "]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Phrases that name a licence by themselves, with the label each one stands for.
@@ -71,7 +72,12 @@ HITS = "array<struct<notice:int,start:int>>"
 
 
 def _lowered(text: Column) -> Column:
-    return F.translate(text, UPPER, LOWER)
+    """``text`` with ASCII letters in lower case and all others as they are.
+
+    ``lower`` is cheaper than ``translate`` and does the same where every character is ASCII.
+    """
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
 def word_weights(texts: DataFrame, text_column: str, words: list[str]) -> dict[str, float]:
@@ -154,13 +160,17 @@ def scan_licenses(
     rarest = {max(key.split(), key=lambda w: (weights[w], w)) for _, _, key in wanted}
 
     text = F.coalesce(F.col(text_column), F.lit(""))
-    words = F.filter(F.split(_lowered(text), SPLIT), lambda w: w != "")
     scanned = docs.select(
         *[c for c in docs.columns if c != "licenses"],
+        F.array_remove(F.split(_lowered(text), SPLIT), "").alias("licenses"),
+    )
+    words, looked_up = F.col("licenses"), F.array(*map(F.lit, sorted(rarest)))
+    scanned = scanned.withColumn(
+        "licenses",
         F.struct(
-            F.regexp_count(text, F.lit(WORD)).cast("bigint").alias("n_words"),
-            F.when(text.rlike("(?i)" + "|".join(sorted(rarest))), words).alias("words"),
-        ).alias("licenses"),
+            F.size(words).cast("bigint").alias("n_words"),
+            F.when(F.arrays_overlap(words, looked_up), words).alias("words"),
+        ),
     )
     words, index = F.col("licenses.words"), _index(wanted, rarest)
 

@@ -441,6 +441,26 @@ def test_license_words_are_weighted_over_all_texts(spark):
     )
 
 
+def test_license_words_are_found_in_one_pass_over_a_text(spark):
+    """Only ASCII letters lose their case, and no pattern but the one between words is sought."""
+    texts = ["É LICENSE", "é LICENSE", "THE \u212aEY", "the key", "...", "", None]
+    rows = [*enumerate(texts), (3, "the key"), (None, "THE KEY, é license")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    notices = [("accent", "é license", "é license"), ("key", "the key", "the key")]
+    scanned = licenses.scan_licenses(table, notices=notices)
+    found = [
+        (row["doc_id"], row["licenses"]["n_words"], [n["label"] for n in row["licenses"]["notices"]])
+        for row in scanned.collect()
+    ]
+    assert found == [
+        (0, 2, []), (1, 2, ["accent"]), (2, 2, []), (3, 2, ["key"]), (4, 0, []), (5, 0, []), (6, 0, []),
+        (3, 2, ["key"]), (None, 4, ["accent", "key"]),
+    ]
+    plan = scanned._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+    assert "regexp" not in plan and "RLIKE" not in plan
+
+
 def test_every_key_phrase_is_looked_for(spark):
     keys = [(label, key) for label, _, key in licenses.NOTICES]
     table = spark.createDataFrame(keys, "label string, text string")
