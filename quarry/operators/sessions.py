commenter_sessions: move only sessions that are open at midnight

Symptom: Finding sessions in 0.03 GB of comments wrote and read 87 MB of shuffled rows.
Evidence: The plan dealt one summary row per user and day by user and back again, twice, then moved every comment's group once more; most users comment once a day, so the summaries were nearly as many as the comments.
Fix: Comments are joined into sessions within their user and day first. Only sessions within the allowed gap of midnight are dealt by user and stitched; the joins are gone, and no table is broadcast.
Effect: at 1 GB of input CPU 384 -> 295 s, shuffle 0.92 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 138 -> 103 MB; at 6 GB of input CPU 898 -> 496 s, shuffle 5.38 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 336 -> 134 MB; with hot keys, at 1 GB of input CPU 412 -> 300 s, shuffle 0.81 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 137 -> 104 MB.

@@ -2,15 +2,15 @@
 
 A window partitioned by user alone would send all events of one user through one task, and a
 single account can own a third of all comments. Instead, time is cut into buckets (a day by
-default) and every per-event window is partitioned by ``(user, bucket)``. What crosses bucket
-boundaries (the previous event before a bucket's first one, and the session open when a bucket
-starts) is carried by windows over the bucket summaries, one row per user and bucket, which stay
-small however active a user is. Results equal a single sorted pass over each user's events.
+default) and events are joined into sessions within each ``(user, bucket)``. Only those sessions
+that may go on across the border of a bucket, at most two per user and bucket, are then dealt by
+user and stitched; all others are whole already and move no further. Results equal a single sorted
+pass over each user's events.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quarry.functions.time import floor_div, micros_between, ntz
@@ -19,6 +19,20 @@ from quarry.operators.lineage import materialize
 EPOCH = "1970-01-01 00:00:00"
 
 
+def _micros(time: Column) -> Column:
+    return micros_between(ntz(EPOCH), time)
+
+
+def _run_start(start: str, previous_end: str, gap: int, window: WindowSpec) -> Column:
+    """The start of the run that a row of ``window`` belongs to; a longer gap begins a new run."""
+    begins = F.col(previous_end).isNull() | (
+        _micros(F.col(start)) - _micros(F.col(previous_end)) > gap
+    )
+    return F.max(F.when(begins, F.col(start))).over(
+        window.rowsBetween(Window.unboundedPreceding, 0)
+    )
+
+
 def sessionize(
     events: DataFrame,
     user: str,
@@ -39,50 +53,55 @@ def sessionize(
     ``weight`` (an event count): then the gap is measured from the previous interval's end and
     ``event_count`` sums the weights. This stitches partial sessions into whole ones.
     """
-    gap = gap_seconds * 1_000_000
+    gap, bucket_size = gap_seconds * 1_000_000, bucket_seconds * 1_000_000
     e = events.where(F.col(user).isNotNull() & F.col(ts).isNotNull()).select(
         F.col(user).alias("u"),
         F.col(ts).alias("ts"),
-        F.col(end if end is not None else ts).alias("ts_end"),
-        F.col(event_id).alias("eid"),
-        (F.col(weight) if weight is not None else F.lit(1)).cast("bigint").alias("n"),
+        *([] if end is None else [F.col(end).alias("ts_end"), F.col(event_id).alias("eid")]),
+        *([] if weight is None else [F.col(weight).cast("bigint").alias("n")]),
+        floor_div(_micros(F.col(ts)), bucket_size).cast("bigint").alias("bucket"),
+    )
+    ts_end = F.col("ts" if end is None else "ts_end")
+    n = F.lit(1) if weight is None else F.col("n")
+
+    # Single moments at the same time share a session in any order.
+    in_bucket = Window.partitionBy("u", "bucket").orderBy("ts", *([] if end is None else ["eid"]))
+    e = e.withColumn("previous_end", F.lag(ts_end).over(in_bucket))
+    pieces = e.withColumn("session_start", _run_start("ts", "previous_end", gap, in_bucket))
+    pieces = pieces.groupBy("u", "bucket", "session_start").agg(
+        F.max(ts_end).alias("session_end"),
+        F.sum(n).alias("event_count"),
+        F.max(F.col("previous_end").isNull()).alias("is_first"),
+    )
+    bucket_start = F.col("bucket") * bucket_size
+    # An interval from an earlier bucket may reach as far as the first session of a later one.
+    continues = (
+        _micros(F.col("session_start")) - bucket_start <= gap if end is None else F.col("is_first")
+    )
+    continued = _micros(F.col("session_end")) + gap >= bucket_start + bucket_size
+    pieces = materialize(
+        pieces.select(
+            "u", "session_start", "session_end", "event_count",
+            F.coalesce(continues | continued, F.lit(True)).alias("is_open"),
+        )
+    )
+
+    per_user = Window.partitionBy("u").orderBy("session_start")
+    open_pieces = pieces.where("is_open").withColumn(
+        "previous_end", F.lag("session_end").over(per_user)
     )
-    e = e.withColumn("t", micros_between(ntz(EPOCH), F.col("ts")))
-    e = e.withColumn("t_end", micros_between(ntz(EPOCH), F.col("ts_end")))
-    e = e.withColumn("bucket", floor_div(F.col("t"), bucket_seconds * 1_000_000).cast("bigint"))
-
-    in_bucket = Window.partitionBy("u", "bucket").orderBy("t", "eid")
-    per_user = Window.partitionBy("u").orderBy("bucket")
-    # Computed once and kept, partitioned by (user, bucket): the bucket summaries below then
-    # aggregate and join back without moving the events again.
-    e = materialize(e.withColumn("prev_end", F.lag("t_end").over(in_bucket)))
-
-    ends = e.groupBy("u", "bucket").agg(F.max("t_end").alias("bucket_end"))
-    ends = ends.withColumn("prev_bucket_end", F.lag("bucket_end").over(per_user))
-    e = e.join(ends.select("u", "bucket", "prev_bucket_end"), ["u", "bucket"])
-
-    prev = F.coalesce(F.col("prev_end"), F.col("prev_bucket_end"))
-    e = e.withColumn("is_start", prev.isNull() | (F.col("t") - prev > gap))
-    e = e.withColumn(
-        "local_start",
-        F.max(F.when(F.col("is_start"), F.col("t"))).over(
-            in_bucket.rowsBetween(Window.unboundedPreceding, 0)
-        ),
+    stitched = open_pieces.withColumn(
+        "whole_start", _run_start("session_start", "previous_end", gap, per_user)
     )
-    starts = e.groupBy("u", "bucket").agg(
-        F.max(F.when(F.col("is_start"), F.col("t"))).alias("bucket_last_start")
+    stitched = stitched.groupBy("u", "whole_start").agg(
+        F.max("session_end").alias("session_end"), F.sum("event_count").alias("event_count")
     )
-    starts = starts.withColumn(
-        "carried_start",
-        F.max("bucket_last_start").over(per_user.rowsBetween(Window.unboundedPreceding, -1)),
+    return (
+        pieces.where(~F.col("is_open"))
+        .drop("is_open")
+        .unionByName(stitched.withColumnRenamed("whole_start", "session_start"))
+        .withColumnRenamed("u", user)
     )
-    e = e.join(starts.select("u", "bucket", "carried_start"), ["u", "bucket"])
-    e = e.withColumn("session", F.coalesce(F.col("local_start"), F.col("carried_start")))
-    return e.groupBy("u", "session").agg(
-        F.min("ts").alias("session_start"),
-        F.max("ts_end").alias("session_end"),
-        F.sum("n").alias("event_count"),
-    ).select(F.col("u").alias(user), "session_start", "session_end", "event_count")
 
 
 def commenter_sessions(comments: DataFrame, gap_seconds: int = 1800) -> DataFrame:

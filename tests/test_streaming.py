@@ -175,6 +175,42 @@ def test_sessions_do_not_depend_on_bucket_size(spark):
         assert _sorted(sessionize(distinct, "user_id", "creation_date", "id", 1800, bucket)) == day
 
 
+def test_sessions_across_bucket_borders_move_only_open_ones(spark):
+    from quarry.operators.sessions import sessionize
+
+    # Made-up moments at the borders of days, with gaps of exactly 30 minutes and a little more.
+    comments = spark.sql("""
+        select id, user_id, cast(at as timestamp_ntz) creation_date from values
+          (1, 7, '2020-01-01 23:45:00'), (2, 7, '2020-01-02 00:15:00'), (3, 7, '2020-01-02 00:45:01'),
+          (4, 7, '2020-01-02 12:00:00'), (4, 7, '2020-01-02 12:00:00'), (5, 7, '2020-01-02 23:30:00'),
+          (6, 7, '2020-01-03 00:00:00'), (7, 7, '2020-01-03 00:00:00'), (8, 7, null),
+          (9, null, '2020-01-03 00:00:00'), (10, 8, '1969-12-31 23:59:59'), (11, 8, '1970-01-01 00:00:00')
+        as t(id, user_id, at)""")
+    found = commenter_sessions(comments)
+    rows = sorted((r[0], str(r[1]), str(r[2]), r[3]) for r in found.collect())
+    assert rows == [
+        (7, "2020-01-01 23:45:00", "2020-01-02 00:15:00", 2),
+        (7, "2020-01-02 00:45:01", "2020-01-02 00:45:01", 1),
+        (7, "2020-01-02 12:00:00", "2020-01-02 12:00:00", 1),
+        (7, "2020-01-02 23:30:00", "2020-01-03 00:00:00", 3),
+        (8, "1969-12-31 23:59:59", "1970-01-01 00:00:00", 2),
+    ]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+    # An interval may end in a later bucket than it starts in, and there meet the next one.
+    intervals = spark.sql("""
+        select 1 user_id, cast(a as timestamp_ntz) a, cast(b as timestamp_ntz) b, n from values
+          ('2020-01-01 10:00:00', '2020-01-03 11:00:00', 5), ('2020-01-03 11:20:00', '2020-01-03 11:30:00', 2),
+          ('2020-01-03 13:00:00', '2020-01-03 13:00:00', 1)
+        as t(a, b, n)""")
+    whole = sessionize(intervals, "user_id", "a", "a", end="b", weight="n").collect()
+    assert sorted((str(r[1]), str(r[2]), r[3]) for r in whole) == [
+        ("2020-01-01 10:00:00", "2020-01-03 11:30:00", 7),
+        ("2020-01-03 13:00:00", "2020-01-03 13:00:00", 1),
+    ]
+
+
 def test_stream_sessions_with_late_rows_equal_batch_sessions(spark, scratch):
     # Rows arrive in a shuffled order, so many come after newer ones, in several batches.
     source = _local(f"{scratch}/source")
