op3_exact_dedup: find runs of white space with a cheaper pattern

Symptom: Finding exact copies in 0.10 GB of documents took 266 JVM CPU seconds and 14 GC seconds a GB.
Evidence: Replacing runs of white space takes most of each of the three passes over the texts; the old pattern tried two alternatives at every character.
Fix: The pattern begins with one class of characters, so most positions are passed over after a single look; it matches the same runs.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 294 -> 258 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 1723 -> 1165 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 18.29 -> 18.29 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 201 -> 176 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -19,9 +19,10 @@ from quarry.operators.common_keys import join_key_rows
 def normalised(text: Column) -> Column:
     """``text`` with every run of ASCII white space replaced by one space; null becomes empty.
 
-    A single space needs no replacement, which spares most matches.
+    A single space needs no replacement, which spares most matches. The pattern begins with one
+    class of characters, so that most positions are passed over after a single look.
     """
-    runs = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+    runs = r"\s(?:\s+|(?<=[\t-\r]))"
     return F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), runs, " ")
 
 

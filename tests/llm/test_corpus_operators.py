@@ -6,6 +6,7 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import pickle
 import random
@@ -84,6 +85,14 @@ def test_exact_copies_match_brute_force(docs, rows):
     assert all(row["doc_id"] == row["keep_id"] for row in found if row["kept"])
 
 
+def test_runs_of_white_space_become_one_space(spark):
+    marks = [" ", "\t", "\n", "\x0b", "\f", "\r", "\x1c", "\u00a0", "a"]
+    texts = ["".join(t) for n in range(5) for t in itertools.product(marks, repeat=n)] + [None]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    for row in table.select("text", exact_dedup.normalised(F.col("text")).alias("found")).collect():
+        assert row["found"] == re.sub(r"[\x20\x09-\x0D]+", " ", row["text"] or "")
+
+
 def test_dropping_copies_keeps_all_columns(docs, empty):
     kept = exact_dedup.drop_copies(docs)
     assert kept.columns == docs.columns
